@@ -1,0 +1,21 @@
+"""Join helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# A dimension up to this many rows is shipped whole to every task.
+BROADCAST_MAX_ROWS = 1_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Marks ``df`` for a broadcast join only after checking its size.
+
+    Counting stops after ``max_rows + 1`` rows, so the check is cheap even
+    when the side turns out to be large; a large side is left to a shuffled
+    join, where adaptive execution splits skewed keys.
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df

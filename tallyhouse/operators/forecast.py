@@ -6,10 +6,6 @@ month (a few dozen rows per series), never on the sales themselves.
 
 from __future__ import annotations
 
-import itertools
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -55,70 +51,71 @@ def forecast_revenue(enriched: DataFrame, horizon: int = 12) -> DataFrame:
     )
 
 
-def _holt_winters(y: np.ndarray, season: int, alpha: float, beta: float, gamma: float):
-    """Additive Holt-Winters; returns (one-step squared error, level, trend, seasonals)."""
-    level = y[:season].mean()
-    trend = (y[season : 2 * season].mean() - y[:season].mean()) / season
-    seasonal = list(y[:season] - level)
-    sse = 0.0
-    for i, value in enumerate(y):
-        s = seasonal[i % season]
-        predicted = level + trend + s
-        sse += (value - predicted) ** 2
-        prev_level = level
-        level = alpha * (value - s) + (1 - alpha) * (level + trend)
-        trend = beta * (level - prev_level) + (1 - beta) * trend
-        seasonal[i % season] = gamma * (value - level) + (1 - gamma) * s
-    return sse, level, trend, seasonal
-
-
-def _holt_linear(y: np.ndarray, alpha: float, beta: float):
-    level, trend = y[0], (y[1] - y[0]) if len(y) > 1 else 0.0
-    sse = 0.0
-    for value in y[1:]:
-        predicted = level + trend
-        sse += (value - predicted) ** 2
-        prev = level
-        level = alpha * value + (1 - alpha) * (level + trend)
-        trend = beta * (level - prev) + (1 - beta) * trend
-    return sse, level, trend
-
-
-_GRID = (0.05, 0.1, 0.2, 0.3, 0.5, 0.7, 0.9)
-
-
-def smooth_series(months: pd.Series, revenue: pd.Series, horizon: int = 12, season: int = 12):
-    """Forecast of one monthly series by exponential smoothing.
-
-    Uses additive Holt-Winters (level, trend and a 12-month season) when at
-    least two full seasons are present, Holt's linear trend otherwise; the
-    smoothing weights are chosen by the smallest one-step-ahead squared
-    error over a small grid. Missing months are filled with 0 revenue.
+def make_series_smoother(horizon: int = 12, season: int = 12):
+    """Returns ``smooth(months, revenue) -> pandas.DataFrame`` for one monthly series.
+
+    The forecast uses additive Holt-Winters (level, trend and a 12-month
+    season) when at least two full seasons are present, Holt's linear trend
+    otherwise; smoothing weights are chosen by the smallest one-step-ahead
+    squared error over a small grid. Missing months count as 0 revenue.
+    Everything is nested so the function ships to executors by value.
     """
-    frame = pd.DataFrame({"m": pd.to_datetime(months), "y": revenue.astype(float)}).dropna(
-        subset=["m"]
-    )
-    if frame.empty:
-        return pd.DataFrame({"month_start": [], "forecast_revenue": []})
-    frame = frame.groupby("m", as_index=True)["y"].sum()
-    full = pd.date_range(frame.index.min(), frame.index.max(), freq="MS")
-    y = frame.reindex(full).fillna(0.0).to_numpy()
-    future = pd.date_range(full[-1] + pd.offsets.MonthBegin(1), periods=horizon, freq="MS")
-    if len(y) >= 2 * season:
-        best = min(
-            (_holt_winters(y, season, a, b, g) + (a, b, g))
-            for a, b, g in itertools.product(_GRID, _GRID, _GRID)
-        )
-        _, level, trend, seasonal = best[:4]
-        n = len(y)
-        values = [level + (h + 1) * trend + seasonal[(n + h) % season] for h in range(horizon)]
-    elif len(y) >= 2:
-        best = min(_holt_linear(y, a, b) + (a, b) for a, b in itertools.product(_GRID, _GRID))
-        _, level, trend = best[:3]
-        values = [level + (h + 1) * trend for h in range(horizon)]
-    else:
-        values = [float(y[0])] * horizon
-    return pd.DataFrame({"month_start": future.date, "forecast_revenue": values})
+
+    def holt_winters(y, alpha, beta, gamma):
+        level = y[:season].mean()
+        trend = (y[season : 2 * season].mean() - y[:season].mean()) / season
+        seasonal = list(y[:season] - level)
+        sse = 0.0
+        for i, value in enumerate(y):
+            s = seasonal[i % season]
+            sse += (value - (level + trend + s)) ** 2
+            prev_level = level
+            level = alpha * (value - s) + (1 - alpha) * (level + trend)
+            trend = beta * (level - prev_level) + (1 - beta) * trend
+            seasonal[i % season] = gamma * (value - level) + (1 - gamma) * s
+        return sse, level, trend, seasonal
+
+    def holt_linear(y, alpha, beta):
+        level, trend = y[0], y[1] - y[0]
+        sse = 0.0
+        for value in y[1:]:
+            sse += (value - (level + trend)) ** 2
+            prev = level
+            level = alpha * value + (1 - alpha) * (level + trend)
+            trend = beta * (level - prev) + (1 - beta) * trend
+        return sse, level, trend
+
+    grid = (0.05, 0.1, 0.2, 0.3, 0.5, 0.7, 0.9)
+
+    def smooth(months, revenue):
+        import itertools
+
+        import pandas as pd
+
+        frame = pd.DataFrame({"m": pd.to_datetime(months), "y": pd.Series(revenue).astype(float)})
+        frame = frame.dropna(subset=["m"])
+        if frame.empty:
+            return pd.DataFrame({"month_start": [], "forecast_revenue": []})
+        series = frame.groupby("m")["y"].sum()
+        full = pd.date_range(series.index.min(), series.index.max(), freq="MS")
+        y = series.reindex(full).fillna(0.0).to_numpy()
+        future = pd.date_range(full[-1] + pd.offsets.MonthBegin(1), periods=horizon, freq="MS")
+        if len(y) >= 2 * season:
+            fits = (
+                holt_winters(y, a, b, g) for a, b, g in itertools.product(grid, grid, grid)
+            )
+            _, level, trend, seasonal = min(fits, key=lambda f: f[0])
+            n = len(y)
+            values = [level + (h + 1) * trend + seasonal[(n + h) % season] for h in range(horizon)]
+        elif len(y) >= 2:
+            fits = (holt_linear(y, a, b) for a, b in itertools.product(grid, grid))
+            _, level, trend = min(fits, key=lambda f: f[0])
+            values = [level + (h + 1) * trend for h in range(horizon)]
+        else:
+            values = [float(y[0])] * horizon
+        return pd.DataFrame({"month_start": future.date, "forecast_revenue": values})
+
+    return smooth
 
 
 def smoothed_revenue_forecast(
@@ -136,8 +133,10 @@ def smoothed_revenue_forecast(
     key_schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in monthly.select(*keys).schema)
     schema = f"{key_schema}, month_start date, forecast_revenue double"
 
-    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        out = smooth_series(pdf["month_start"], pdf["revenue"], horizon)
+    smooth = make_series_smoother(horizon)
+
+    def fit(pdf):
+        out = smooth(pdf["month_start"], pdf["revenue"])
         for k in keys:
             out.insert(0, k, pdf[k].iloc[0])
         return out[keys + ["month_start", "forecast_revenue"]]

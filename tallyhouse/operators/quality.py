@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import unicodedata
-
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -153,11 +151,21 @@ def unmatched_skus(clean: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-@F.pandas_udf("string")
-def _canonical_city(names: pd.Series) -> pd.Series:
-    return names.map(
-        lambda s: None if s is None else unicodedata.normalize("NFC", s).strip(" ").lower()
-    )
+def canonical_city_udf():
+    """Vectorised NFC + trim + lower-case of city names.
+
+    Built as a closure so the function ships to executors by value and needs
+    nothing beyond the standard library there.
+    """
+
+    def canonical(names: pd.Series) -> pd.Series:
+        import unicodedata
+
+        return names.map(
+            lambda s: None if s is None else unicodedata.normalize("NFC", s).strip(" ").lower()
+        )
+
+    return F.pandas_udf(canonical, "string")
 
 
 def city_name_variants(clean: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -171,7 +179,7 @@ def city_name_variants(clean: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFr
         clean.filter(F.col("city") != rules.unknown_city)
         .groupBy("city")
         .agg(F.count(F.lit(1)).alias("transactions"))
-        .withColumn("canonical", _canonical_city("city"))
+        .withColumn("canonical", canonical_city_udf()("city"))
     )
     groups = per_city.groupBy("canonical").agg(F.count(F.lit(1)).alias("variants"))
     return (

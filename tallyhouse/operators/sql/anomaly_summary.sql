@@ -1,5 +1,5 @@
 SELECT anomaly_reason, n AS occurrences,
-       CAST(((2000000 * n + total) // (2 * total)) * 0.0001 AS DECIMAL(7, 4)) AS pct_of_total
+       CAST(((2000000 * n + total) // NULLIF(2 * total, 0)) * 0.0001 AS DECIMAL(7, 4)) AS pct_of_total
 FROM (
     SELECT CASE WHEN channel = 'In-Store' AND delivery_charges IS NOT NULL AND delivery_charges <> 0
                     THEN 'In-store order has non-zero delivery charge'

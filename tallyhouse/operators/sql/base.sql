@@ -112,9 +112,9 @@ daily_mart AS (
            delivery AS total_delivery_income,
            returns AS total_returns,
            refunds AS total_refunds,
-           CAST(((20000 * returns + n) // (2 * n)) * 0.01 AS DECIMAL(5, 2)) AS return_rate_pct,
+           CAST(((20000 * returns + n) // NULLIF(2 * n, 0)) * 0.01 AS DECIMAL(5, 2)) AS return_rate_pct,
            event_n AS event_day_txns,
-           CAST(((2 * CAST(revenue * 100 AS HUGEINT) + revenue_n) // (2 * revenue_n)) * 0.01 AS DECIMAL(13, 2)) AS avg_order_value
+           CAST(((2 * CAST(revenue * 100 AS HUGEINT) + revenue_n) // NULLIF(2 * revenue_n, 0)) * 0.01 AS DECIMAL(13, 2)) AS avg_order_value
     FROM (
         SELECT sale_date, channel,
                count(*) AS n,
@@ -147,7 +147,7 @@ sku_quarters AS (
 sku_mart AS (
     SELECT sku, sku_name, product_family, price_tier, sku_price, sale_year, quarter_label,
            total_transactions, total_revenue, returns,
-           CAST(((20000 * returns + total_transactions) // (2 * total_transactions)) * 0.01 AS DECIMAL(5, 2)) AS return_rate_pct,
+           CAST(((20000 * returns + total_transactions) // NULLIF(2 * total_transactions, 0)) * 0.01 AS DECIMAL(5, 2)) AS return_rate_pct,
            total_refund_cost, online_units, instore_units, event_day_units, non_event_units,
            CAST(rank() OVER (PARTITION BY sale_year ORDER BY total_revenue DESC NULLS LAST) AS INTEGER) AS revenue_rank_in_year
     FROM sku_quarters
@@ -163,12 +163,12 @@ city_quarters AS (
            'Q' || quarter(quarter_start) || ' ' || year(quarter_start) AS quarter_label,
            count(*) AS transactions,
            CAST(sum(total_revenue) AS DECIMAL(23, 2)) AS total_revenue,
-           CAST((2 * CAST(sum(sku_price) * 100 AS HUGEINT) + 100 * count(sku_price)) // (200 * count(sku_price)) AS DECIMAL(10, 0)) AS avg_basket_pkr,
-           CAST(((20000 * sum(CAST(is_returned AS INTEGER)) + count(*)) // (2 * count(*))) * 0.01 AS DECIMAL(5, 2)) AS return_rate_pct,
-           CAST(((20000 * count(*) FILTER (WHERE channel = 'Online') + count(*)) // (2 * count(*))) * 0.01 AS DECIMAL(5, 2)) AS online_pct,
-           CAST(((20000 * count(*) FILTER (WHERE payment_method = 'Cash') + count(*)) // (2 * count(*))) * 0.01 AS DECIMAL(5, 2)) AS cash_pct,
-           CAST(((20000 * count(*) FILTER (WHERE payment_method = 'COD') + count(*)) // (2 * count(*))) * 0.01 AS DECIMAL(5, 2)) AS cod_pct,
-           CAST(((20000 * count(*) FILTER (WHERE payment_method = 'Bank Transfer') + count(*)) // (2 * count(*))) * 0.01 AS DECIMAL(5, 2)) AS bank_transfer_pct
+           CAST((2 * CAST(sum(sku_price) * 100 AS HUGEINT) + 100 * count(sku_price)) // NULLIF(200 * count(sku_price), 0) AS DECIMAL(10, 0)) AS avg_basket_pkr,
+           CAST(((20000 * sum(CAST(is_returned AS INTEGER)) + count(*)) // NULLIF(2 * count(*), 0)) * 0.01 AS DECIMAL(5, 2)) AS return_rate_pct,
+           CAST(((20000 * count(*) FILTER (WHERE channel = 'Online') + count(*)) // NULLIF(2 * count(*), 0)) * 0.01 AS DECIMAL(5, 2)) AS online_pct,
+           CAST(((20000 * count(*) FILTER (WHERE payment_method = 'Cash') + count(*)) // NULLIF(2 * count(*), 0)) * 0.01 AS DECIMAL(5, 2)) AS cash_pct,
+           CAST(((20000 * count(*) FILTER (WHERE payment_method = 'COD') + count(*)) // NULLIF(2 * count(*), 0)) * 0.01 AS DECIMAL(5, 2)) AS cod_pct,
+           CAST(((20000 * count(*) FILTER (WHERE payment_method = 'Bank Transfer') + count(*)) // NULLIF(2 * count(*), 0)) * 0.01 AS DECIMAL(5, 2)) AS bank_transfer_pct
     FROM enriched GROUP BY city, quarter_start
 ),
 city_mart AS (
@@ -189,8 +189,8 @@ event_groups AS (
 ),
 event_mart AS (
     SELECT is_event_day, product_family, channel, city, transactions, total_revenue, returned,
-           CAST(((20000 * returned + transactions) // (2 * transactions)) * 0.01 AS DECIMAL(5, 2)) AS return_rate_pct,
-           CAST(((2 * CAST(total_revenue * 100 AS HUGEINT) + revenue_n) // (2 * revenue_n)) * 0.01 AS DECIMAL(13, 2)) AS avg_order_value,
-           CAST(((200 * transactions + days) // (2 * days)) * 0.01 AS DECIMAL(12, 2)) AS avg_daily_txns
+           CAST(((20000 * returned + transactions) // NULLIF(2 * transactions, 0)) * 0.01 AS DECIMAL(5, 2)) AS return_rate_pct,
+           CAST(((2 * CAST(total_revenue * 100 AS HUGEINT) + revenue_n) // NULLIF(2 * revenue_n, 0)) * 0.01 AS DECIMAL(13, 2)) AS avg_order_value,
+           CAST(((200 * transactions + days) // NULLIF(2 * days, 0)) * 0.01 AS DECIMAL(12, 2)) AS avg_daily_txns
     FROM event_groups
 )

@@ -1,6 +1,6 @@
 SELECT c.city, n AS transactions, revenue AS total_revenue,
-       CAST(((2 * price_cents + price_n) // (2 * price_n)) * 0.01 AS DECIMAL(10, 2)) AS avg_basket_value_pkr,
-       CAST(((20000 * returns + known) // (2 * known)) * 0.01 AS DECIMAL(5, 2)) AS return_rate_pct,
+       CAST(((2 * price_cents + price_n) // NULLIF(2 * price_n, 0)) * 0.01 AS DECIMAL(10, 2)) AS avg_basket_value_pkr,
+       CAST(((20000 * returns + known) // NULLIF(2 * known, 0)) * 0.01 AS DECIMAL(5, 2)) AS return_rate_pct,
        top.payment_method AS top_payment_method
 FROM (
     SELECT city, count(*) AS n, CAST(sum(total_revenue) AS DECIMAL(23, 2)) AS revenue,

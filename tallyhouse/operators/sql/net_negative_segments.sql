@@ -1,5 +1,5 @@
 SELECT product_family, city, n AS total_units, returned AS returned_units,
-       CAST(((20000 * returned + n) // (2 * n)) * 0.01 AS DECIMAL(5, 2)) AS return_rate_pct,
+       CAST(((20000 * returned + n) // NULLIF(2 * n, 0)) * 0.01 AS DECIMAL(5, 2)) AS return_rate_pct,
        refunds AS total_refund_value, gross AS gross_revenue
 FROM (
     SELECT product_family, city, count(*) AS n,

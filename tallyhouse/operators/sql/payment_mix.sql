@@ -1,5 +1,5 @@
 SELECT payment_method, n AS transactions,
-       CAST(((20000 * n + total) // (2 * total)) * 0.01 AS DECIMAL(5, 2)) AS pct,
+       CAST(((20000 * n + total) // NULLIF(2 * total, 0)) * 0.01 AS DECIMAL(5, 2)) AS pct,
        CAST(rank() OVER (ORDER BY n DESC) AS INTEGER) AS method_rank
 FROM (SELECT payment_method, count(*) AS n, sum(count(*)) OVER () AS total
       FROM enriched GROUP BY payment_method) p

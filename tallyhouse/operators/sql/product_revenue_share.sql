@@ -1,6 +1,6 @@
 SELECT product_family, sku, sku_name, n AS transactions, revenue,
-       CASE WHEN fam > 0 THEN CAST(((2 * 10000 * rev_cents + fam_cents) // (2 * fam_cents)) * 0.01 AS DECIMAL(5, 2)) END AS pct_of_family,
-       CASE WHEN total > 0 THEN CAST(((2 * 10000 * rev_cents + total_cents) // (2 * total_cents)) * 0.01 AS DECIMAL(5, 2)) END AS pct_of_total
+       CASE WHEN fam > 0 THEN CAST(((2 * 10000 * rev_cents + fam_cents) // NULLIF(2 * fam_cents, 0)) * 0.01 AS DECIMAL(5, 2)) END AS pct_of_family,
+       CASE WHEN total > 0 THEN CAST(((2 * 10000 * rev_cents + total_cents) // NULLIF(2 * total_cents, 0)) * 0.01 AS DECIMAL(5, 2)) END AS pct_of_total
 FROM (
     SELECT product_family, sku, sku_name, n, revenue,
            CAST(revenue * 100 AS HUGEINT) AS rev_cents,

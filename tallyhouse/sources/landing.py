@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.schemas import LANDED_FILES, SALES_RAW, SKU_RAW
+from tallyhouse.schemas import LANDED_FILES, LINE_KEY, SALES_RAW, SKU_RAW
 
 
 def _conform(df: DataFrame, schema) -> DataFrame:
@@ -35,15 +35,24 @@ def read_landed_files(spark: SparkSession, path: str) -> DataFrame:
 def landed_lines(raw: DataFrame) -> DataFrame:
     """One row per distinct landed line, keyed by (source_file, line_no).
 
-    A re-delivered file repeats every one of its lines identically in all
-    columns, so removing whole-row duplicates leaves exactly one row per
-    line key, while distinct lines with equal text stay separate because
-    their ``line_no`` differs. A whole-row ``distinct`` runs as a hash
-    aggregate (duplicates collapse on the map side before the shuffle) and
-    lets filters on any column move below it; the shuffle is hashed on the
-    whole line, so one large file or one hot product spreads over all tasks.
+    A re-delivered file repeats its lines; exactly one row per line key is
+    kept, while distinct lines with equal text stay separate because their
+    ``line_no`` differs.
+
+    Rows are hash-partitioned on the line key, and the de-duplication then
+    needs no second exchange: every copy of a line is already in one task.
+    Because the kept row is chosen by an aggregate, filters and parsing
+    applied afterwards (date validity, label clean-up) stay above the
+    shuffle and run in parallel on its output instead of in the scan tasks;
+    copies are rare, so a map-side partial aggregate would shrink little.
+    The key is unique per line, so one large file or one hot product or city
+    spreads evenly over all tasks.
     """
-    return raw.select(*SALES_RAW.fieldNames()).distinct()
+    return (
+        raw.select(*SALES_RAW.fieldNames())
+        .repartition(*LINE_KEY)
+        .dropDuplicates(list(LINE_KEY))
+    )
 
 
 def read_product_csv(spark: SparkSession, path: str) -> DataFrame:

@@ -25,9 +25,14 @@ def available() -> list[str]:
     )
 
 
-def reference_sql(name: str) -> str:
-    """One complete DuckDB statement for query ``name``."""
+def with_shared_definitions(body: str) -> str:
+    """A complete DuckDB statement: the shared definitions, then ``body``."""
     base = "\n".join(
         line for line in _text("base").splitlines() if not line.lstrip().startswith("--")
     )
-    return f"WITH {base}\nSELECT * FROM (\n{_text(name).strip()}\n) AS result"
+    return f"WITH {base}\nSELECT * FROM (\n{body.strip()}\n) AS result"
+
+
+def reference_sql(name: str) -> str:
+    """One complete DuckDB statement for query ``name``."""
+    return with_shared_definitions(_text(name))

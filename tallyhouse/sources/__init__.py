@@ -6,7 +6,6 @@ from tallyhouse.sources.landing import (
     read_product_csv,
     read_products,
     read_sales_raw,
-    write_product_csv_text,
 )
 from tallyhouse.sources.tables import (
     export_csv,
@@ -25,5 +24,4 @@ __all__ = [
     "read_table",
     "replace_table",
     "write_partitioned",
-    "write_product_csv_text",
 ]

@@ -75,23 +75,3 @@ def read_product_csv(spark: SparkSession, path: str) -> DataFrame:
         .option("mode", "FAILFAST")
         .csv(path)
     )
-
-
-def write_product_csv_text(rows: list[tuple[str | None, ...]]) -> bytes:
-    """Encodes product lines the way spreadsheet tools export them.
-
-    A byte-order mark, CRLF line ends, a header, fields with commas or quotes
-    wrapped in double quotes with inner quotes doubled, and NULL as an empty
-    unquoted field. Used to build CSV inputs for ingestion checks.
-    """
-
-    def field(v: str | None) -> str:
-        if v is None:
-            return ""
-        if any(ch in v for ch in ',"\r\n') or v == "":
-            return '"' + v.replace('"', '""') + '"'
-        return v
-
-    lines = [",".join(SKU_RAW.fieldNames())]
-    lines += [",".join(field(v) for v in row) for row in rows]
-    return ("﻿" + "\r\n".join(lines) + "\r\n").encode("utf-8")

@@ -62,9 +62,13 @@ def make_series_smoother(horizon: int = 12, season: int = 12):
     """
 
     def holt_winters(y, alpha, beta, gamma):
-        level = y[:season].mean()
-        trend = (y[season : 2 * season].mean() - y[:season].mean()) / season
-        seasonal = list(y[:season] - level)
+        # Start from the first season detrended around its middle, with the
+        # level moved back to just before the first month.
+        middle = (season - 1) / 2
+        centre = y[:season].mean()
+        trend = (y[season : 2 * season].mean() - centre) / season
+        seasonal = [y[i] - (centre + (i - middle) * trend) for i in range(season)]
+        level = centre - (middle + 1) * trend
         sse = 0.0
         for i, value in enumerate(y):
             s = seasonal[i % season]
@@ -85,7 +89,7 @@ def make_series_smoother(horizon: int = 12, season: int = 12):
             trend = beta * (level - prev) + (1 - beta) * trend
         return sse, level, trend
 
-    grid = (0.05, 0.1, 0.2, 0.3, 0.5, 0.7, 0.9)
+    grid = (0.02, 0.05, 0.1, 0.2, 0.3, 0.5, 0.7, 0.9)
 
     def smooth(months, revenue):
         import itertools

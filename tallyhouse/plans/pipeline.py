@@ -78,14 +78,12 @@ def _next_row_id_base(spark: SparkSession, layout: Layout, table: str) -> int:
     return 0 if row is None or row[0] is None else int(row[0]) + 1
 
 
-def _save_high_water(spark: SparkSession, layout: Layout, table: str, path: str) -> None:
-    """Records the largest id handed out for ``table`` so later loads never reuse it."""
-    top = spark.read.parquet(path).agg(F.max("_row_id")).first()[0]
-    if top is None:
-        return
+def _save_high_water(spark: SparkSession, layout: Layout, marks: dict[str, int]) -> None:
+    """Records the largest id handed out per table so later loads never reuse one."""
     old = read_if_exists(spark, layout.meta(_HIGH_WATER))
     rows = {} if old is None else {r["table_name"]: r["high_water"] for r in old.collect()}
-    rows[table] = max(int(top), rows.get(table, -1))
+    for table, top in marks.items():
+        rows[table] = max(int(top), rows.get(table, -1))
     spark.createDataFrame(
         sorted(rows.items()), "table_name string, high_water long"
     ).coalesce(1).write.mode("overwrite").parquet(layout.meta(_HIGH_WATER))
@@ -136,25 +134,24 @@ def load_bronze(
     would not parse later are never rejected here.
     """
     log = RunLog()
-    sales = landed_lines(raw_sales.select(*SALES_RAW.fieldNames()))
-    base = _next_row_id_base(spark, layout, BRONZE_SALES)
-    path = layout.bronze(BRONZE_SALES)
-    log.record(
-        "bronze",
-        BRONZE_SALES,
-        lambda: replace_table(with_audit_columns(sales, base), path),
-    )
-    _save_high_water(spark, layout, BRONZE_SALES, path)
+    marks: dict[str, int] = {}
+
+    def land(table: str, df: DataFrame, source_file: str | None = None) -> int:
+        base = _next_row_id_base(spark, layout, table)
+        written = replace_table(
+            with_audit_columns(df, base, source_file),
+            layout.bronze(table),
+            metrics={"top": F.max("_row_id")},
+        )
+        if written["top"] is not None:
+            marks[table] = int(written["top"])
+        return written["rows"]
 
+    sales = landed_lines(raw_sales.select(*SALES_RAW.fieldNames()))
+    log.record("bronze", BRONZE_SALES, lambda: land(BRONZE_SALES, sales))
     products = raw_products.select(*[F.col(c).cast("string") for c in PRODUCT_TEXT_COLUMNS])
-    base = _next_row_id_base(spark, layout, BRONZE_PRODUCTS)
-    ppath = layout.bronze(BRONZE_PRODUCTS)
-    log.record(
-        "bronze",
-        BRONZE_PRODUCTS,
-        lambda: replace_table(with_audit_columns(products, base, products_source), ppath),
-    )
-    _save_high_water(spark, layout, BRONZE_PRODUCTS, ppath)
+    log.record("bronze", BRONZE_PRODUCTS, lambda: land(BRONZE_PRODUCTS, products, products_source))
+    _save_high_water(spark, layout, marks)
     return log
 
 

@@ -7,7 +7,7 @@ extra pass over the data.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -20,7 +20,8 @@ def replace_table(
     path: str,
     partition_by: list[str] | None = None,
     sort_by: list[str] | None = None,
-) -> int:
+    metrics: dict[str, Column] | None = None,
+) -> int | dict:
     """Writes ``df`` as Parquet at ``path``, replacing earlier contents.
 
     With ``partition_by``, one directory per partition value so filters on
@@ -28,10 +29,15 @@ def replace_table(
     are range-partitioned and sorted on the partition and sort columns so
     Parquet min/max statistics make filters on them selective; a hot value
     still spreads over several tasks because the range covers all keys.
-    Returns the number of rows written.
+
+    Returns the number of rows written, counted while writing. With
+    ``metrics`` (name -> aggregate expression), returns a dict holding
+    ``rows`` and each metric, all observed in the same single pass.
     """
-    obs = Observation("rows_written")
-    out = df.observe(obs, F.count(F.lit(1)).alias("rows"))
+    obs = Observation("written")
+    exprs = [F.count(F.lit(1)).alias("rows")]
+    exprs += [e.alias(name) for name, e in (metrics or {}).items()]
+    out = df.observe(obs, *exprs)
     keys = list(partition_by or []) + [c for c in (sort_by or []) if c not in (partition_by or [])]
     if sort_by:
         out = out.repartitionByRange(*[F.col(c) for c in keys]).sortWithinPartitions(*keys)
@@ -39,7 +45,10 @@ def replace_table(
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return int(obs.get["rows"])
+    observed = obs.get
+    if metrics:
+        return {"rows": int(observed["rows"]), **{k: observed[k] for k in metrics}}
+    return int(observed["rows"])
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:

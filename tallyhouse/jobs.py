@@ -354,3 +354,11 @@ def daily_sales_merge(spark, data_dir):
         landed_log(spark, data_dir),
         f"{folder}/daily_merge",
     )
+
+
+def day_type_comparison(spark, data_dir):
+    return insights.day_type_comparison(enrich_sales(spark, data_dir))
+
+
+def price_tier_mix(spark, data_dir):
+    return insights.price_tier_mix(enrich_sales(spark, data_dir))

@@ -291,3 +291,50 @@ def daily_transaction_quantiles(enriched: DataFrame, accuracy: int = 10_000) ->
         F.col("_q")[0].cast("long").alias("p50_daily_txns"),
         F.col("_q")[1].cast("long").alias("p90_daily_txns"),
     )
+
+
+def day_type_comparison(enriched: DataFrame) -> DataFrame:
+    """Weekdays against weekends per channel: days with sales, sales, revenue,
+    sales per day and return rate (among known flags).
+
+    Sales per day divides by the dates of that day type and channel that had
+    sales; it is counted in two exact steps (per date, then per group).
+    """
+    per_day = enriched.groupBy("day_type", "channel", "sale_date").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum("total_revenue").alias("rev"),
+        count_true("is_returned").alias("ret"),
+        F.count("is_returned").alias("known"),
+    )
+    agg = per_day.groupBy("day_type", "channel").agg(
+        F.count(F.lit(1)).alias("days"),
+        F.sum("n").alias("transactions"),
+        F.sum("rev").cast("decimal(23,2)").alias("total_revenue"),
+        F.sum("ret").alias("_returns"),
+        F.sum("known").alias("_known"),
+    )
+    return agg.select(
+        "day_type",
+        "channel",
+        "days",
+        "transactions",
+        "total_revenue",
+        half_up_ratio("transactions", "days", 2, 12).alias("avg_daily_txns"),
+        pct("_returns", "_known").alias("return_rate_pct"),
+    )
+
+
+def price_tier_mix(enriched: DataFrame) -> DataFrame:
+    """Each price tier's sales, revenue and share of its channel's sales."""
+    agg = enriched.groupBy("channel", "price_tier").agg(
+        F.count(F.lit(1)).alias("transactions"),
+        F.sum("total_revenue").alias("revenue"),
+    )
+    channel = Window.partitionBy("channel")
+    return agg.select(
+        "channel",
+        "price_tier",
+        "transactions",
+        "revenue",
+        pct("transactions", F.sum("transactions").over(channel)).alias("pct_of_channel"),
+    )

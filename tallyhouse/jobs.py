@@ -362,3 +362,11 @@ def day_type_comparison(spark, data_dir):
 
 def price_tier_mix(spark, data_dir):
     return insights.price_tier_mix(enrich_sales(spark, data_dir))
+
+
+def monthly_refund_exposure(spark, data_dir):
+    return insights.monthly_refund_exposure(enrich_sales(spark, data_dir))
+
+
+def sender_landing_lag(spark, data_dir):
+    return files.sender_landing_lag(landed_log(spark, data_dir))

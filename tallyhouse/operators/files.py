@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.measures import half_up_ratio
+
 FILE_DATE_PATTERN = r"sales_(\d{8})"
 
 _UNKNOWN = 2**63 - 1
@@ -101,3 +103,40 @@ def late_sales_by_file(clean: DataFrame, landed_files: DataFrame) -> DataFrame:
         F.col("max_days_late").cast("int").alias("max_days_late"),
         "first_landed_at",
     )
+
+
+def _utc_date(ts: F.Column) -> F.Column:
+    """Calendar date of an instant in UTC, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86400).cast("int"))
+
+
+def sender_landing_lag(landed_files: DataFrame) -> DataFrame:
+    """How long each sending system takes to deliver its files.
+
+    Per sender: files listed, deliveries (re-deliveries included), files
+    delivered more than once, and the mean and largest number of days from
+    a file's window start (the date in its name) to its first landing.
+    """
+    per_file = landed_files.groupBy("sender", "source_file").agg(
+        F.count(F.lit(1)).alias("deliveries"),
+        F.min("landed_at").alias("first_landed_at"),
+    ).withColumn(
+        "days_to_land",
+        F.datediff(_utc_date(F.col("first_landed_at")), file_window_start(F.col("source_file"))),
+    )
+    agg = per_file.groupBy("sender").agg(
+        F.count(F.lit(1)).alias("files"),
+        F.sum("deliveries").alias("deliveries"),
+        F.count_if(F.col("deliveries") > 1).alias("redelivered_files"),
+        F.sum("days_to_land").alias("_days"),
+        F.count("days_to_land").alias("_dated"),
+        F.max("days_to_land").alias("max_days_to_land"),
+    )
+    return agg.select(
+        "sender",
+        "files",
+        "deliveries",
+        "redelivered_files",
+        half_up_ratio("_days", "_dated", 2, 12).alias("avg_days_to_land"),
+        "max_days_to_land",
+    )

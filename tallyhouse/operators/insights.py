@@ -338,3 +338,24 @@ def price_tier_mix(enriched: DataFrame) -> DataFrame:
         "revenue",
         pct("transactions", F.sum("transactions").over(channel)).alias("pct_of_channel"),
     )
+
+
+def monthly_refund_exposure(enriched: DataFrame) -> DataFrame:
+    """Per month and channel: gross revenue, refunds and refunds as a share of
+    the gross revenue that returned units would otherwise have earned."""
+    agg = enriched.groupBy("month_start", "channel").agg(
+        F.count(F.lit(1)).alias("transactions"),
+        F.sum("gross_revenue").cast("decimal(23,2)").alias("gross_revenue"),
+        F.sum("refund_amount").cast("decimal(23,2)").alias("refunds"),
+    )
+    exposure = F.col("gross_revenue") + F.col("refunds")
+    return agg.select(
+        "month_start",
+        "channel",
+        "transactions",
+        "gross_revenue",
+        "refunds",
+        F.when(exposure > 0, half_up_ratio("refunds", exposure, 2, 5, multiplier=100)).alias(
+            "refund_pct"
+        ),
+    )

@@ -5,7 +5,10 @@ from tallyhouse.sources.landing import (
     read_landed_files,
     read_product_csv,
     read_products,
+    read_sales_csv,
     read_sales_raw,
+    read_text_csv,
+    with_line_keys,
 )
 from tallyhouse.sources.tables import (
     export_csv,
@@ -20,7 +23,10 @@ __all__ = [
     "read_landed_files",
     "read_product_csv",
     "read_products",
+    "read_sales_csv",
     "read_sales_raw",
+    "read_text_csv",
+    "with_line_keys",
     "read_table",
     "replace_table",
     "write_partitioned",

@@ -9,8 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tallyhouse.schemas import LANDED_FILES, LINE_KEY, SALES_RAW, SKU_RAW
+from tallyhouse.schemas import LANDED_FILES, LINE_KEY, SALES_RAW, SALES_TEXT_COLUMNS, SKU_RAW
 
 
 def _conform(df: DataFrame, schema) -> DataFrame:
@@ -55,23 +56,60 @@ def landed_lines(raw: DataFrame) -> DataFrame:
     )
 
 
-def read_product_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Product list delivered as a spreadsheet-style CSV.
+# Null marker for CSV reads: unquoted empty fields become NULL, "" stays "".
+NULL_MARKER = "\u0000"
+
+
+def read_text_csv(spark: SparkSession, path: str, columns) -> DataFrame:
+    """A headed, comma-separated export read into text columns without loss.
 
     Handles a UTF-8 byte-order mark, CRLF line ends and fields quoted with
-    doubled inner quotes. The header line is skipped and columns come from
-    the explicit text schema, so the BOM never reaches a name or value.
-    Empty unquoted fields read as NULL; spaces inside fields are kept.
+    doubled inner quotes. The header line is skipped and the columns come
+    from the explicit text schema, so the byte-order mark never reaches a
+    name or value and nothing is inferred or cast. Empty unquoted fields
+    read as NULL while a quoted empty field stays empty text (the null
+    marker is set to a NUL character, which text exports never contain, so
+    the two are told apart); spaces inside fields are kept. A malformed line
+    fails the read instead of being dropped.
     """
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
     return (
-        spark.read.schema(SKU_RAW)
+        spark.read.schema(schema)
         .option("header", True)
         .option("encoding", "UTF-8")
         .option("quote", '"')
         .option("escape", '"')
         .option("multiLine", True)
+        .option("nullValue", NULL_MARKER)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("mode", "FAILFAST")
         .csv(path)
     )
+
+
+def read_product_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Product list delivered as a spreadsheet-style CSV (sku, sku_name, sku_price)."""
+    return read_text_csv(spark, path, SKU_RAW.fieldNames())
+
+
+def read_sales_csv(spark: SparkSession, path: str, columns=SALES_TEXT_COLUMNS) -> DataFrame:
+    """Sales lines exported as a headed CSV, every column as text.
+
+    Use ``with_line_keys`` to give such an export the (source_file, line_no)
+    key the rest of the pipeline expects.
+    """
+    return read_text_csv(spark, path, columns)
+
+
+def with_line_keys(df: DataFrame) -> DataFrame:
+    """Adds ``source_file`` (the file each row came from) and a ``line_no``.
+
+    Line numbers are unique within a file but not dense: they come from
+    ``monotonically_increasing_id``, computed where the rows are read.
+    """
+    return df.select(
+        F.input_file_name().alias("source_file"),
+        F.monotonically_increasing_id().alias("line_no"),
+        *df.columns,
+    )

@@ -89,10 +89,15 @@ def export_csv(df: DataFrame, path: str) -> int:
 
 
 def read_csv_export(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Reads a folder written by ``export_csv`` back with the given schema."""
+    """Reads a folder written by ``export_csv`` back with the given schema.
+
+    Unquoted empty fields read as NULL and quoted empty fields as empty
+    text, mirroring how ``export_csv`` writes them.
+    """
     return (
         spark.read.schema(schema)
         .options(**CSV_OPTIONS)
+        .option("nullValue", "\u0000")
         .option("multiLine", True)
         .option("mode", "FAILFAST")
         .csv(path)

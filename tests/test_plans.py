@@ -61,3 +61,18 @@ def test_year_filter_reads_one_partition(spark, data_dir, scratch):
     assert "PartitionFilters: [isnotnull(sale_year" in plan
     assert filtered.count() == per_year[2024]
     assert sum(per_year.values()) == jobs.enrich_sales(spark, data_dir).count()
+
+
+@pytest.mark.parametrize(
+    "name", ["daily_sales", "sku_performance", "event_return_analysis", "city_ranking", "revenue_cube"]
+)
+def test_marts_aggregate_before_shuffling(spark, data_dir, name):
+    """Each mart's shuffle carries partial aggregates, so a hot key (one city
+    or product with a large share of sales) is combined in every task first."""
+    plan = _plan(getattr(jobs, name)(spark, data_dir))
+    blocks = plan.split("Exchange hashpartitioning")
+    for block in blocks[1:]:
+        head = block.split("\n", 3)
+        assert any("partial_" in part or "HashAggregate" in part or "SortAggregate" in part
+                   or "ObjectHashAggregate" in part or "Repartition" in part or "REPARTITION_BY_COL" in part
+                   for part in head)

@@ -165,8 +165,7 @@ def city_top_products(enriched: DataFrame) -> DataFrame:
     counts = enriched.groupBy("city", "sale_year", "sku_name").agg(
         F.count(F.lit(1)).alias("sales")
     )
-    w = Window.partitionBy("city", "sale_year").orderBy(F.desc("sales"))
-    return counts.withColumn("sku_rank", F.rank().over(w))
+    return _rank_products(counts)
 
 
 CITY_COLUMNS = [
@@ -186,8 +185,17 @@ CITY_COLUMNS = [
 ]
 
 
-def _city_quarters(enriched: DataFrame) -> DataFrame:
-    agg = enriched.groupBy("city", "quarter_start").agg(
+_CITY_ADDITIVE = ["transactions", "total_revenue", "_price_sum", "_price_rows", "_returns",
+                  "_online", "_cash", "_cod", "_bt"]
+
+
+def _city_quarter_products(enriched: DataFrame) -> DataFrame:
+    """One pass over the sales: additive city measures per quarter and product name.
+
+    Both the quarterly city rows and the yearly product ranking are sums of
+    these rows, so the fact is scanned and shuffled once for the whole mart.
+    """
+    return enriched.groupBy("city", "quarter_start", "sku_name").agg(
         F.count(F.lit(1)).alias("transactions"),
         F.sum("total_revenue").alias("total_revenue"),
         F.sum("sku_price").alias("_price_sum"),
@@ -198,10 +206,54 @@ def _city_quarters(enriched: DataFrame) -> DataFrame:
         F.count_if(F.col("payment_method") == "COD").alias("_cod"),
         F.count_if(F.col("payment_method") == "Bank Transfer").alias("_bt"),
     )
+
+
+def _rank_products(counts: DataFrame) -> DataFrame:
+    w = Window.partitionBy("city", "sale_year").orderBy(F.desc("sales"))
+    return counts.withColumn("sku_rank", F.rank().over(w))
+
+
+def city_performance(enriched: DataFrame, ties: str = "all") -> DataFrame:
+    """City mart: quarterly sales, basket, return rate, channel and payment
+    shares, the year's most popular product and a revenue rank in the year.
+
+    ``ties="all"`` repeats a quarter once per product tied for first in its
+    city and year, and ranks after that repetition. ``ties="first"`` keeps
+    one row per quarter with the smallest tied name (NULL only when it is
+    the sole top name), so revenue sums to the enriched total.
+
+    The sales are aggregated once, to city x quarter x product. Windows over
+    those rows mark the year's top product names and carry them to every
+    row of the city and year; one more aggregation gives the quarterly rows.
+    The plan is a single branch, so the fact is scanned and shuffled once.
+    """
+    if ties not in ("all", "first"):
+        raise ValueError(f"ties must be 'all' or 'first', not {ties!r}")
+    fine = _city_quarter_products(enriched).withColumn("sale_year", F.year("quarter_start"))
+    city_year = Window.partitionBy("city", "sale_year")
+    product_year = Window.partitionBy("city", "sale_year", "sku_name")
+    marked = fine.withColumn("_year_sales", F.sum("transactions").over(product_year))
+    top_name = F.when(
+        F.col("_year_sales") == F.max("_year_sales").over(city_year),
+        F.struct(F.col("sku_name").alias("name")),
+    )
+    marked = marked.withColumn("_tops", F.collect_set(top_name).over(city_year))
+    types = {f.name: f.dataType for f in fine.schema.fields}
+    quarters = marked.groupBy("city", "sale_year", "quarter_start").agg(
+        *[F.sum(c).cast(types[c]).alias(c) for c in _CITY_ADDITIVE],
+        F.first("_tops").alias("_tops"),
+    )
+    if ties == "all":
+        quarters = quarters.withColumn("_top", F.explode("_tops")).withColumn(
+            "most_popular_sku", F.col("_top")["name"]
+        )
+    else:
+        names = F.transform("_tops", lambda t: t["name"])
+        quarters = quarters.withColumn("most_popular_sku", F.array_min(names))
     q = F.col("quarter_start")
-    return agg.select(
+    rows = quarters.select(
         "city",
-        F.year(q).alias("sale_year"),
+        "sale_year",
         F.concat(
             F.lit("Q"), F.quarter(q).cast("string"), F.lit(" "), F.year(q).cast("string")
         ).alias("quarter_label"),
@@ -213,29 +265,10 @@ def _city_quarters(enriched: DataFrame) -> DataFrame:
         pct("_cash", "transactions").alias("cash_pct"),
         pct("_cod", "transactions").alias("cod_pct"),
         pct("_bt", "transactions").alias("bank_transfer_pct"),
+        "most_popular_sku",
     )
-
-
-def city_performance(enriched: DataFrame, ties: str = "all") -> DataFrame:
-    """City mart: quarterly sales, basket, return rate, channel and payment
-    shares, the year's most popular product and a revenue rank in the year.
-
-    ``ties="all"`` repeats a quarter once per product tied for first in its
-    city and year, and ranks after that repetition. ``ties="first"`` keeps
-    one row per quarter with the smallest tied name (NULL only when it is
-    the sole top name), so revenue sums to the enriched total.
-    """
-    quarters = _city_quarters(enriched)
-    top = city_top_products(enriched).filter(F.col("sku_rank") == 1)
-    if ties == "all":
-        top = top.select("city", "sale_year", F.col("sku_name").alias("most_popular_sku"))
-    elif ties == "first":
-        top = top.groupBy("city", "sale_year").agg(F.min("sku_name").alias("most_popular_sku"))
-    else:
-        raise ValueError(f"ties must be 'all' or 'first', not {ties!r}")
-    joined = quarters.join(top, on=["city", "sale_year"], how="left")
     w = Window.partitionBy("sale_year").orderBy(F.desc_nulls_last("total_revenue"))
-    return joined.withColumn("revenue_rank", F.rank().over(w)).select(*CITY_COLUMNS)
+    return rows.withColumn("revenue_rank", F.rank().over(w)).select(*CITY_COLUMNS)
 
 
 EVENT_KEYS = ["is_event_day", "product_family", "channel", "city"]

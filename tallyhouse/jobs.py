@@ -329,11 +329,17 @@ def layer_reconciliation(spark, data_dir):
 
 
 def export_marts(spark, data_dir):
-    """Exports the four marts as CSV folders and verifies the read-back."""
-    folder = run_folder(spark, "export_marts")
-    return checks.export_marts(
-        spark, pipeline.build_marts(enrich_sales(spark, data_dir)), f"{folder}/exports"
-    )
+    """Stores the four marts, exports them as CSV folders and verifies the read-back.
+
+    The marts are written once as Parquet first, so the export and its
+    comparison read stored rows instead of recomputing them from the sales.
+    """
+    layout = Layout(run_folder(spark, "export_marts"))
+    stored = {}
+    for name, mart in pipeline.build_marts(enrich_sales(spark, data_dir)).items():
+        replace_table(mart, layout.gold(name))
+        stored[name] = spark.read.parquet(layout.gold(name))
+    return checks.export_marts(spark, stored, f"{layout.root}/exports")
 
 
 def partitioned_enriched_write(spark, data_dir):

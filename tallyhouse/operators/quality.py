@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.config import (
@@ -181,9 +181,10 @@ def city_name_variants(clean: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFr
         .agg(F.count(F.lit(1)).alias("transactions"))
         .withColumn("canonical", canonical_city_udf()("city"))
     )
-    groups = per_city.groupBy("canonical").agg(F.count(F.lit(1)).alias("variants"))
+    variants = F.count(F.lit(1)).over(Window.partitionBy("canonical"))
     return (
-        per_city.join(groups.filter(F.col("variants") >= 2), on="canonical")
+        per_city.withColumn("variants", variants)
+        .filter(F.col("variants") >= 2)
         .select("city", "canonical", "transactions", "variants")
     )
 

@@ -94,34 +94,85 @@ def _folded(c: str) -> F.Column:
     return F.upper(F.rtrim(F.col(c)))
 
 
+_PROFILE_FIELDS = ("n", "null_date", "null_sku", "null_city", "null_payment")
+
+
+def _profile_row(kind: str, value: F.Column, counts: dict[str, F.Column] | None = None) -> F.Column:
+    counts = counts or {}
+    return F.struct(
+        F.lit(kind).alias("kind"),
+        value.cast("string").alias("value"),
+        *[counts.get(f, F.lit(0)).cast("long").alias(f) for f in _PROFILE_FIELDS],
+    )
+
+
 def profile_raw(lines: DataFrame, approximate: bool = False, rsd: float = 0.01) -> DataFrame:
     """One-row profile of landed lines before cleaning.
 
     Distinct dates, codes and cities ignore case and trailing spaces. The
-    date range compares raw text by code point, not as dates. With
-    ``approximate=True`` the three distinct counts use HyperLogLog++
-    sketches (relative error ``rsd``), which merge on the map side and never
-    shuffle the distinct values themselves; everything else stays exact.
+    date range compares raw text by code point, not as dates.
+
+    Exact counts: each line becomes a few small tagged rows (its folded date,
+    code and city, its raw date, and one row of NULL counts), aggregated by
+    (tag, value) with hash aggregation. The map-side partial aggregate
+    collapses them to one row per distinct value and one count row per task
+    before the shuffle, so nothing close to the line volume is shuffled or
+    sorted; the final one-row aggregate runs over those few rows.
+
+    With ``approximate=True`` the three distinct counts use HyperLogLog++
+    sketches (relative error ``rsd``) in a single global aggregate; the
+    other columns stay exact.
     """
+    date, sku, city = F.col("date"), F.col("sku"), F.col("city")
     if approximate:
-        distinct = [
-            F.approx_count_distinct(_folded(c), rsd).cast("long").alias(name)
-            for c, name in (("date", "unique_dates"), ("sku", "unique_skus"), ("city", "unique_cities"))
-        ]
-    else:
-        distinct = [
-            F.count_distinct(_folded(c)).alias(name)
-            for c, name in (("date", "unique_dates"), ("sku", "unique_skus"), ("city", "unique_cities"))
-        ]
-    return lines.agg(
-        F.count(F.lit(1)).alias("total_rows"),
-        *distinct,
-        F.count_if(F.col("date").isNull()).alias("null_date"),
-        F.count_if(F.col("sku").isNull()).alias("null_sku"),
-        F.count_if(F.col("city").isNull()).alias("null_city"),
-        F.count_if(F.col("payment_method").isNull()).alias("null_payment"),
-        F.min("date").alias("earliest_date"),
-        F.max("date").alias("latest_date"),
+        return lines.agg(
+            F.count(F.lit(1)).alias("total_rows"),
+            F.approx_count_distinct(_folded("date"), rsd).cast("long").alias("unique_dates"),
+            F.approx_count_distinct(_folded("sku"), rsd).cast("long").alias("unique_skus"),
+            F.approx_count_distinct(_folded("city"), rsd).cast("long").alias("unique_cities"),
+            F.count_if(date.isNull()).alias("null_date"),
+            F.count_if(sku.isNull()).alias("null_sku"),
+            F.count_if(city.isNull()).alias("null_city"),
+            F.count_if(F.col("payment_method").isNull()).alias("null_payment"),
+            F.min("date").alias("earliest_date"),
+            F.max("date").alias("latest_date"),
+        )
+    tagged = lines.select(
+        F.inline(
+            F.array(
+                _profile_row("date", _folded("date")),
+                _profile_row("sku", _folded("sku")),
+                _profile_row("city", _folded("city")),
+                _profile_row("raw_date", date),
+                _profile_row(
+                    "line",
+                    F.lit(None),
+                    {
+                        "n": F.lit(1),
+                        "null_date": date.isNull().cast("long"),
+                        "null_sku": sku.isNull().cast("long"),
+                        "null_city": city.isNull().cast("long"),
+                        "null_payment": F.col("payment_method").isNull().cast("long"),
+                    },
+                ),
+            )
+        )
+    ).filter((F.col("kind") == "line") | F.col("value").isNotNull())
+    per_value = tagged.groupBy("kind", "value").agg(
+        *[F.sum(f).alias(f) for f in _PROFILE_FIELDS]
+    )
+    kind, value = F.col("kind"), F.col("value")
+    return per_value.agg(
+        F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("total_rows"),
+        F.count_if(kind == "date").alias("unique_dates"),
+        F.count_if(kind == "sku").alias("unique_skus"),
+        F.count_if(kind == "city").alias("unique_cities"),
+        *[
+            F.coalesce(F.sum(f), F.lit(0)).cast("long").alias(f)
+            for f in ("null_date", "null_sku", "null_city", "null_payment")
+        ],
+        F.min(F.when(kind == "raw_date", value)).alias("earliest_date"),
+        F.max(F.when(kind == "raw_date", value)).alias("latest_date"),
     )
 
 

@@ -24,26 +24,32 @@ from tallyhouse.sources.tables import replace_table
 
 
 def raw_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed sales lines of ``data_dir`` as text."""
     return landing.read_sales_raw(spark, f"{data_dir}/sales_raw.parquet")
 
 
 def raw_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The product list of ``data_dir`` as text."""
     return landing.read_products(spark, f"{data_dir}/sku_raw.parquet")
 
 
 def landed_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landing log of ``data_dir``: one row per file delivery."""
     return landing.read_landed_files(spark, f"{data_dir}/landed_files.parquet")
 
 
 def clean_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every product line with normalised code, numeric price, family and tier."""
     return _clean_products(raw_products(spark, data_dir))
 
 
 def clean_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned sales: one row per distinct landed line with a valid date and code."""
     return _clean_sales(raw_sales(spark, data_dir))
 
 
 def enrich_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned sales joined to products, with gross revenue, total revenue and refund."""
     return _enrich_sales(clean_sales(spark, data_dir), clean_products(spark, data_dir))
 
 
@@ -58,46 +64,57 @@ def rejected_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def anomalies(spark, data_dir):
+    """Cleaned sales that break a delivery-charge or payment rule, one reason each."""
     return quality.anomalies(clean_sales(spark, data_dir))
 
 
 def anomaly_summary(spark, data_dir):
+    """Violations per reason with their share of all cleaned sales."""
     return quality.anomaly_summary(clean_sales(spark, data_dir))
 
 
 def profile_raw(spark, data_dir):
+    """Exact one-row profile of the landed lines before cleaning."""
     return quality.profile_raw(landing.landed_lines(raw_sales(spark, data_dir)))
 
 
 def approx_profile_raw(spark, data_dir):
+    """The landed-line profile with sketch-based distinct counts, for very large inputs."""
     return quality.profile_raw(landing.landed_lines(raw_sales(spark, data_dir)), approximate=True)
 
 
 def unmatched_skus(spark, data_dir):
+    """Sold product codes that match no listed product, with volume and date range."""
     return quality.unmatched_skus(clean_sales(spark, data_dir), raw_products(spark, data_dir))
 
 
 def city_name_variants(spark, data_dir):
+    """City spellings that differ only by case, surrounding spaces or Unicode form."""
     return quality.city_name_variants(clean_sales(spark, data_dir))
 
 
 def repeated_sale_rows(spark, data_dir):
+    """Groups of distinct lines of one file with identical cleaned content, for review."""
     return quality.repeated_sale_rows(clean_sales(spark, data_dir))
 
 
 def event_flag_conflicts(spark, data_dir):
+    """Sale dates whose lines disagree on whether the day was an event day."""
     return quality.event_flag_conflicts(clean_sales(spark, data_dir))
 
 
 def daily_sales_preview(spark, data_dir):
+    """First ten rows of the daily mart by date and channel."""
     return quality.daily_sales_preview(daily_sales(spark, data_dir))
 
 
 def file_reconciliation(spark, data_dir):
+    """Every landed file against the landing log, with a status per file."""
     return files.file_reconciliation(raw_sales(spark, data_dir), landed_log(spark, data_dir))
 
 
 def late_sales_by_file(spark, data_dir):
+    """Per file: cleaned lines dated before the file's business window."""
     return files.late_sales_by_file(clean_sales(spark, data_dir), landed_log(spark, data_dir))
 
 
@@ -105,30 +122,37 @@ def late_sales_by_file(spark, data_dir):
 
 
 def daily_sales(spark, data_dir):
+    """Daily mart: sales, revenue, delivery income, refunds and return rate per date and channel."""
     return marts.daily_sales(enrich_sales(spark, data_dir))
 
 
 def sku_performance(spark, data_dir):
+    """Product mart per product line and quarter, ranked by revenue within the year."""
     return marts.sku_performance(enrich_sales(spark, data_dir))
 
 
 def city_top_products(spark, data_dir):
+    """Product names ranked by number of sales within each city and year."""
     return marts.city_top_products(enrich_sales(spark, data_dir))
 
 
 def city_performance(spark, data_dir):
+    """City mart per quarter with the year's most popular products (ties repeat rows)."""
     return marts.city_performance(enrich_sales(spark, data_dir))
 
 
 def city_performance_first_tie(spark, data_dir):
+    """City mart with one row per quarter; tied top products resolved to the lowest name."""
     return marts.city_performance(enrich_sales(spark, data_dir), ties="first")
 
 
 def event_return_analysis(spark, data_dir):
+    """Event mart per event flag, family, channel and city over all years."""
     return marts.event_return_analysis(enrich_sales(spark, data_dir))
 
 
 def event_uplift_check(spark, data_dir):
+    """Unweighted means of the event mart's daily volume and return rate per flag."""
     return marts.event_uplift_check(event_return_analysis(spark, data_dir))
 
 
@@ -136,62 +160,77 @@ def event_uplift_check(spark, data_dir):
 
 
 def channel_distribution(spark, data_dir):
+    """Share of sales and revenue per channel."""
     return analysis.channel_distribution(enrich_sales(spark, data_dir))
 
 
 def monthly_trend(spark, data_dir):
+    """Monthly sales, revenue and return rate among known flags."""
     return analysis.monthly_trend(enrich_sales(spark, data_dir))
 
 
 def returns_by_family_tier(spark, data_dir):
+    """Return volume, rate and refund value per product family and price tier."""
     return analysis.returns_by_family_tier(enrich_sales(spark, data_dir))
 
 
 def net_negative_segments(spark, data_dir):
+    """Family and city segments whose refunds reach or exceed gross revenue."""
     return analysis.net_negative_segments(enrich_sales(spark, data_dir))
 
 
 def event_impact(spark, data_dir):
+    """Event days against other days: sales, revenue, revenue per sale, return rate."""
     return analysis.event_impact(enrich_sales(spark, data_dir))
 
 
 def city_ranking(spark, data_dir):
+    """Cities by revenue with basket value, return rate and most used payment method."""
     return analysis.city_ranking(enrich_sales(spark, data_dir))
 
 
 def event_return_crosstab(spark, data_dir):
+    """Event flag against return flag, with shares within each event group."""
     return analysis.event_return_crosstab(enrich_sales(spark, data_dir))
 
 
 def payment_by_city(spark, data_dir):
+    """Sales per payment method for each city."""
     return analysis.payment_by_city(enrich_sales(spark, data_dir))
 
 
 def annual_channel_summary(spark, data_dir):
+    """The daily mart rolled up to year and channel."""
     return analysis.annual_channel_summary(daily_sales(spark, data_dir))
 
 
 def monthly_channel_summary(spark, data_dir):
+    """The daily mart rolled up to year, month and channel."""
     return analysis.monthly_channel_summary(daily_sales(spark, data_dir))
 
 
 def top_skus(spark, data_dir):
+    """Top five product-quarters by revenue in each year, ties included."""
     return analysis.top_skus(sku_performance(spark, data_dir))
 
 
 def bottom_skus(spark, data_dir):
+    """Lowest-ranked product-quarters by revenue in each year."""
     return analysis.bottom_skus(sku_performance(spark, data_dir))
 
 
 def city_leaderboard(spark, data_dir):
+    """The city mart as a yearly leaderboard."""
     return analysis.city_leaderboard(city_performance(spark, data_dir))
 
 
 def event_uplift(spark, data_dir):
+    """Event mart summary per flag: mean daily volume and return rate, totals."""
     return analysis.event_uplift(event_return_analysis(spark, data_dir))
 
 
 def family_return_uplift(spark, data_dir):
+    """Largest event-day and other-day return rate per family, and the gap."""
     return analysis.family_return_uplift(event_return_analysis(spark, data_dir))
 
 
@@ -199,74 +238,92 @@ def family_return_uplift(spark, data_dir):
 
 
 def product_revenue_share(spark, data_dir):
+    """Revenue per product with its share of the family and of all revenue."""
     return insights.product_revenue_share(enrich_sales(spark, data_dir))
 
 
 def revenue_trend_quarterly(spark, data_dir):
+    """Revenue and sales per quarter and channel."""
     return insights.revenue_trend(enrich_sales(spark, data_dir), "quarter")
 
 
 def revenue_trend_weekly(spark, data_dir):
+    """Revenue and sales per week (Monday start) and channel."""
     return insights.revenue_trend(enrich_sales(spark, data_dir), "week")
 
 
 def product_heatmap(spark, data_dir):
+    """Sales per family and calendar month, all twelve months for every family."""
     return insights.product_heatmap(enrich_sales(spark, data_dir))
 
 
 def annual_kpis(spark, data_dir):
+    """Yearly revenue, return rate and growth over the previous year."""
     return insights.annual_kpis(enrich_sales(spark, data_dir))
 
 
 def cumulative_revenue(spark, data_dir):
+    """Monthly revenue with running totals within the year and overall."""
     return insights.cumulative_revenue(enrich_sales(spark, data_dir))
 
 
 def city_channel_split(spark, data_dir):
+    """All-time revenue rank of each city with its in-store and online shares."""
     return insights.city_channel_split(enrich_sales(spark, data_dir))
 
 
 def event_comparison(spark, data_dir):
+    """Event days against other days: revenue, refunds, rates and relative uplift."""
     return insights.event_comparison(enrich_sales(spark, data_dir))
 
 
 def event_comparison_by_family(spark, data_dir):
+    """The event comparison per product family."""
     return insights.event_comparison(enrich_sales(spark, data_dir), by=["product_family"])
 
 
 def payment_mix(spark, data_dir):
+    """National count, share and rank of each payment method."""
     return insights.payment_mix(enrich_sales(spark, data_dir))
 
 
 def payment_mix_by_city(spark, data_dir):
+    """Count, share and rank of each payment method within each city."""
     return insights.payment_mix(enrich_sales(spark, data_dir), by=["city"])
 
 
 def payment_mix_by_channel(spark, data_dir):
+    """Count, share and rank of each payment method within each channel."""
     return insights.payment_mix(enrich_sales(spark, data_dir), by=["channel"])
 
 
 def revenue_cube(spark, data_dir):
+    """Sales and revenue by year, channel and family with all subtotals."""
     return insights.revenue_cube(enrich_sales(spark, data_dir))
 
 
 def city_yoy_growth(spark, data_dir):
+    """Yearly revenue per city, online share and growth over the previous year."""
     return insights.city_yoy_growth(enrich_sales(spark, data_dir))
 
 
 def sku_annual_ranking(spark, data_dir):
+    """Products ranked by true annual revenue, one row per code and year."""
     return insights.sku_annual_ranking(enrich_sales(spark, data_dir))
 
 
 def daily_transaction_quantiles(spark, data_dir):
+    """Median and 90th percentile of daily sales per city."""
     return insights.daily_transaction_quantiles(enrich_sales(spark, data_dir))
 
 
 def forecast_revenue(spark, data_dir):
+    """Straight-line monthly revenue trend projected twelve months ahead."""
     return forecast.forecast_revenue(enrich_sales(spark, data_dir))
 
 
 def smoothed_revenue_forecast(spark, data_dir):
+    """Seasonal exponential-smoothing forecast of monthly revenue for the next year."""
     return forecast.smoothed_revenue_forecast(enrich_sales(spark, data_dir))
 
 
@@ -363,16 +420,20 @@ def daily_sales_merge(spark, data_dir):
 
 
 def day_type_comparison(spark, data_dir):
+    """Weekdays against weekends per channel: days, sales, revenue, sales per day, returns."""
     return insights.day_type_comparison(enrich_sales(spark, data_dir))
 
 
 def price_tier_mix(spark, data_dir):
+    """Sales and revenue per price tier with its share of the channel."""
     return insights.price_tier_mix(enrich_sales(spark, data_dir))
 
 
 def monthly_refund_exposure(spark, data_dir):
+    """Per month and channel: gross revenue, refunds and refund share."""
     return insights.monthly_refund_exposure(enrich_sales(spark, data_dir))
 
 
 def sender_landing_lag(spark, data_dir):
+    """Per sending system: files, deliveries, re-deliveries and days to land."""
     return files.sender_landing_lag(landed_log(spark, data_dir))

@@ -72,8 +72,14 @@ def clean_products(raw_products: DataFrame, rules: Rules = DEFAULT_RULES, keep=(
     )
 
 
-def _valid_line(sale_date, sku) -> F.Column:
-    return sale_date.isNotNull() & F.col("sku").isNotNull()
+def valid_sales(lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Landed lines whose date parses and whose code is present, with ``sale_date``.
+
+    Every other line is dropped here; ``rejected_sales`` lists those.
+    """
+    return lines.withColumn("sale_date", parse_sale_date("date", rules)).filter(
+        F.col("sale_date").isNotNull() & F.col("sku").isNotNull()
+    )
 
 
 def clean_sales(
@@ -91,9 +97,7 @@ def clean_sales(
     """
     if deduplicate:
         lines = landed_lines(lines)
-    parsed = lines.withColumn("sale_date", parse_sale_date("date", rules)).filter(
-        F.col("sale_date").isNotNull() & F.col("sku").isNotNull()
-    )
+    parsed = valid_sales(lines, rules)
     labelled = parsed.select(
         "source_file",
         "line_no",

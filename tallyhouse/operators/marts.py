@@ -208,6 +208,20 @@ def _city_quarter_products(enriched: DataFrame) -> DataFrame:
     )
 
 
+def attach_top_product(city_rows: DataFrame, ranked_products: DataFrame) -> DataFrame:
+    """Repeats each city row once per product ranked first in its city and year.
+
+    A left join on (city, sale_year) with the first-ranked products only; ties
+    multiply rows, and a row whose city and year have no ranked product keeps
+    a NULL ``most_popular_sku``. ``city_performance`` gets the same result in
+    a single pass by marking top products with windows.
+    """
+    top = ranked_products.filter(F.col("sku_rank") == 1).select(
+        "city", "sale_year", F.col("sku_name").alias("most_popular_sku")
+    )
+    return city_rows.join(top, on=["city", "sale_year"], how="left")
+
+
 def _rank_products(counts: DataFrame) -> DataFrame:
     w = Window.partitionBy("city", "sale_year").orderBy(F.desc("sales"))
     return counts.withColumn("sku_rank", F.rank().over(w))

@@ -180,3 +180,14 @@ def test_empty_input(spark):
     enriched = enrich_sales(clean_sales(empty), clean_products(products_df(spark)))
     assert marts.daily_sales(enriched).count() == 0
     assert quality.anomaly_summary(clean_sales(empty)).count() == 0
+
+
+def test_top_product_join_matches_the_city_mart(enriched):
+    one_per_quarter = marts.city_performance(enriched, ties="first").drop(
+        "most_popular_sku", "revenue_rank"
+    )
+    joined = marts.attach_top_product(one_per_quarter, marts.city_top_products(enriched))
+    keys = ["city", "sale_year", "quarter_label", "most_popular_sku"]
+    got = sorted((tuple(r) for r in joined.select(*keys).collect()), key=str)
+    want = sorted((tuple(r) for r in marts.city_performance(enriched).select(*keys).collect()), key=str)
+    assert got == want

@@ -9,6 +9,7 @@ Spark observations collected while writing, with no extra pass.
 from __future__ import annotations
 
 import time
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
 
@@ -216,11 +217,26 @@ def build_marts(enriched: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def load_gold(spark: SparkSession, layout: Layout) -> RunLog:
-    """Rebuilds the four marts from the stored enriched table."""
+def load_gold(spark: SparkSession, layout: Layout, concurrent: int = 4) -> RunLog:
+    """Rebuilds the four marts from the stored enriched table.
+
+    The marts are independent reads of the enriched table, so their writes
+    are submitted as concurrent Spark jobs (``concurrent`` at a time); the
+    small final stages of one mart then overlap the scans of another. All
+    writes are awaited, and the first failure is raised.
+    """
+    marts_to_write = build_marts(read_enriched(spark, layout))
+    logs = {name: RunLog() for name in marts_to_write}
+
+    def write(name: str) -> None:
+        logs[name].record("gold", name, lambda: replace_table(marts_to_write[name], layout.gold(name)))
+
+    with ThreadPoolExecutor(max_workers=max(1, concurrent)) as pool:
+        for future in [pool.submit(write, name) for name in marts_to_write]:
+            future.result()
     log = RunLog()
-    for name, mart in build_marts(read_enriched(spark, layout)).items():
-        log.record("gold", name, lambda m=mart, n=name: replace_table(m, layout.gold(n)))
+    for name in marts_to_write:
+        log.extend(logs[name])
     return log
 
 

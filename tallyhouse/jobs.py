@@ -20,7 +20,7 @@ from tallyhouse.plans.incremental import merge_daily_sales_in_runs
 from tallyhouse.plans.layout import Layout
 from tallyhouse.plans.workspace import run_folder
 from tallyhouse.sources import landing
-from tallyhouse.sources.tables import replace_table
+from tallyhouse.sources.tables import read_table, replace_table
 
 
 def raw_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +57,7 @@ def rejected_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes the dropped lines to a quarantine table and returns it."""
     path = f"{run_folder(spark, 'rejected_sales')}/quarantine/rejected_sales"
     replace_table(_rejected_sales(raw_sales(spark, data_dir)), path)
-    return spark.read.parquet(path)
+    return read_table(spark, path)
 
 
 # --- quality ----------------------------------------------------------------------
@@ -334,7 +334,7 @@ def load_bronze(spark, data_dir):
     """Lands both inputs into bronze and returns the bronze sales table."""
     layout = Layout(run_folder(spark, "load_bronze"))
     pipeline.load_bronze(spark, raw_sales(spark, data_dir), raw_products(spark, data_dir), layout)
-    return spark.read.parquet(layout.bronze(pipeline.BRONZE_SALES))
+    return read_table(spark, layout.bronze(pipeline.BRONZE_SALES))
 
 
 def _bronze_layout(spark, data_dir, job):
@@ -371,15 +371,15 @@ def layer_reconciliation(spark, data_dir):
     """Refreshes all layers, then checks conservation between them."""
     layout = Layout(run_folder(spark, "layer_reconciliation"))
     pipeline.refresh_all(spark, raw_sales(spark, data_dir), raw_products(spark, data_dir), layout)
-    stored_marts = {n: spark.read.parquet(layout.gold(n)) for n in pipeline.GOLD_MARTS}
+    stored_marts = {n: read_table(spark, layout.gold(n)) for n in pipeline.GOLD_MARTS}
     return checks.layer_reconciliation(
         spark,
-        landed_lines=spark.read.parquet(layout.bronze(pipeline.BRONZE_SALES)),
-        clean=spark.read.parquet(layout.silver(pipeline.SILVER_SALES)),
+        landed_lines=read_table(spark, layout.bronze(pipeline.BRONZE_SALES)),
+        clean=read_table(spark, layout.silver(pipeline.SILVER_SALES)),
         rejected=_rejected_sales(
-            spark.read.parquet(layout.bronze(pipeline.BRONZE_SALES)), deduplicate=False
+            read_table(spark, layout.bronze(pipeline.BRONZE_SALES)), deduplicate=False
         ),
-        products=spark.read.parquet(layout.silver(pipeline.SILVER_PRODUCTS)),
+        products=read_table(spark, layout.silver(pipeline.SILVER_PRODUCTS)),
         enriched=pipeline.read_enriched(spark, layout),
         marts=stored_marts,
     )
@@ -395,7 +395,7 @@ def export_marts(spark, data_dir):
     stored = {}
     for name, mart in pipeline.build_marts(enrich_sales(spark, data_dir)).items():
         replace_table(mart, layout.gold(name))
-        stored[name] = spark.read.parquet(layout.gold(name))
+        stored[name] = read_table(spark, layout.gold(name))
     return checks.export_marts(spark, stored, f"{layout.root}/exports")
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.enrich import ENRICHED_COLUMNS
 from tallyhouse.functions.parsing import normalize_sku
 from tallyhouse.operators.joins import broadcast_if_small
-from tallyhouse.sources.tables import export_csv, read_csv_export, replace_table
+from tallyhouse.sources.tables import export_csv, read_csv_export, read_table, replace_table
 
 
 class ReconciliationError(AssertionError):
@@ -79,9 +79,8 @@ def export_marts(spark: SparkSession, marts: dict[str, DataFrame], root: str) ->
     """
     rows = []
     for name, mart in marts.items():
-        path = f"{root.rstrip('/')}/{name}"
-        written = export_csv(mart, path)
-        back = read_csv_export(spark, path, mart.schema)
+        written, version = export_csv(mart, f"{root.rstrip('/')}/{name}")
+        back = read_csv_export(spark, version, mart.schema)
         if back.exceptAll(mart).limit(1).count() or mart.exceptAll(back).limit(1).count():
             raise AssertionError(f"export of {name} does not read back unchanged")
         rows.append((name, written, len(mart.columns)))
@@ -107,7 +106,7 @@ def partitioned_enriched_write(spark: SparkSession, enriched: DataFrame, path: s
         sort_by=ENRICHED_CLUSTER_ORDER,
     )
     return (
-        spark.read.parquet(path)
+        read_table(spark, path)
         .groupBy("sale_year")
         .agg(F.count(F.lit(1)).alias("rows"))
         .select(F.col("sale_year").cast("int"), "rows")

@@ -2,16 +2,16 @@
 
 Instead of rebuilding, each run takes the files landed since the previous
 run, keeps only lines never merged before, aggregates them into additive
-daily partials and adds those to the stored partials. Three stores under
-one folder make a run safe to repeat or to rerun after an interruption:
+daily partials and adds those to the stored partials. Every run writes new
+versions and deletes nothing:
 
-- ``state/run=<n>``: the additive daily partials after run ``n``;
-- ``ledger/run=<n>/file_window=<yyyyMM>``: line keys merged by run ``n``,
+- ``state/version=...``: the additive daily partials after a run;
+- ``ledger/version=.../file_window=<yyyyMM>``: line keys merged by a run,
   partitioned by the month in the file name so a run reads only the ledger
   months its files can touch;
-- ``commits``: one row per finished run. A run counts only once its commit
-  row exists; state and ledger parts of an unfinished run are ignored and
-  overwritten when it is rerun.
+- ``commits/version=...``: one row per finished run naming its state and ledger
+  versions. A run counts only once its commit row exists, so the versions of
+  an interrupted run are never read, and rerunning it writes fresh ones.
 """
 
 from __future__ import annotations
@@ -29,7 +29,12 @@ from tallyhouse.operators.marts import (
     finish_daily,
     merge_daily_partials,
 )
-from tallyhouse.plans.layout import read_if_exists
+from tallyhouse.sources.tables import (
+    VERSION_COLUMN,
+    committed_versions,
+    replace_table,
+    version_of,
+)
 from tallyhouse.schemas import LINE_KEY, SALES_RAW
 from tallyhouse.sources.landing import landed_lines
 
@@ -52,37 +57,45 @@ class DailyMergeStore:
         self.spark = spark
         self.folder = folder.rstrip("/")
 
-    def _commits(self) -> DataFrame | None:
-        return read_if_exists(self.spark, f"{self.folder}/commits")
-
-    def committed_runs(self) -> list[int]:
-        commits = self._commits()
-        return [] if commits is None else sorted(r["run"] for r in commits.select("run").collect())
+    def commits(self) -> list[dict]:
+        """Committed runs, oldest first: run number and the versions it wrote."""
+        paths = committed_versions(self.spark, f"{self.folder}/commits")
+        if not paths:
+            return []
+        rows = self.spark.read.parquet(*paths).collect()
+        return sorted((r.asDict() for r in rows), key=lambda r: r["run"])
 
     def next_run(self) -> int:
-        runs = self.committed_runs()
-        return (max(runs) + 1) if runs else 1
+        done = self.commits()
+        return (done[-1]["run"] + 1) if done else 1
 
     def state(self) -> DataFrame | None:
-        runs = self.committed_runs()
-        if not runs:
-            return None
-        return self.spark.read.parquet(f"{self.folder}/state/run={max(runs)}")
+        done = self.commits()
+        return self.spark.read.parquet(done[-1]["state"]) if done else None
 
     def merged_lines(self, windows: list[str]) -> DataFrame | None:
-        runs = self.committed_runs()
-        ledger = read_if_exists(self.spark, f"{self.folder}/ledger")
-        if ledger is None or not runs:
+        """Line keys merged by committed runs, in the given file months only.
+
+        One scan of the ledger folder; the version and month filters prune
+        whole directories before any file is opened.
+        """
+        versions = [version_of(c["ledger"]) for c in self.commits() if c["ledger_rows"] > 0]
+        if not versions:
             return None
-        return ledger.filter(F.col("run").isin(runs) & F.col("file_window").isin(windows))
+        return self.spark.read.parquet(f"{self.folder}/ledger").filter(
+            F.col(VERSION_COLUMN).isin(versions) & F.col("file_window").isin(windows)
+        )
 
     def write_run(self, run: int, partials: DataFrame, merged: DataFrame) -> None:
-        merged.write.mode("overwrite").partitionBy("file_window").parquet(
-            f"{self.folder}/ledger/run={run}"
-        )
-        partials.write.mode("overwrite").parquet(f"{self.folder}/state/run={run}")
-        self.spark.createDataFrame([(run,)], "run int").write.mode("append").parquet(
-            f"{self.folder}/commits"
+        ledger = replace_table(merged, f"{self.folder}/ledger", partition_by=["file_window"],
+                               metrics={})
+        state = replace_table(partials, f"{self.folder}/state", metrics={})
+        replace_table(
+            self.spark.createDataFrame(
+                [(run, state["path"], ledger["path"], ledger["rows"])],
+                "run int, state string, ledger string, ledger_rows long",
+            ),
+            f"{self.folder}/commits",
         )
 
 

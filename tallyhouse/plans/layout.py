@@ -6,6 +6,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.sources.tables import read_table_if_exists
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -34,16 +36,6 @@ class Layout:
         return self.path("_meta", name)
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists, asked of the Hadoop file system that holds it."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
-
-
 def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
-    """The Parquet table at ``path``, or None when nothing was written there yet."""
-    if not path_exists(spark, path):
-        return None
-    return spark.read.parquet(path)
+    """The newest complete version of the table at ``path``, or None."""
+    return read_table_if_exists(spark, path)

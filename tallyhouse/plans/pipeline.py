@@ -24,7 +24,7 @@ from tallyhouse.operators.enrich import enrich_sales
 from tallyhouse.plans.layout import Layout, read_if_exists
 from tallyhouse.schemas import PRODUCT_TEXT_COLUMNS, SALES_RAW
 from tallyhouse.sources.landing import landed_lines
-from tallyhouse.sources.tables import replace_table
+from tallyhouse.sources.tables import read_table, replace_table
 
 RUN_LOG_SCHEMA = T.StructType(
     [
@@ -85,9 +85,10 @@ def _save_high_water(spark: SparkSession, layout: Layout, marks: dict[str, int])
     rows = {} if old is None else {r["table_name"]: r["high_water"] for r in old.collect()}
     for table, top in marks.items():
         rows[table] = max(int(top), rows.get(table, -1))
-    spark.createDataFrame(
-        sorted(rows.items()), "table_name string, high_water long"
-    ).coalesce(1).write.mode("overwrite").parquet(layout.meta(_HIGH_WATER))
+    replace_table(
+        spark.createDataFrame(sorted(rows.items()), "table_name string, high_water long").coalesce(1),
+        layout.meta(_HIGH_WATER),
+    )
 
 
 def with_audit_columns(
@@ -166,7 +167,7 @@ def load_silver(spark: SparkSession, layout: Layout, rules: Rules = DEFAULT_RULE
     """
     log = RunLog()
     loaded = F.current_timestamp()
-    bronze_products = spark.read.parquet(layout.bronze(BRONZE_PRODUCTS))
+    bronze_products = read_table(spark, layout.bronze(BRONZE_PRODUCTS))
     products = (
         clean_products(bronze_products, rules, keep=("_loaded_at",))
         .withColumnRenamed("_loaded_at", "_bronze_loaded_at")
@@ -176,7 +177,7 @@ def load_silver(spark: SparkSession, layout: Layout, rules: Rules = DEFAULT_RULE
         "silver", SILVER_PRODUCTS, lambda: replace_table(products, layout.silver(SILVER_PRODUCTS))
     )
 
-    bronze_sales = spark.read.parquet(layout.bronze(BRONZE_SALES))
+    bronze_sales = read_table(spark, layout.bronze(BRONZE_SALES))
     cleaned = clean_sales(bronze_sales, rules, deduplicate=False, keep=("_row_id",)).withColumn(
         "_silver_loaded_at", loaded
     )
@@ -186,8 +187,8 @@ def load_silver(spark: SparkSession, layout: Layout, rules: Rules = DEFAULT_RULE
         lambda: replace_table(cleaned, layout.silver(SILVER_SALES), partition_by=["sale_year"]),
     )
 
-    stored_clean = spark.read.parquet(layout.silver(SILVER_SALES))
-    stored_products = spark.read.parquet(layout.silver(SILVER_PRODUCTS))
+    stored_clean = read_table(spark, layout.silver(SILVER_SALES))
+    stored_products = read_table(spark, layout.silver(SILVER_PRODUCTS))
     enriched = enrich_sales(stored_clean, stored_products).withColumn("_silver_loaded_at", loaded)
     log.record(
         "silver",
@@ -203,7 +204,7 @@ def read_enriched(spark: SparkSession, layout: Layout) -> DataFrame:
     """The stored enriched sales, columns in their defined order."""
     from tallyhouse.operators.enrich import ENRICHED_COLUMNS
 
-    return spark.read.parquet(layout.silver(SILVER_ENRICHED)).select(*ENRICHED_COLUMNS)
+    return read_table(spark, layout.silver(SILVER_ENRICHED)).select(*ENRICHED_COLUMNS)
 
 
 def build_marts(enriched: DataFrame) -> dict[str, DataFrame]:

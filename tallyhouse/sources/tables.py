@@ -1,4 +1,12 @@
-"""Layer tables: full-refresh writes, partitioned layouts and CSV exports.
+"""Layer tables: versioned full-refresh writes, partitioned layouts and CSV exports.
+
+A table lives in a folder; every write of it goes to a new version folder
+inside (``version=v<microseconds>-<id>``) and nothing is ever deleted. Spark marks a
+finished write with ``_SUCCESS``, so a version is complete exactly when that
+marker exists, and readers take the newest complete version. Replacing a
+table is therefore atomic for readers, a failed write leaves the previous
+version current, and earlier versions stay until an operator's retention
+policy removes them.
 
 Every write reports the number of rows it wrote through a Spark
 ``Observation`` collected during the write itself, so counting costs no
@@ -7,10 +15,77 @@ extra pass over the data.
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 
+def _hadoop_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, asked of the Hadoop file system that holds it."""
+    fs, hpath = _hadoop_path(spark, path)
+    return bool(fs.exists(hpath))
+
+
+VERSION_COLUMN = "version"
+
+
+def new_version_path(path: str) -> str:
+    """A fresh, time-ordered version folder inside the table folder ``path``.
+
+    Named like a partition (``version=...``), so a whole table folder can
+    also be read as one table with a ``version`` column and filtered to the
+    versions that matter, with directory-level pruning.
+    """
+    stamp = f"v{time.time_ns() // 1000:017d}-{uuid.uuid4().hex[:8]}"
+    return f"{path.rstrip('/')}/{VERSION_COLUMN}={stamp}"
+
+
+def version_of(version_path: str) -> str:
+    """The ``version`` value of a version folder path."""
+    return version_path.rstrip("/").rsplit(f"{VERSION_COLUMN}=", 1)[1]
+
+
+def committed_versions(spark: SparkSession, path: str) -> list[str]:
+    """Complete versions of the table at ``path``, oldest first."""
+    fs, hpath = _hadoop_path(spark, path)
+    if not fs.exists(hpath):
+        return []
+    jvm = spark.sparkContext._jvm
+    found = []
+    for status in fs.listStatus(hpath):
+        child = status.getPath()
+        if status.isDirectory() and child.getName().startswith(f"{VERSION_COLUMN}="):
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(child, "_SUCCESS")):
+                found.append((child.getName(), child.toString()))
+    return [full for _, full in sorted(found)]
+
+
+def latest_version(spark: SparkSession, path: str) -> str | None:
+    versions = committed_versions(spark, path)
+    return versions[-1] if versions else None
+
+
+def read_table(spark: SparkSession, path: str) -> DataFrame:
+    """The newest complete version of the table at ``path``."""
+    current = latest_version(spark, path)
+    if current is None:
+        raise FileNotFoundError(f"no complete version of the table at {path}")
+    return spark.read.parquet(current)
+
+
+def read_table_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
+    current = latest_version(spark, path)
+    return None if current is None else spark.read.parquet(current)
+
+
 def table_path(root: str, layer: str, name: str) -> str:
     return f"{root.rstrip('/')}/{layer}/{name}"
 
@@ -30,9 +105,11 @@ def replace_table(
     Parquet min/max statistics make filters on them selective; a hot value
     still spreads over several tasks because the range covers all keys.
 
-    Returns the number of rows written, counted while writing. With
-    ``metrics`` (name -> aggregate expression), returns a dict holding
-    ``rows`` and each metric, all observed in the same single pass.
+    The rows go to a new version folder (see the module notes), which
+    becomes the table's current contents once complete. Returns the number
+    of rows written, counted while writing. With ``metrics`` (name ->
+    aggregate expression), returns a dict holding ``rows``, ``path`` (the
+    version written) and each metric, all observed in the same single pass.
     """
     obs = Observation("written")
     exprs = [F.count(F.lit(1)).alias("rows")]
@@ -41,20 +118,17 @@ def replace_table(
     keys = list(partition_by or []) + [c for c in (sort_by or []) if c not in (partition_by or [])]
     if sort_by:
         out = out.repartitionByRange(*[F.col(c) for c in keys]).sortWithinPartitions(*keys)
-    writer = out.write.mode("overwrite")
+    writer = out.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    target = new_version_path(path)
+    writer.parquet(target)
     observed = obs.get
-    if metrics:
-        return {"rows": int(observed["rows"]), **{k: observed[k] for k in metrics}}
+    if metrics is not None:
+        return {"rows": int(observed["rows"]), "path": target, **{k: observed[k] for k in metrics}}
     return int(observed["rows"])
 
 
-def read_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
-
-
 def write_partitioned(df: DataFrame, path: str, partition_by: list[str], sort_by: list[str]) -> int:
     """Partitioned, clustered Parquet write; see ``replace_table``."""
     return replace_table(df, path, partition_by=partition_by, sort_by=sort_by)
@@ -74,18 +148,20 @@ CSV_OPTIONS = {
 }
 
 
-def export_csv(df: DataFrame, path: str) -> int:
-    """Writes a headed CSV folder for BI tools, replacing earlier exports.
+def export_csv(df: DataFrame, path: str) -> tuple[int, str]:
+    """Writes a headed CSV folder for BI tools as a new version of ``path``.
 
     Dates are ``yyyy-MM-dd``, decimals plain with their scale, NULL an empty
     field, and text containing commas or quotes quoted with doubled quotes.
-    Returns the number of rows written.
+    The newest complete version folder is the current export. Returns the
+    number of rows written and the version folder.
     """
     obs = Observation("rows_exported")
-    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").options(
+    target = new_version_path(path)
+    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").options(
         **CSV_OPTIONS
-    ).csv(path)
-    return int(obs.get["rows"])
+    ).csv(target)
+    return int(obs.get["rows"]), target
 
 
 def read_csv_export(spark: SparkSession, path: str, schema) -> DataFrame:

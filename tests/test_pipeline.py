@@ -12,6 +12,7 @@ from tallyhouse.operators.enrich import ENRICHED_COLUMNS
 from tallyhouse.plans import checks, pipeline
 from tallyhouse.plans.incremental import merge_daily_sales_in_runs
 from tallyhouse.plans.layout import Layout
+from tallyhouse.sources.tables import latest_version, read_table
 from tests.compare import diff
 
 
@@ -29,15 +30,15 @@ def _refresh(spark, data_dir, root):
 def test_refresh_is_repeatable_and_ids_are_never_reused(spark, data_dir, scratch):
     first = _refresh(spark, data_dir, scratch)
     layout = Layout(scratch)
-    ids_first = spark.read.parquet(layout.bronze("sales_raw")).agg(F.max("_row_id")).first()[0]
-    marts_first = {n: spark.read.parquet(layout.gold(n)).collect() for n in pipeline.GOLD_MARTS}
+    ids_first = read_table(spark, layout.bronze("sales_raw")).agg(F.max("_row_id")).first()[0]
+    marts_first = {n: read_table(spark, layout.gold(n)).collect() for n in pipeline.GOLD_MARTS}
     second = _refresh(spark, data_dir, scratch)
     assert [e[:3] for e in first.entries] == [e[:3] for e in second.entries]
-    bronze = spark.read.parquet(layout.bronze("sales_raw"))
+    bronze = read_table(spark, layout.bronze("sales_raw"))
     assert bronze.agg(F.min("_row_id")).first()[0] > ids_first
     assert bronze.select("_row_id").distinct().count() == bronze.count()
     for n in pipeline.GOLD_MARTS:
-        assert not diff(spark.read.parquet(layout.gold(n)).collect(), marts_first[n])
+        assert not diff(read_table(spark, layout.gold(n)).collect(), marts_first[n])
     assert len(first.entries) == 9
 
 
@@ -75,9 +76,10 @@ def test_export_reads_back_unchanged(spark, data_dir, scratch):
     marts = pipeline.build_marts(jobs.enrich_sales(spark, data_dir))
     out = {r.mart: (r.rows, r.columns) for r in checks.export_marts(spark, marts, scratch).collect()}
     assert out["city_performance"] == (marts["city_performance"].count(), 13)
+    version = latest_version(spark, os.path.join(scratch, "daily_sales"))
+    folder = version.removeprefix("file:")
     with open(next(
-        os.path.join(scratch, "daily_sales", f)
-        for f in os.listdir(os.path.join(scratch, "daily_sales")) if f.endswith(".csv")
+        os.path.join(folder, f) for f in os.listdir(folder) if f.endswith(".csv")
     ), encoding="utf-8") as fh:
         assert fh.readline().strip().split(",")[:3] == ["sale_date", "sale_year", "sale_month"]
 
@@ -96,5 +98,5 @@ def test_partitioned_write_keeps_every_row(spark, data_dir, scratch):
     enriched = jobs.enrich_sales(spark, data_dir)
     path = os.path.join(scratch, "enriched")
     checks.partitioned_enriched_write(spark, enriched, path)
-    back = spark.read.parquet(path).select(*ENRICHED_COLUMNS)
+    back = read_table(spark, path).select(*ENRICHED_COLUMNS)
     assert not diff(back.collect(), enriched.collect())

@@ -8,6 +8,7 @@ import pytest
 
 from tallyhouse import jobs
 from tallyhouse.plans.checks import partitioned_enriched_write
+from tallyhouse.sources.tables import read_table
 
 
 def _plan(df) -> str:
@@ -56,7 +57,7 @@ def test_scan_reads_only_needed_columns(spark, data_dir):
 def test_year_filter_reads_one_partition(spark, data_dir, scratch):
     path = os.path.join(scratch, "enriched")
     per_year = {r.sale_year: r.rows for r in partitioned_enriched_write(spark, jobs.enrich_sales(spark, data_dir), path).collect()}
-    filtered = spark.read.parquet(path).filter("sale_year = 2024")
+    filtered = read_table(spark, path).filter("sale_year = 2024")
     plan = _plan(filtered)
     assert "PartitionFilters: [isnotnull(sale_year" in plan
     assert filtered.count() == per_year[2024]

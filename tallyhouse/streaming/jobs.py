@@ -9,14 +9,16 @@ restarts and re-deliveries come from three Spark mechanisms together:
 - ``dropDuplicates`` on the line key (source_file, line_no) keeps every key
   it has seen in the state store, so a line arriving again, in a
   re-delivered file or after a restart, is dropped;
-- sinks write each micro-batch under its batch id, replacing that batch's
-  earlier output, so a batch replayed after a failure never duplicates.
+- sinks write each micro-batch as new table versions and commit them by
+  batch id (``tallyhouse.streaming.sinks``), so a batch replayed after a
+  failure is recognised and never counted twice, and nothing is deleted.
 
 The de-duplication state grows with the number of distinct lines; on large
 deployments use the RocksDB state store provider so it lives on local disk
 with incremental checkpoints. Aggregate outputs are keyed by calendar
 (dates x channels, weeks x cities), so rewriting them whole each batch
-costs little whatever the data volume.
+costs little whatever the data volume; the newest complete version of such
+an output is the current one.
 """
 
 from __future__ import annotations
@@ -30,7 +32,8 @@ from tallyhouse.operators.enrich import enrich_sales
 from tallyhouse.operators.marts import daily_partials, finish_daily
 from tallyhouse.operators.quality import ANOMALY_COLUMNS, anomalies
 from tallyhouse.functions.measures import count_true
-from tallyhouse.plans.layout import read_if_exists
+from tallyhouse.sources.tables import read_table, replace_table
+from tallyhouse.streaming.sinks import BatchLog, read_committed
 from tallyhouse.schemas import LINE_KEY, SALES_RAW
 
 
@@ -61,13 +64,7 @@ def _start(df: DataFrame, checkpoint: str, handler, mode: str, available_now: bo
 
 # --- bronze ingest -----------------------------------------------------------------
 
-
-def _id_high_water(spark: SparkSession, bronze_dir: str, batch_id: int) -> int:
-    ids = read_if_exists(spark, f"{bronze_dir}/_row_ids")
-    if ids is None:
-        return -1
-    top = ids.filter(F.col("batch") < batch_id).agg(F.max("high_water")).first()[0]
-    return -1 if top is None else int(top)
+_BRONZE_COMMITS = "batch long, lines string, rows long, high_water long"
 
 
 def start_bronze_ingest(
@@ -76,42 +73,51 @@ def start_bronze_ingest(
     """Appends every new landed line to the bronze table, exactly once.
 
     Each micro-batch gets row ids above every id earlier batches handed out
-    (recorded per batch in ``_row_ids``), so ids stay unique and are never
-    reused; committed batches are never rewritten.
+    (the high-water mark is part of each batch's commit row), so ids stay
+    unique and are never reused; committed batches are never rewritten.
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        base = _id_high_water(spark, bronze_dir, batch_id) + 1
+        log = BatchLog(batch.sparkSession, bronze_dir, _BRONZE_COMMITS)
+        done = log.committed()
+        if any(r["batch"] == batch_id for r in done):
+            return
+        base = max((r["high_water"] for r in done if r["batch"] < batch_id), default=-1) + 1
         out = batch.withColumns(
             {
                 "_row_id": F.monotonically_increasing_id() + F.lit(base),
                 "_loaded_at": F.current_timestamp(),
             }
         )
-        target = f"{bronze_dir}/lines/batch={batch_id}"
-        out.write.mode("overwrite").parquet(target)
-        top = spark.read.parquet(target).agg(F.max("_row_id")).first()[0]
-        spark.createDataFrame(
-            [(int(top) if top is not None else base - 1,)], "high_water long"
-        ).write.mode("overwrite").parquet(f"{bronze_dir}/_row_ids/batch={batch_id}")
+        written = replace_table(out, f"{bronze_dir}/lines", metrics={"top": F.max("_row_id")})
+        top = written["top"]
+        log.commit(
+            batch=batch_id,
+            lines=written["path"],
+            rows=written["rows"],
+            high_water=int(top) if top is not None else base - 1,
+        )
 
     return _start(new_lines(stream), checkpoint, write_batch, "append", available_now)
 
 
 def read_stream_bronze(spark: SparkSession, bronze_dir: str) -> DataFrame:
     """The bronze table written by ``start_bronze_ingest``."""
-    return spark.read.parquet(f"{bronze_dir}/lines").select(
-        *SALES_RAW.fieldNames(), "_row_id", "_loaded_at"
-    )
+    log = BatchLog(spark, bronze_dir, _BRONZE_COMMITS)
+    lines = read_committed(spark, f"{bronze_dir}/lines", [r["lines"] for r in log.committed()])
+    if lines is None:
+        raise FileNotFoundError(f"no committed batch in {bronze_dir}")
+    return lines.select(*SALES_RAW.fieldNames(), "_row_id", "_loaded_at")
 
 
 # --- calendar-keyed aggregates -------------------------------------------------------
 
 
-def _overwrite_each_batch(target: str):
+def _new_version_each_batch(target: str):
+    """Complete-mode sink: every batch writes the whole result as a new version."""
+
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(target)
+        replace_table(batch, target)
 
     return write_batch
 
@@ -131,7 +137,7 @@ def start_daily_sales(
     """
     enriched = enrich_sales(clean_sales(new_lines(stream), deduplicate=False), clean_products(products))
     partials = daily_partials(enriched)
-    return _start(partials, checkpoint, _overwrite_each_batch(f"{out_dir}/partials"), "complete", available_now)
+    return _start(partials, checkpoint, _new_version_each_batch(f"{out_dir}/partials"), "complete", available_now)
 
 
 STREAM_DAILY_COLUMNS = [
@@ -148,7 +154,7 @@ STREAM_DAILY_COLUMNS = [
 
 def read_stream_daily_sales(spark: SparkSession, out_dir: str) -> DataFrame:
     """The daily mart as of the last finished micro-batch."""
-    return finish_daily(spark.read.parquet(f"{out_dir}/partials")).select(*STREAM_DAILY_COLUMNS)
+    return finish_daily(read_table(spark, f"{out_dir}/partials")).select(*STREAM_DAILY_COLUMNS)
 
 
 def start_weekly_city_revenue(
@@ -165,11 +171,11 @@ def start_weekly_city_revenue(
         F.sum("total_revenue").alias("revenue"),
         count_true("is_returned").alias("returns"),
     )
-    return _start(weekly, checkpoint, _overwrite_each_batch(f"{out_dir}/weekly"), "complete", available_now)
+    return _start(weekly, checkpoint, _new_version_each_batch(f"{out_dir}/weekly"), "complete", available_now)
 
 
 def read_stream_weekly_city_revenue(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{out_dir}/weekly").select(
+    return read_table(spark, f"{out_dir}/weekly").select(
         "week_start", "city", "transactions", "revenue", "returns"
     )
 
@@ -184,10 +190,22 @@ def start_anomaly_alerts(
     alerts = anomalies(clean_sales(new_lines(stream), deduplicate=False))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{alerts_dir}/batch={batch_id}")
+        log = BatchLog(batch.sparkSession, alerts_dir, _ALERT_COMMITS)
+        if log.is_committed(batch_id):
+            return
+        written = replace_table(batch, f"{alerts_dir}/alerts", metrics={})
+        log.commit(batch=batch_id, alerts=written["path"], rows=written["rows"])
 
     return _start(alerts, checkpoint, write_batch, "append", available_now)
 
 
+_ALERT_COMMITS = "batch long, alerts string, rows long"
+
+
 def read_anomaly_alerts(spark: SparkSession, alerts_dir: str) -> DataFrame:
-    return spark.read.parquet(alerts_dir).select(*ANOMALY_COLUMNS)
+    """Every alert raised so far, one per flagged line."""
+    log = BatchLog(spark, alerts_dir, _ALERT_COMMITS)
+    alerts = read_committed(spark, f"{alerts_dir}/alerts", [r["alerts"] for r in log.committed()])
+    if alerts is None:
+        raise FileNotFoundError(f"no committed batch in {alerts_dir}")
+    return alerts.select(*ANOMALY_COLUMNS)

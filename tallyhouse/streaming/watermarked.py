@@ -17,14 +17,15 @@ For each micro-batch (all DataFrame operations, run on the cluster):
    with their line keys.
 
 State therefore holds only dates inside the lateness window, whatever the
-volume of the stream. Every table is written under the batch id and a
-``progress`` row is written last as the batch's commit; a replayed batch
-reads the state of the last committed batch before it and overwrites its
-own earlier output, so it never counts twice.
+volume of the stream. Each batch writes new versions of its outputs and
+state and then a commit row naming them (``tallyhouse.streaming.sinks``);
+a replayed batch that already committed is skipped, and nothing is deleted.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -37,88 +38,71 @@ from tallyhouse.operators.marts import (
     finish_daily,
     merge_daily_partials,
 )
-from tallyhouse.plans.layout import read_if_exists
+from tallyhouse.sources.tables import replace_table
+from tallyhouse.streaming.sinks import BatchLog, read_committed
 from tallyhouse.schemas import LINE_KEY
 from tallyhouse.sources.landing import landed_lines
 
 
-class WatermarkedDailyStore:
-    """Versioned state and outputs of the watermarked daily mart under one folder."""
-
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
-        self.folder = folder.rstrip("/")
-
-    def path(self, name: str, batch_id: int) -> str:
-        return f"{self.folder}/{name}/batch={batch_id}"
-
-    def last_committed(self, before: int) -> tuple[int, object] | None:
-        progress = read_if_exists(self.spark, f"{self.folder}/progress")
-        if progress is None:
-            return None
-        row = (
-            progress.filter(F.col("batch") < before)
-            .orderBy(F.desc("batch"))
-            .select("batch", "watermark")
-            .first()
-        )
-        return None if row is None else (int(row["batch"]), row["watermark"])
-
-    def state(self, name: str, batch_id: int) -> DataFrame | None:
-        return read_if_exists(self.spark, self.path(name, batch_id))
+_COMMITS = (
+    "batch long, watermark date, open string, seen string, final string, late string"
+)
 
 
 def process_batch(
     batch: DataFrame,
     batch_id: int,
     products: DataFrame,
-    store: WatermarkedDailyStore,
+    folder: str,
     lateness_days: int,
 ) -> None:
     """One micro-batch of the watermarked daily mart; see the module notes."""
     spark = batch.sparkSession
-    committed = store.last_committed(batch_id)
-    watermark = committed[1] if committed else None
+    log = BatchLog(spark, folder, _COMMITS)
+    done = log.committed()
+    if any(r["batch"] == batch_id for r in done):
+        return
+    before = [r for r in done if r["batch"] < batch_id]
+    prev = before[-1] if before else None
+    watermark = prev["watermark"] if prev else None
     cleaned = clean_sales(landed_lines(batch), deduplicate=False).cache()
 
     too_late = F.col("sale_date") < F.lit(watermark) if watermark else F.lit(False)
-    cleaned.filter(too_late).write.mode("overwrite").parquet(store.path("late", batch_id))
+    late = replace_table(cleaned.filter(too_late), f"{folder}/late", metrics={})
 
     on_time = cleaned.filter(~too_late)
-    seen = store.state("seen", committed[0]) if committed else None
+    seen = spark.read.parquet(prev["seen"]) if prev else None
     if seen is not None:
         on_time = on_time.join(seen.select(*LINE_KEY), list(LINE_KEY), "left_anti")
     on_time = on_time.cache()
     partials = daily_partials(enrich_sales(on_time, clean_products(products)))
-    open_before = store.state("open", committed[0]) if committed else None
-    if open_before is not None:
-        partials = merge_daily_partials(open_before.drop("batch").unionByName(partials))
+    if prev is not None:
+        partials = merge_daily_partials(spark.read.parquet(prev["open"]).unionByName(partials))
 
     newest = on_time.agg(F.max("sale_date")).first()[0]
-    candidates = [w for w in (watermark, newest and _minus_days(newest, lateness_days)) if w]
+    candidates = [w for w in (watermark, newest and newest - dt.timedelta(days=lateness_days)) if w]
     new_mark = max(candidates) if candidates else None
     final = F.col("sale_date") < F.lit(new_mark) if new_mark else F.lit(False)
 
     merged = partials.cache()
-    finish_daily(merged.filter(final)).write.mode("overwrite").parquet(store.path("final", batch_id))
-    merged.filter(~final).write.mode("overwrite").parquet(store.path("open", batch_id))
+    finished = replace_table(finish_daily(merged.filter(final)), f"{folder}/final", metrics={})
+    still_open = replace_table(merged.filter(~final), f"{folder}/open", metrics={})
     keys = on_time.select(*LINE_KEY, "sale_date")
     if seen is not None:
         keys = seen.select(*LINE_KEY, "sale_date").unionByName(keys)
-    keys.filter(~final).write.mode("overwrite").parquet(store.path("seen", batch_id))
-    spark.createDataFrame([(new_mark,)], "watermark date").write.mode("overwrite").parquet(
-        store.path("progress", batch_id)
+    kept = replace_table(keys.filter(~final), f"{folder}/seen", metrics={})
+    log.commit(
+        batch=batch_id,
+        watermark=new_mark,
+        open=still_open["path"],
+        seen=kept["path"],
+        final=finished["path"],
+        late=late["path"],
     )
     for df in (cleaned, on_time, merged):
         df.unpersist()
 
 
-def _minus_days(d, days: int):
-    import datetime as dt
-
-    return d - dt.timedelta(days=days)
-
-
 def start_watermarked_daily_sales(
     stream: DataFrame,
     products: DataFrame,
@@ -128,10 +112,8 @@ def start_watermarked_daily_sales(
     available_now: bool = True,
 ) -> StreamingQuery:
     """Starts the watermarked daily mart over a stream of landed lines."""
-    store = WatermarkedDailyStore(stream.sparkSession, folder)
-    writer = (
-        stream.writeStream.option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda b, i: process_batch(b, i, products, store, lateness_days))
+    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
+        lambda b, i: process_batch(b, i, products, folder, lateness_days)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime="1 minute"
@@ -141,17 +123,20 @@ def start_watermarked_daily_sales(
 
 def read_watermarked_daily_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Finalised mart rows plus the still-open dates, with an ``is_final`` flag."""
-    store = WatermarkedDailyStore(spark, folder)
-    committed = store.last_committed(2**62)
-    if committed is None:
-        raise ValueError("no committed micro-batch yet")
-    final = spark.read.parquet(f"{folder}/final").select(*DAILY_SALES_COLUMNS)
-    open_rows = finish_daily(store.state("open", committed[0]).drop("batch"))
-    return final.withColumn("is_final", F.lit(True)).unionByName(
+    done = BatchLog(spark, folder, _COMMITS).committed()
+    if not done:
+        raise FileNotFoundError(f"no committed micro-batch in {folder}")
+    final = read_committed(spark, f"{folder}/final", [r["final"] for r in done])
+    open_rows = finish_daily(spark.read.parquet(done[-1]["open"]))
+    return final.select(*DAILY_SALES_COLUMNS).withColumn("is_final", F.lit(True)).unionByName(
         open_rows.withColumn("is_final", F.lit(False))
     )
 
 
 def read_late_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Cleaned lines that arrived after their date was final, for review."""
-    return spark.read.parquet(f"{folder}/late").drop("batch")
+    done = BatchLog(spark, folder, _COMMITS).committed()
+    late = read_committed(spark, f"{folder}/late", [r["late"] for r in done])
+    if late is None:
+        raise FileNotFoundError(f"no committed micro-batch in {folder}")
+    return late

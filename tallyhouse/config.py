@@ -62,8 +62,5 @@ class Rules:
         (r"^\d{1,2}/\d{1,2}/\d{4}$", "M/d/yyyy"),
     )
 
-    def __hash__(self) -> int:
-        return id(self)
-
 
 DEFAULT_RULES = Rules()

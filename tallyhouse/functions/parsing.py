@@ -8,8 +8,6 @@ nor false) raise through ``raise_error`` whatever the session's ANSI setting.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -156,7 +154,3 @@ def cod_instore_anomaly(
         _col(payment) == rules.payment_labels["cod"]
     )
     return F.when(broken, F.lit(1)).otherwise(F.lit(0))
-
-
-def any_of(conditions: list[Column]) -> Column:
-    return reduce(lambda a, b: a | b, conditions)

@@ -63,57 +63,57 @@ def rejected_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- quality ----------------------------------------------------------------------
 
 
-def anomalies(spark, data_dir):
+def anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned sales that break a delivery-charge or payment rule, one reason each."""
     return quality.anomalies(clean_sales(spark, data_dir))
 
 
-def anomaly_summary(spark, data_dir):
+def anomaly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Violations per reason with their share of all cleaned sales."""
     return quality.anomaly_summary(clean_sales(spark, data_dir))
 
 
-def profile_raw(spark, data_dir):
+def profile_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact one-row profile of the landed lines before cleaning."""
     return quality.profile_raw(landing.landed_lines(raw_sales(spark, data_dir)))
 
 
-def approx_profile_raw(spark, data_dir):
+def approx_profile_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed-line profile with sketch-based distinct counts, for very large inputs."""
     return quality.profile_raw(landing.landed_lines(raw_sales(spark, data_dir)), approximate=True)
 
 
-def unmatched_skus(spark, data_dir):
+def unmatched_skus(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sold product codes that match no listed product, with volume and date range."""
     return quality.unmatched_skus(clean_sales(spark, data_dir), raw_products(spark, data_dir))
 
 
-def city_name_variants(spark, data_dir):
+def city_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """City spellings that differ only by case, surrounding spaces or Unicode form."""
     return quality.city_name_variants(clean_sales(spark, data_dir))
 
 
-def repeated_sale_rows(spark, data_dir):
+def repeated_sale_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of distinct lines of one file with identical cleaned content, for review."""
     return quality.repeated_sale_rows(clean_sales(spark, data_dir))
 
 
-def event_flag_conflicts(spark, data_dir):
+def event_flag_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sale dates whose lines disagree on whether the day was an event day."""
     return quality.event_flag_conflicts(clean_sales(spark, data_dir))
 
 
-def daily_sales_preview(spark, data_dir):
+def daily_sales_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """First ten rows of the daily mart by date and channel."""
     return quality.daily_sales_preview(daily_sales(spark, data_dir))
 
 
-def file_reconciliation(spark, data_dir):
+def file_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every landed file against the landing log, with a status per file."""
     return files.file_reconciliation(raw_sales(spark, data_dir), landed_log(spark, data_dir))
 
 
-def late_sales_by_file(spark, data_dir):
+def late_sales_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per file: cleaned lines dated before the file's business window."""
     return files.late_sales_by_file(clean_sales(spark, data_dir), landed_log(spark, data_dir))
 
@@ -121,37 +121,37 @@ def late_sales_by_file(spark, data_dir):
 # --- marts ------------------------------------------------------------------------
 
 
-def daily_sales(spark, data_dir):
+def daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily mart: sales, revenue, delivery income, refunds and return rate per date and channel."""
     return marts.daily_sales(enrich_sales(spark, data_dir))
 
 
-def sku_performance(spark, data_dir):
+def sku_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product mart per product line and quarter, ranked by revenue within the year."""
     return marts.sku_performance(enrich_sales(spark, data_dir))
 
 
-def city_top_products(spark, data_dir):
+def city_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product names ranked by number of sales within each city and year."""
     return marts.city_top_products(enrich_sales(spark, data_dir))
 
 
-def city_performance(spark, data_dir):
+def city_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """City mart per quarter with the year's most popular products (ties repeat rows)."""
     return marts.city_performance(enrich_sales(spark, data_dir))
 
 
-def city_performance_first_tie(spark, data_dir):
+def city_performance_first_tie(spark: SparkSession, data_dir: str) -> DataFrame:
     """City mart with one row per quarter; tied top products resolved to the lowest name."""
     return marts.city_performance(enrich_sales(spark, data_dir), ties="first")
 
 
-def event_return_analysis(spark, data_dir):
+def event_return_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Event mart per event flag, family, channel and city over all years."""
     return marts.event_return_analysis(enrich_sales(spark, data_dir))
 
 
-def event_uplift_check(spark, data_dir):
+def event_uplift_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unweighted means of the event mart's daily volume and return rate per flag."""
     return marts.event_uplift_check(event_return_analysis(spark, data_dir))
 
@@ -159,77 +159,77 @@ def event_uplift_check(spark, data_dir):
 # --- analyses ---------------------------------------------------------------------
 
 
-def channel_distribution(spark, data_dir):
+def channel_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of sales and revenue per channel."""
     return analysis.channel_distribution(enrich_sales(spark, data_dir))
 
 
-def monthly_trend(spark, data_dir):
+def monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly sales, revenue and return rate among known flags."""
     return analysis.monthly_trend(enrich_sales(spark, data_dir))
 
 
-def returns_by_family_tier(spark, data_dir):
+def returns_by_family_tier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return volume, rate and refund value per product family and price tier."""
     return analysis.returns_by_family_tier(enrich_sales(spark, data_dir))
 
 
-def net_negative_segments(spark, data_dir):
+def net_negative_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Family and city segments whose refunds reach or exceed gross revenue."""
     return analysis.net_negative_segments(enrich_sales(spark, data_dir))
 
 
-def event_impact(spark, data_dir):
+def event_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Event days against other days: sales, revenue, revenue per sale, return rate."""
     return analysis.event_impact(enrich_sales(spark, data_dir))
 
 
-def city_ranking(spark, data_dir):
+def city_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cities by revenue with basket value, return rate and most used payment method."""
     return analysis.city_ranking(enrich_sales(spark, data_dir))
 
 
-def event_return_crosstab(spark, data_dir):
+def event_return_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
     """Event flag against return flag, with shares within each event group."""
     return analysis.event_return_crosstab(enrich_sales(spark, data_dir))
 
 
-def payment_by_city(spark, data_dir):
+def payment_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales per payment method for each city."""
     return analysis.payment_by_city(enrich_sales(spark, data_dir))
 
 
-def annual_channel_summary(spark, data_dir):
+def annual_channel_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily mart rolled up to year and channel."""
     return analysis.annual_channel_summary(daily_sales(spark, data_dir))
 
 
-def monthly_channel_summary(spark, data_dir):
+def monthly_channel_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily mart rolled up to year, month and channel."""
     return analysis.monthly_channel_summary(daily_sales(spark, data_dir))
 
 
-def top_skus(spark, data_dir):
+def top_skus(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top five product-quarters by revenue in each year, ties included."""
     return analysis.top_skus(sku_performance(spark, data_dir))
 
 
-def bottom_skus(spark, data_dir):
+def bottom_skus(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lowest-ranked product-quarters by revenue in each year."""
     return analysis.bottom_skus(sku_performance(spark, data_dir))
 
 
-def city_leaderboard(spark, data_dir):
+def city_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The city mart as a yearly leaderboard."""
     return analysis.city_leaderboard(city_performance(spark, data_dir))
 
 
-def event_uplift(spark, data_dir):
+def event_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Event mart summary per flag: mean daily volume and return rate, totals."""
     return analysis.event_uplift(event_return_analysis(spark, data_dir))
 
 
-def family_return_uplift(spark, data_dir):
+def family_return_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Largest event-day and other-day return rate per family, and the gap."""
     return analysis.family_return_uplift(event_return_analysis(spark, data_dir))
 
@@ -237,92 +237,92 @@ def family_return_uplift(spark, data_dir):
 # --- dashboard figures -------------------------------------------------------------
 
 
-def product_revenue_share(spark, data_dir):
+def product_revenue_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue per product with its share of the family and of all revenue."""
     return insights.product_revenue_share(enrich_sales(spark, data_dir))
 
 
-def revenue_trend_quarterly(spark, data_dir):
+def revenue_trend_quarterly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue and sales per quarter and channel."""
     return insights.revenue_trend(enrich_sales(spark, data_dir), "quarter")
 
 
-def revenue_trend_weekly(spark, data_dir):
+def revenue_trend_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue and sales per week (Monday start) and channel."""
     return insights.revenue_trend(enrich_sales(spark, data_dir), "week")
 
 
-def product_heatmap(spark, data_dir):
+def product_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales per family and calendar month, all twelve months for every family."""
     return insights.product_heatmap(enrich_sales(spark, data_dir))
 
 
-def annual_kpis(spark, data_dir):
+def annual_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly revenue, return rate and growth over the previous year."""
     return insights.annual_kpis(enrich_sales(spark, data_dir))
 
 
-def cumulative_revenue(spark, data_dir):
+def cumulative_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly revenue with running totals within the year and overall."""
     return insights.cumulative_revenue(enrich_sales(spark, data_dir))
 
 
-def city_channel_split(spark, data_dir):
+def city_channel_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """All-time revenue rank of each city with its in-store and online shares."""
     return insights.city_channel_split(enrich_sales(spark, data_dir))
 
 
-def event_comparison(spark, data_dir):
+def event_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Event days against other days: revenue, refunds, rates and relative uplift."""
     return insights.event_comparison(enrich_sales(spark, data_dir))
 
 
-def event_comparison_by_family(spark, data_dir):
+def event_comparison_by_family(spark: SparkSession, data_dir: str) -> DataFrame:
     """The event comparison per product family."""
     return insights.event_comparison(enrich_sales(spark, data_dir), by=["product_family"])
 
 
-def payment_mix(spark, data_dir):
+def payment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """National count, share and rank of each payment method."""
     return insights.payment_mix(enrich_sales(spark, data_dir))
 
 
-def payment_mix_by_city(spark, data_dir):
+def payment_mix_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, share and rank of each payment method within each city."""
     return insights.payment_mix(enrich_sales(spark, data_dir), by=["city"])
 
 
-def payment_mix_by_channel(spark, data_dir):
+def payment_mix_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, share and rank of each payment method within each channel."""
     return insights.payment_mix(enrich_sales(spark, data_dir), by=["channel"])
 
 
-def revenue_cube(spark, data_dir):
+def revenue_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales and revenue by year, channel and family with all subtotals."""
     return insights.revenue_cube(enrich_sales(spark, data_dir))
 
 
-def city_yoy_growth(spark, data_dir):
+def city_yoy_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly revenue per city, online share and growth over the previous year."""
     return insights.city_yoy_growth(enrich_sales(spark, data_dir))
 
 
-def sku_annual_ranking(spark, data_dir):
+def sku_annual_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products ranked by true annual revenue, one row per code and year."""
     return insights.sku_annual_ranking(enrich_sales(spark, data_dir))
 
 
-def daily_transaction_quantiles(spark, data_dir):
+def daily_transaction_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median and 90th percentile of daily sales per city."""
     return insights.daily_transaction_quantiles(enrich_sales(spark, data_dir))
 
 
-def forecast_revenue(spark, data_dir):
+def forecast_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Straight-line monthly revenue trend projected twelve months ahead."""
     return forecast.forecast_revenue(enrich_sales(spark, data_dir))
 
 
-def smoothed_revenue_forecast(spark, data_dir):
+def smoothed_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seasonal exponential-smoothing forecast of monthly revenue for the next year."""
     return forecast.smoothed_revenue_forecast(enrich_sales(spark, data_dir))
 
@@ -330,27 +330,27 @@ def smoothed_revenue_forecast(spark, data_dir):
 # --- layer loads and hand-offs ---------------------------------------------------------
 
 
-def load_bronze(spark, data_dir):
+def load_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lands both inputs into bronze and returns the bronze sales table."""
     layout = Layout(run_folder(spark, "load_bronze"))
     pipeline.load_bronze(spark, raw_sales(spark, data_dir), raw_products(spark, data_dir), layout)
     return read_table(spark, layout.bronze(pipeline.BRONZE_SALES))
 
 
-def _bronze_layout(spark, data_dir, job):
+def _bronze_layout(spark: SparkSession, data_dir: str, job: str) -> Layout:
     layout = Layout(run_folder(spark, job))
     pipeline.load_bronze(spark, raw_sales(spark, data_dir), raw_products(spark, data_dir), layout)
     return layout
 
 
-def load_silver(spark, data_dir):
+def load_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuilds silver from a fresh bronze load; returns rows per silver table."""
     layout = _bronze_layout(spark, data_dir, "load_silver")
     log = pipeline.load_silver(spark, layout)
     return log.to_df(spark).select("table_name", "rows")
 
 
-def load_gold(spark, data_dir):
+def load_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuilds gold from freshly loaded bronze and silver; returns rows per mart."""
     layout = _bronze_layout(spark, data_dir, "load_gold")
     pipeline.load_silver(spark, layout)
@@ -358,7 +358,7 @@ def load_gold(spark, data_dir):
     return log.to_df(spark).select("table_name", "rows")
 
 
-def refresh_all(spark, data_dir):
+def refresh_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze, silver and gold in order; returns the run log."""
     layout = Layout(run_folder(spark, "refresh_all"))
     log = pipeline.refresh_all(
@@ -367,7 +367,7 @@ def refresh_all(spark, data_dir):
     return log.to_df(spark)
 
 
-def layer_reconciliation(spark, data_dir):
+def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refreshes all layers, then checks conservation between them."""
     layout = Layout(run_folder(spark, "layer_reconciliation"))
     pipeline.refresh_all(spark, raw_sales(spark, data_dir), raw_products(spark, data_dir), layout)
@@ -385,7 +385,7 @@ def layer_reconciliation(spark, data_dir):
     )
 
 
-def export_marts(spark, data_dir):
+def export_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stores the four marts, exports them as CSV folders and verifies the read-back.
 
     The marts are written once as Parquet first, so the export and its
@@ -399,7 +399,7 @@ def export_marts(spark, data_dir):
     return checks.export_marts(spark, stored, f"{layout.root}/exports")
 
 
-def partitioned_enriched_write(spark, data_dir):
+def partitioned_enriched_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stores enriched sales partitioned by year; returns rows per year."""
     folder = run_folder(spark, "partitioned_enriched_write")
     return checks.partitioned_enriched_write(
@@ -407,7 +407,7 @@ def partitioned_enriched_write(spark, data_dir):
     )
 
 
-def daily_sales_merge(spark, data_dir):
+def daily_sales_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Builds the daily mart by merging landed files run after run."""
     folder = run_folder(spark, "daily_sales_merge")
     return merge_daily_sales_in_runs(
@@ -419,21 +419,21 @@ def daily_sales_merge(spark, data_dir):
     )
 
 
-def day_type_comparison(spark, data_dir):
+def day_type_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekdays against weekends per channel: days, sales, revenue, sales per day, returns."""
     return insights.day_type_comparison(enrich_sales(spark, data_dir))
 
 
-def price_tier_mix(spark, data_dir):
+def price_tier_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales and revenue per price tier with its share of the channel."""
     return insights.price_tier_mix(enrich_sales(spark, data_dir))
 
 
-def monthly_refund_exposure(spark, data_dir):
+def monthly_refund_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per month and channel: gross revenue, refunds and refund share."""
     return insights.monthly_refund_exposure(enrich_sales(spark, data_dir))
 
 
-def sender_landing_lag(spark, data_dir):
+def sender_landing_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sending system: files, deliveries, re-deliveries and days to land."""
     return files.sender_landing_lag(landed_log(spark, data_dir))

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.measures import count_true, pct, safe_mean
 
 
-def _known_rate(df_returns: str, df_known: str):
+def _known_rate(returns: str, known: str):
     """Return rate among rows whose return flag is known."""
-    return pct(df_returns, df_known)
+    return pct(returns, known)
 
 
 def channel_distribution(enriched: DataFrame) -> DataFrame:

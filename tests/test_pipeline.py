@@ -100,3 +100,17 @@ def test_partitioned_write_keeps_every_row(spark, data_dir, scratch):
     checks.partitioned_enriched_write(spark, enriched, path)
     back = read_table(spark, path).select(*ENRICHED_COLUMNS)
     assert not diff(back.collect(), enriched.collect())
+
+
+def test_a_failed_layer_raises_and_leaves_later_layers_unwritten(spark, scratch):
+    from tests.fixtures import products_df, sales_df
+
+    # Made-up product list with a price that is not a number.
+    bad_products = products_df(spark, [("SKU0001", "Charger A", "2,4x9")])
+    layout = Layout(scratch)
+    with pytest.raises(Exception):
+        pipeline.refresh_all(spark, sales_df(spark), bad_products, layout)
+    assert read_table(spark, layout.bronze("sku_details_raw")).count() == 1
+    for name in pipeline.GOLD_MARTS:
+        with pytest.raises(FileNotFoundError):
+            read_table(spark, layout.gold(name))

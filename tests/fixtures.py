@@ -14,18 +14,18 @@ from tallyhouse.schemas import SALES_RAW, SKU_RAW
 FILE = "pos01/sales_20230101.csv"
 
 SALES = [
-    ("2023-01-01", "SKU0001", "online", "Karachi", "card", "0", "1", "500"),
-    ("2023-01-02", "sku0001", "INSTORE", "Karachi", "cash", "0", "0", "0"),
-    ("2023-01-02", "SKU0005", "online", "Karachi", "cod", "1", "0", "500"),
-    ("2023-04-08", "SKU0005", "instore", "Karachi", "cod", "0", "0", "500"),
+    ("2023-01-01", "SKU0001", "online", "Halvoy", "card", "0", "1", "500"),
+    ("2023-01-02", "sku0001", "INSTORE", "Halvoy", "cash", "0", "0", "0"),
+    ("2023-01-02", "SKU0005", "online", "Halvoy", "cod", "1", "0", "500"),
+    ("2023-04-08", "SKU0005", "instore", "Halvoy", "cod", "0", "0", "500"),
     ("2023-04-10", "SKU0012", "online", None, None, "0", "0", "0"),
     ("2023-04-10", "SKU0012", "online", None, None, "0", "0", "0"),
-    ("2023-04-11", "SKU0012", "instore", "Lahore", "cod", "1", "1", "0"),
-    ("2023-12-31", "SKU9999", "online", "Lahore", "bt", "0", "0", "500"),
-    ("2024-02-29", "SKU9999", None, "Lahore", "wallet", "1", "0", "0"),
-    ("2024-02-29", "SKU0001", "online", "Lahore", "card", None, None, None),
-    ("2023-02-30", "SKU0001", "online", "Karachi", "card", "0", "0", "500"),
-    ("2023-03-01", None, "online", "Karachi", "card", "0", "0", "500"),
+    ("2023-04-11", "SKU0012", "instore", "Mirrowen", "cod", "1", "1", "0"),
+    ("2023-12-31", "SKU9999", "online", "Mirrowen", "bt", "0", "0", "500"),
+    ("2024-02-29", "SKU9999", None, "Mirrowen", "wallet", "1", "0", "0"),
+    ("2024-02-29", "SKU0001", "online", "Mirrowen", "card", None, None, None),
+    ("2023-02-30", "SKU0001", "online", "Halvoy", "card", "0", "0", "500"),
+    ("2023-03-01", None, "online", "Halvoy", "card", "0", "0", "500"),
 ]
 
 PRODUCTS = [

@@ -43,16 +43,16 @@ def test_cleaned_rows(enriched):
     }
     n = None
     expected = {
-        1: (D(2023, 1, 2), 1, "Online", "Karachi", "Card", 2499, 2999, 0),
-        2: (D(2023, 1, 2), 2, "In-Store", "Karachi", "Cash", 2499, 2499, 0),
-        3: (D(2023, 1, 2), 2, "Online", "Karachi", "COD", 0, 0, 4999),
-        4: (D(2023, 4, 3), 7, "In-Store", "Karachi", "COD", 4999, 5499, 0),
+        1: (D(2023, 1, 2), 1, "Online", "Halvoy", "Card", 2499, 2999, 0),
+        2: (D(2023, 1, 2), 2, "In-Store", "Halvoy", "Cash", 2499, 2499, 0),
+        3: (D(2023, 1, 2), 2, "Online", "Halvoy", "COD", 0, 0, 4999),
+        4: (D(2023, 4, 3), 7, "In-Store", "Halvoy", "COD", 4999, 5499, 0),
         5: (D(2023, 4, 10), 2, "Online", "Unknown", "Other", 12999, 12999, 0),
         6: (D(2023, 4, 10), 2, "Online", "Unknown", "Other", 12999, 12999, 0),
-        7: (D(2023, 4, 10), 3, "In-Store", "Lahore", "COD", 0, 0, 12999),
-        8: (D(2024, 1, 1), 1, "Online", "Lahore", "Bank Transfer", n, n, 0),
-        9: (D(2024, 2, 26), 5, "Unknown", "Lahore", "Other", 0, 0, n),
-        10: (D(2024, 2, 26), 5, "Online", "Lahore", "Card", 2499, n, 0),
+        7: (D(2023, 4, 10), 3, "In-Store", "Mirrowen", "COD", 0, 0, 12999),
+        8: (D(2024, 1, 1), 1, "Online", "Mirrowen", "Bank Transfer", n, n, 0),
+        9: (D(2024, 2, 26), 5, "Unknown", "Mirrowen", "Other", 0, 0, n),
+        10: (D(2024, 2, 26), 5, "Online", "Mirrowen", "Card", 2499, n, 0),
     }
     assert got == expected
 
@@ -115,8 +115,8 @@ def test_city_ranks_with_ties(enriched):
     ranks_2023 = sorted(r.revenue_rank for r in city.filter("sale_year = 2023").collect())
     assert ranks_2023 == [1, 2, 2, 4, 4, 6, 6, 8, 8]
     assert [r.revenue_rank for r in city.filter("sale_year = 2024").collect()] == [1, 1]
-    lahore_2024 = city.filter("sale_year = 2024").first()
-    assert lahore_2024.return_rate_pct == Decimal("50.00")
+    mirrowen_2024 = city.filter("sale_year = 2024").first()
+    assert mirrowen_2024.return_rate_pct == Decimal("50.00")
 
 
 def test_net_negative_segments(enriched):
@@ -124,7 +124,7 @@ def test_net_negative_segments(enriched):
         ((r.city, r.product_family) for r in analysis.net_negative_segments(enriched).collect()),
         key=str,
     )
-    assert got == sorted([("Karachi", "Earbuds"), ("Lahore", "Smartwatch"), ("Lahore", None)], key=str)
+    assert got == sorted([("Halvoy", "Earbuds"), ("Mirrowen", "Smartwatch"), ("Mirrowen", None)], key=str)
 
 
 def test_known_flag_rate(enriched):
@@ -135,15 +135,15 @@ def test_known_flag_rate(enriched):
 
 def test_flag_charge_and_date_forms(spark):
     rows = [
-        ("20230413", "SKU0001 ", "online ", "Lahore ", "CARD", "true", "", ""),
-        ("04/13/2023", "SKU0001", "Online", "Lahore", "card", "false", "1", "500"),
-        ("", "SKU0001", "online", "Lahore", "card", "0", "0", "500"),
+        ("20230413", "SKU0001 ", "online ", "Mirrowen ", "CARD", "true", "", ""),
+        ("04/13/2023", "SKU0001", "Online", "Mirrowen", "card", "false", "1", "500"),
+        ("", "SKU0001", "online", "Mirrowen", "card", "0", "0", "500"),
     ]
     got = clean_sales(sales_df(spark, rows)).orderBy("line_no").collect()
     assert [r.sale_date for r in got] == [D(2023, 4, 13), D(2023, 4, 13)]
     first = got[0]
     assert (first.sku, first.channel, first.city, first.payment_method) == (
-        "SKU0001", "Online", "Lahore", "Card",
+        "SKU0001", "Online", "Mirrowen", "Card",
     )
     assert (first.is_returned, first.is_event_day, first.delivery_charges) == (True, False, 0)
 
@@ -152,7 +152,7 @@ def test_flag_charge_and_date_forms(spark):
     "bad", [("2", "0", "0"), ("0", "yes", "0"), ("0", "0", "abc")],
 )
 def test_unparseable_values_fail(spark, bad):
-    row = ("2023-04-13", "SKU0001", "online", "Lahore", "card", *bad)
+    row = ("2023-04-13", "SKU0001", "online", "Mirrowen", "card", *bad)
     with pytest.raises(Exception):
         clean_sales(sales_df(spark, [row])).collect()
 
@@ -164,7 +164,7 @@ def test_unparseable_price_fails(spark):
 
 def test_duplicate_product_key_doubles_sales(spark):
     products = products_df(spark, [("SKU0001", "A", "100"), ("sku0001 ", "A", "100")])
-    rows = [("2023-04-13", "SKU0001", "online", "Lahore", "card", "0", "0", "500")]
+    rows = [("2023-04-13", "SKU0001", "online", "Mirrowen", "card", "0", "0", "500")]
     out = enrich_sales(clean_sales(sales_df(spark, rows)), clean_products(products))
     assert out.count() == 2
 

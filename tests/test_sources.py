@@ -43,8 +43,8 @@ def test_product_csv_round_trip(spark, scratch):
 def test_sales_csv_reads_as_text_and_cleans(spark, scratch):
     # Made-up sales lines; the second has an impossible date.
     rows = [
-        ("2023-04-13", "SKU0001", "online", "Karachi, Saddar", "card", "0", "1", "500"),
-        ("2023-02-30", "SKU0001", "instore", "Lahore", "cash", "0", "0", "0"),
+        ("2023-04-13", "SKU0001", "online", "Halvoy, Old Quay", "card", "0", "1", "500"),
+        ("2023-02-30", "SKU0001", "instore", "Mirrowen", "cash", "0", "0", "0"),
         ("4/1/2024", "sku0005 ", "instore", None, "cod", "1", "0", ""),
     ]
     path = os.path.join(scratch, "sales.csv")
@@ -53,4 +53,4 @@ def test_sales_csv_reads_as_text_and_cleans(spark, scratch):
     raw = read_sales_csv(spark, path)
     assert sorted(map(tuple, raw.collect()), key=str) == sorted(rows, key=str)
     cleaned = clean_sales(with_line_keys(raw)).collect()
-    assert sorted((r.sku, r.city) for r in cleaned) == [("SKU0001", "Karachi, Saddar"), ("SKU0005", "Unknown")]
+    assert sorted((r.sku, r.city) for r in cleaned) == [("SKU0001", "Halvoy, Old Quay"), ("SKU0005", "Unknown")]

@@ -437,3 +437,8 @@ def monthly_refund_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
 def sender_landing_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sending system: files, deliveries, re-deliveries and days to land."""
     return files.sender_landing_lag(landed_log(spark, data_dir))
+
+
+def revenue_trend_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue and sales per month and channel."""
+    return insights.revenue_trend(enrich_sales(spark, data_dir), "month")

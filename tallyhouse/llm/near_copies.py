@@ -7,8 +7,10 @@
    the rarest ``coordinates - least_matches + 1`` keys of each (prefix), and keys
    that only one signature has need no posting at all (skip).
 3. Within a posting list, documents are first compared with one pivot each,
-   which joins large families without making all their pairs. What is still in
-   different components is then compared pair by pair.
+   which joins large families without making all their pairs. The first pivot
+   is the document whose keys are the most common, as those of the original of
+   many copies are. What is still in different components is then compared
+   pair by pair, if the sizes of the sets allow a link.
 4. Compared pairs must agree in enough coordinates and are then confirmed on
    their full shingle sets. Links are closed to components.
 """
@@ -102,20 +104,23 @@ def shingle_sets(docs: DataFrame, rules: NearCopyRules) -> DataFrame:
 
 
 def postings(classes: DataFrame, rules: NearCopyRules) -> DataFrame:
-    """(key, id): the prefix of each signature, without keys that no other signature has."""
+    """(key, id, n_shingles, common): the prefix of each signature, without keys that no other has.
+
+    ``common`` is how many signatures have the keys of the whole signature, in sum.
+    """
     place = F.posexplode("signature").alias("place", "value")
     key = F.shiftleft(F.col("place").cast("long"), 32).bitwiseOR(F.col("value").cast("long").bitwiseAND(0xFFFFFFFF))
-    keys = classes.select("id", place).select("id", key.alias("key"))
+    keys = classes.select("id", "n_shingles", place).select("id", "n_shingles", key.alias("key"))
     shared = stored(keys.groupBy("key").agg(F.count(F.lit(1)).alias("n")).filter("n > 1"), "shared-keys")
     prefix = rules.coordinates - rules.least_matches + 1
     unshared = rules.coordinates - F.size("found")
     return (
         keys.join(shared, "key")
-        .groupBy("id")
-        .agg(F.sort_array(F.collect_list(F.struct("n", "key"))).alias("found"))
+        .groupBy("id", "n_shingles")
+        .agg(F.sort_array(F.collect_list(F.struct("n", "key"))).alias("found"), F.sum("n").alias("common"))
         .filter(unshared < prefix)
-        .select("id", F.explode(F.slice("found", F.lit(1), prefix - unshared)).alias("entry"))
-        .select(F.col("entry.key").alias("key"), "id")
+        .select("id", "n_shingles", "common", F.explode(F.slice("found", F.lit(1), prefix - unshared)).alias("entry"))
+        .select(F.col("entry.key").alias("key"), "id", "n_shingles", "common")
     )
 
 
@@ -145,7 +150,8 @@ def _links(docs: DataFrame, classes: DataFrame, rules: NearCopyRules) -> DataFra
     for turn in range(rules.pivot_rounds + 1):
         known = posted.join(parts, "id", "left")
         members = stored(known.withColumn("component", F.coalesce("component", "id")), "posted-components")
-        pivot = F.min_by(F.struct("id", "component"), F.xxhash64("id", F.lit(turn)))
+        first = F.struct(-F.col("common"), "id") if not turn else F.struct(F.xxhash64("id", F.lit(turn)), "id")
+        pivot = F.min_by(F.struct("id", "component"), first)
         open_keys = members.groupBy("key").agg(
             pivot.alias("pivot"), F.min("component").alias("low"), F.max("component").alias("high")
         )
@@ -159,7 +165,9 @@ def _links(docs: DataFrame, classes: DataFrame, rules: NearCopyRules) -> DataFra
             left = stored(members.join(open_keys.select("key"), "key"), "open-postings")
             x, y = left.alias("x"), left.alias("y")
             apart = (F.col("x.key") == F.col("y.key")) & (F.col("x.id") < F.col("y.id"))
-            met = x.join(y, apart & (F.col("x.component") != F.col("y.component")))
+            low, high = (f("x.n_shingles", "y.n_shingles") for f in (F.least, F.greatest))
+            apart &= (F.col("x.component") != F.col("y.component")) & (100 * low >= rules.percent * high)
+            met = x.join(y, apart)
             pairs = met.select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
         found = stored(_confirmed(pairs.distinct(), classes, sets, rules), "links")
         links = found if links is None else links.unionByName(found)
@@ -182,7 +190,7 @@ def near_copies(
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     signed = stored(signatures(texts, rules), "signatures")
     with_id = signed.filter("id is not null and fingerprint is not null")
-    first = F.min_by(F.struct(F.col("id").alias("first_id"), "text_key", "signature"), "id").alias("first")
+    first = F.min_by(F.struct(F.col("id").alias("first_id"), "text_key", "n_shingles", "signature"), "id").alias("first")
     sets = with_id.groupBy("fingerprint").agg(first)
     classes = stored(sets.select(F.monotonically_increasing_id().alias("id"), "fingerprint", "first.*"), "classes")
     parts = _links(texts, classes.drop("fingerprint"), rules)

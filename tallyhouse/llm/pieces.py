@@ -14,7 +14,9 @@ is the one that the vocabulary's own merging gives.
 
 from __future__ import annotations
 
+import functools
 import re
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -35,8 +37,8 @@ PIECES = T.ArrayType(T.IntegerType())
 class Vocabulary:
     """Pieces with their merge ranks, and the segmentation of words."""
 
-    def __init__(self, model_file: str):
-        model = sentencepiece.SentencePieceProcessor(model_file=model_file)
+    def __init__(self, definition: bytes):
+        model = sentencepiece.SentencePieceProcessor(model_proto=definition)
         ids = range(model.vocab_size())
         self.texts = [model.id_to_piece(i) for i in ids]
         special = {i for i in ids if model.is_control(i) or model.is_unknown(i) or model.is_byte(i)}
@@ -130,6 +132,12 @@ class Vocabulary:
         return out
 
 
+@functools.lru_cache(maxsize=2)
+def vocabulary_of(definition: bytes) -> Vocabulary:
+    """One vocabulary for all tasks of a process, so that what it has worked out about pieces stays."""
+    return Vocabulary(definition)
+
+
 def _gather(flat: np.ndarray, ends: np.ndarray, which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The runs ``which`` of ``flat``, one after the other, and where each ends (from 0)."""
     sizes = np.diff(ends)[which]
@@ -160,10 +168,11 @@ def encode_pieces(docs: DataFrame, model_file: str, text_col: str = "text", out:
 
     The model file is read by the caller's process only. No shuffle.
     """
-    vocabulary = Vocabulary(model_file)
+    definition = Path(model_file).read_bytes()
     new = free_name(docs, out)
 
     def run(batches):
+        vocabulary = vocabulary_of(definition)
         for batch in slices(batches, text_col):
             ids = encode_texts(batch.column(text_col), vocabulary)
             yield pa.RecordBatch.from_arrays([*batch.columns, ids], [*batch.schema.names, new])
@@ -176,7 +185,7 @@ def decode_pieces(docs: DataFrame, model_file: str, ids_col: str = "pieces", out
 
     Encoding and decoding gives back every text, but that U+2581 becomes a space.
     """
-    parts = Vocabulary(model_file).piece_bytes()
+    parts = vocabulary_of(Path(model_file).read_bytes()).piece_bytes()
     flat, ends = np.frombuffer(b"".join(parts), np.uint8), np.concatenate([[0], np.cumsum([len(p) for p in parts])])
     new = free_name(docs, out)
 

@@ -9,6 +9,8 @@ blocks, each with its documents, their lengths, and the bit offset of every
 
 from __future__ import annotations
 
+import functools
+
 import numpy as np
 import pyarrow as pa
 import zstandard
@@ -23,7 +25,7 @@ from tallyhouse.llm.words import slices, split_words
 LONGEST = 20
 STEP = 256
 BLOCK_IDS = 1 << 20
-KEPT_WORDS = 1_000_000
+KEPT_WORDS = 800_000
 BLOCKS = (
     "file int, block int, first_id long, doc_ids array<long>, doc_sizes array<long>,"
     " offsets array<long>, n_ids long, bits binary"
@@ -93,6 +95,12 @@ class Code:
         return out.T.reshape(-1)[:n]
 
 
+@functools.lru_cache(maxsize=2)
+def _tokenizer(definition: str) -> tuple[Tokenizer, dict[str, bytes]]:
+    """A tokenizer and the words it has encoded, for all tasks of a process."""
+    return Tokenizer.from_str(definition), {}
+
+
 def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
     """(id, n, ids) of each row of (id, text): ids as compressed little-endian 32-bit integers.
 
@@ -103,7 +111,7 @@ def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
         definition = file.read()
 
     def run(batches):
-        tokenizer, known = Tokenizer.from_str(definition), {}
+        tokenizer, known = _tokenizer(definition)
         pack = zstandard.ZstdCompressor(level=1).compress
         end = np.array([end_id], np.uint32)
         for batch in slices(batches, "text"):

@@ -18,7 +18,7 @@ from tallyhouse.operators.enrich import enrich_sales as _enrich_sales
 from tallyhouse.plans import checks, pipeline
 from tallyhouse.plans.incremental import merge_daily_sales_in_runs
 from tallyhouse.plans.layout import Layout
-from tallyhouse.plans.workspace import run_folder
+from tallyhouse.plans.workspace import lasting_folder, run_folder
 from tallyhouse.sources import landing
 from tallyhouse.sources.tables import read_table, replace_table
 
@@ -331,8 +331,11 @@ def smoothed_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lands both inputs into bronze and returns the bronze sales table."""
-    layout = Layout(run_folder(spark, "load_bronze"))
+    """Lands both inputs into bronze and returns the bronze sales table.
+
+    Loads of one data folder share their bronze root, so row ids go on rising.
+    """
+    layout = Layout(lasting_folder(spark, "load_bronze", data_dir))
     pipeline.load_bronze(spark, raw_sales(spark, data_dir), raw_products(spark, data_dir), layout)
     return read_table(spark, layout.bronze(pipeline.BRONZE_SALES))
 

@@ -41,7 +41,7 @@ def monthly_trend(enriched: DataFrame) -> DataFrame:
     agg = enriched.groupBy("month_start").agg(
         F.count(F.lit(1)).alias("transactions"),
         F.sum("total_revenue").alias("total_revenue"),
-        count_true("is_returned").alias("returns"),
+        F.count_if("is_returned").alias("returns"),
         F.count("is_returned").alias("_known"),
     )
     return agg.select(

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import broadcast_if_small
 
 ENRICHED_COLUMNS = [
     "source_file",
@@ -65,12 +64,10 @@ def enrich_sales(clean: DataFrame, products: DataFrame, keep: tuple[str, ...] =
     """Left join of cleaned sales to cleaned products on the normalised code.
 
     Every sale is kept; one without a product has NULL product columns, and a
-    code listed k times yields k rows. The product list is broadcast when it
-    is small, so the fact side is never shuffled for the join.
+    code listed k times yields k rows. Spark broadcasts the product list if
+    its measured size allows, so the fact side is not shuffled for the join.
     """
-    dim = broadcast_if_small(
-        products.select("sku", "sku_name", "product_family", "price_tier", "sku_price")
-    )
+    dim = products.select("sku", "sku_name", "product_family", "price_tier", "sku_price")
     joined = clean.join(dim, on="sku", how="left")
     extra = [c for c in keep if c in joined.columns]
     return with_revenue(joined).select(*ENRICHED_COLUMNS, *extra)

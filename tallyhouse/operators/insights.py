@@ -90,7 +90,7 @@ def annual_kpis(enriched: DataFrame) -> DataFrame:
     agg = enriched.groupBy("sale_year").agg(
         F.count(F.lit(1)).alias("transactions"),
         F.sum("total_revenue").alias("revenue"),
-        count_true("is_returned").alias("returns"),
+        F.count_if("is_returned").alias("returns"),
         F.count("is_returned").alias("_known"),
     )
     w = Window.partitionBy().orderBy("sale_year")
@@ -230,7 +230,7 @@ def revenue_cube(enriched: DataFrame) -> DataFrame:
     fine = enriched.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("transactions"),
         F.sum("total_revenue").alias("revenue"),
-        count_true("is_returned").alias("returns"),
+        F.count_if("is_returned").alias("returns"),
     )
     return fine.cube(*keys).agg(
         F.grouping_id().cast("int").alias("grouping_level"),
@@ -267,7 +267,7 @@ def sku_annual_ranking(enriched: DataFrame) -> DataFrame:
     agg = enriched.groupBy("sale_year", "sku").agg(
         F.count(F.lit(1)).alias("transactions"),
         F.sum("total_revenue").alias("total_revenue"),
-        count_true("is_returned").alias("returns"),
+        F.count_if("is_returned").alias("returns"),
     )
     w = Window.partitionBy("sale_year").orderBy(F.desc_nulls_last("total_revenue"))
     return agg.withColumn("revenue_rank", F.rank().over(w))

@@ -15,7 +15,6 @@ from tallyhouse.config import (
 )
 from tallyhouse.functions.measures import half_up_ratio
 from tallyhouse.functions.parsing import normalize_sku
-from tallyhouse.operators.joins import broadcast_if_small
 
 ANOMALY_COLUMNS = [
     "source_file",
@@ -192,7 +191,7 @@ def daily_sales_preview(daily: DataFrame, n: int = 10) -> DataFrame:
 
 def unmatched_skus(clean: DataFrame, products: DataFrame) -> DataFrame:
     """Sold codes that match no product, with volume and date range."""
-    listed = broadcast_if_small(products.select(normalize_sku("sku").alias("sku")).distinct())
+    listed = products.select(normalize_sku("sku").alias("sku")).distinct()
     missing = clean.join(listed, on="sku", how="left_anti")
     return missing.groupBy("sku").agg(
         F.count(F.lit(1)).alias("transactions"),

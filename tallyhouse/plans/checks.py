@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.enrich import ENRICHED_COLUMNS
 from tallyhouse.functions.parsing import normalize_sku
-from tallyhouse.operators.joins import broadcast_if_small
 from tallyhouse.sources.tables import export_csv, read_csv_export, read_table, replace_table
 
 
@@ -45,9 +44,7 @@ def layer_reconciliation(
     listed = products.select(normalize_sku("sku").alias("sku")).groupBy("sku").agg(
         (F.count(F.lit(1)) - 1).alias("extra")
     ).filter(F.col("extra") > 0)
-    extra = (
-        clean.join(broadcast_if_small(listed), on="sku").agg(F.sum("extra")).first()[0] or 0
-    )
+    extra = clean.join(listed, on="sku").agg(F.sum("extra")).first()[0] or 0
     e = enriched.agg(F.count(F.lit(1)), F.sum("total_revenue")).first()
     d = marts["daily_sales"].agg(F.sum("total_transactions"), F.sum("total_revenue")).first()
     s = marts["sku_performance"].agg(F.sum("total_transactions"), F.sum("total_revenue")).first()

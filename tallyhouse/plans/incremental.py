@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.cleaning import clean_products, clean_sales
 from tallyhouse.operators.enrich import enrich_sales
 from tallyhouse.operators.files import file_window_start
-from tallyhouse.operators.joins import broadcast_if_small
 from tallyhouse.operators.marts import (
     DAILY_KEYS,
     daily_partials,
@@ -100,7 +99,8 @@ class DailyMergeStore:
 
 
 def _file_window(source_file: F.Column) -> F.Column:
-    return F.coalesce(F.date_format(file_window_start(source_file), "yyyyMM"), F.lit("none"))
+    """Month of a file name such as m202301, never read back as a number; ``none`` without a date."""
+    return F.coalesce(F.date_format(file_window_start(source_file), "'m'yyyyMM"), F.lit("none"))
 
 
 def merge_lines(
@@ -159,10 +159,10 @@ def merge_daily_sales_in_runs(
         if high is not None:
             cond = cond & (F.col("t") <= high)
         files = deliveries.filter(cond).select("source_file").distinct()
-        lines = raw.join(broadcast_if_small(files), "source_file", "left_semi")
+        lines = raw.join(files, "source_file", "left_semi")
         merge_lines(spark, lines, products, store)
     listed = deliveries.select("source_file").distinct()
-    unlisted = raw.join(broadcast_if_small(listed), "source_file", "left_anti")
+    unlisted = raw.join(listed, "source_file", "left_anti")
     merge_lines(spark, unlisted, products, store)
     return stored_daily_mart(store)
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -31,3 +32,9 @@ def shared_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new folder for one run of ``job`` under the shared root."""
     return f"{shared_root(spark).rstrip('/')}/tallyhouse/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def lasting_folder(spark: SparkSession, job: str, data_dir: str) -> str:
+    """The folder that every run of ``job`` over ``data_dir`` shares, for jobs that continue earlier loads."""
+    key = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:12]
+    return f"{shared_root(spark).rstrip('/')}/tallyhouse/{job}-of-{key}"

@@ -114,11 +114,12 @@ def replace_table(
     obs = Observation("written")
     exprs = [F.count(F.lit(1)).alias("rows")]
     exprs += [e.alias(name) for name, e in (metrics or {}).items()]
-    out = df.observe(obs, *exprs)
+    out = df
     keys = list(partition_by or []) + [c for c in (sort_by or []) if c not in (partition_by or [])]
     if sort_by:
+        # Counted after this step: finding the ranges reads the rows once more.
         out = out.repartitionByRange(*[F.col(c) for c in keys]).sortWithinPartitions(*keys)
-    writer = out.write.mode("errorifexists")
+    writer = out.observe(obs, *exprs).write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     target = new_version_path(path)

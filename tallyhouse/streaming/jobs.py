@@ -28,11 +28,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.operators.cleaning import clean_products, clean_sales
-from tallyhouse.operators.files import file_window_start
 from tallyhouse.operators.enrich import enrich_sales
 from tallyhouse.operators.marts import daily_partials, finish_daily
 from tallyhouse.operators.quality import ANOMALY_COLUMNS, anomalies
-from tallyhouse.functions.measures import count_true
 from tallyhouse.sources.tables import read_table, replace_table
 from tallyhouse.streaming.sinks import BatchLog, read_committed
 from tallyhouse.schemas import LINE_KEY, SALES_RAW
@@ -48,25 +46,13 @@ def sales_stream(
     return reader.parquet(landing_dir).select(*SALES_RAW.fieldNames())
 
 
-def new_lines(stream: DataFrame, redelivery_days: int | None = None) -> DataFrame:
+def new_lines(stream: DataFrame) -> DataFrame:
     """Lines never seen before in this stream's history (stateful de-duplication).
 
-    By default every line key is remembered, which is exact whatever the
-    delay of a re-delivery. With ``redelivery_days`` the state is bounded:
-    event time is the file's window start (the date in its name) and a key
-    is forgotten once the newest file window seen is that many days later.
-    A line whose file window is already older than that bound is dropped as
-    too late, so choose it above the longest delay a re-delivery can have.
+    Every line key is remembered, so re-deliveries of any age are recognised
+    and the first delivery of an old file is never taken for one.
     """
-    if redelivery_days is None:
-        return stream.dropDuplicates(list(LINE_KEY))
-    window = file_window_start(F.col("source_file")).cast("timestamp")
-    return (
-        stream.withColumn("_file_window", window)
-        .withWatermark("_file_window", f"{int(redelivery_days)} days")
-        .dropDuplicatesWithinWatermark(list(LINE_KEY))
-        .drop("_file_window")
-    )
+    return stream.dropDuplicates(list(LINE_KEY))
 
 
 def _start(df: DataFrame, checkpoint: str, handler, mode: str, available_now: bool) -> StreamingQuery:
@@ -89,7 +75,6 @@ def start_bronze_ingest(
     bronze_dir: str,
     checkpoint: str,
     available_now: bool = True,
-    redelivery_days: int | None = None,
 ) -> StreamingQuery:
     """Appends every new landed line to the bronze table, exactly once.
 
@@ -119,9 +104,7 @@ def start_bronze_ingest(
             high_water=int(top) if top is not None else base - 1,
         )
 
-    return _start(
-        new_lines(stream, redelivery_days), checkpoint, write_batch, "append", available_now
-    )
+    return _start(new_lines(stream), checkpoint, write_batch, "append", available_now)
 
 
 def read_stream_bronze(spark: SparkSession, bronze_dir: str) -> DataFrame:
@@ -192,7 +175,7 @@ def start_weekly_city_revenue(
     weekly = enriched.groupBy("week_start", "city").agg(
         F.count(F.lit(1)).alias("transactions"),
         F.sum("total_revenue").alias("revenue"),
-        count_true("is_returned").alias("returns"),
+        F.count_if("is_returned").alias("returns"),
     )
     return _start(weekly, checkpoint, _new_version_each_batch(f"{out_dir}/weekly"), "complete", available_now)
 
@@ -211,10 +194,9 @@ def start_anomaly_alerts(
     alerts_dir: str,
     checkpoint: str,
     available_now: bool = True,
-    redelivery_days: int | None = None,
 ) -> StreamingQuery:
     """Appends one alert per arriving line that breaks a charge or payment rule."""
-    alerts = anomalies(clean_sales(new_lines(stream, redelivery_days), deduplicate=False))
+    alerts = anomalies(clean_sales(new_lines(stream), deduplicate=False))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         log = BatchLog(batch.sparkSession, alerts_dir, _ALERT_COMMITS)

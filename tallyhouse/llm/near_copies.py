@@ -11,13 +11,16 @@
    is the document whose keys are the most common, as those of the original of
    many copies are. What is still in different components is then compared
    pair by pair, if the sizes of the sets allow a link.
-4. Compared pairs must agree in enough coordinates and are then confirmed on
-   their full shingle sets. Links are closed to components.
+4. Collisions of a pair are counted over ``BITS`` more coordinates, kept as one bit
+   each beside the postings, so that the join itself drops pairs below the
+   match threshold. The rest are confirmed on their full shingle sets, and
+   links are closed to components.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +34,9 @@ from tallyhouse.llm.tables import free_name, stored
 from tallyhouse.llm.words import slices, split_words, window_codes, word_codes
 
 
+BITS = 1024
+
+
 @dataclass(frozen=True)
 class NearCopyRules:
     """``percent``: least intersection in percent of the union.
@@ -45,6 +51,12 @@ class NearCopyRules:
     least_matches: int = 18
     pivot_rounds: int = 2
 
+    @property
+    def least_bits(self) -> int:
+        """Agreeing bits from which a pair is confirmed: 4.5 standard deviations below those expected of a link."""
+        chance = (1 + self.percent / 100) / 2
+        return int(BITS * chance - 4.5 * (BITS * chance * (1 - chance)) ** 0.5)
+
 
 def _shingle_sets(texts: pa.Array, size: int):
     """For each text with a word: (row, sorted distinct shingle codes)."""
@@ -56,12 +68,19 @@ def _shingle_sets(texts: pa.Array, size: int):
         yield row, np.unique(window_codes(own, min(size, len(own))))
 
 
-def _signature(codes: np.ndarray, factors: np.ndarray, shifts: np.ndarray) -> np.ndarray:
+def _functions(n: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    drawn = np.random.default_rng(seed).integers(0, 2**64, (2, n), np.uint64)
+    return drawn[0] | np.uint64(1), drawn[1]
+
+
+def _smallest(codes: np.ndarray, functions: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """The smallest value of each hash function over ``codes``."""
+    factors, shifts = functions
     least = np.full(len(factors), np.iinfo(np.uint64).max, np.uint64)
-    for start in range(0, len(codes), 4096):
-        hashed = factors[:, None] * codes[None, start : start + 4096] + shifts[:, None]
+    for start in range(0, len(codes), 512):
+        hashed = factors[:, None] * codes[None, start : start + 512] + shifts[:, None]
         np.minimum(least, hashed.min(axis=1), out=least)
-    return (least >> np.uint64(32)).astype(np.uint32).view(np.int32)
+    return least
 
 
 def signatures(docs: DataFrame, rules: NearCopyRules) -> DataFrame:
@@ -70,8 +89,7 @@ def signatures(docs: DataFrame, rules: NearCopyRules) -> DataFrame:
     ``fingerprint`` identifies the set of shingles; it and ``signature`` are
     null without words.
     """
-    drawn = np.random.default_rng(20240229).integers(0, 2**64, (2, rules.coordinates), np.uint64)
-    factors, shifts = drawn[0] | np.uint64(1), drawn[1]
+    functions = _functions(rules.coordinates, 20240229)
 
     def sign(batches):
         for batch in slices(batches, "text"):
@@ -79,7 +97,7 @@ def signatures(docs: DataFrame, rules: NearCopyRules) -> DataFrame:
             sizes, prints, signs = np.zeros(n, np.int64), [None] * n, [None] * n
             for row, codes in _shingle_sets(batch.column("text"), rules.shingle):
                 sizes[row], prints[row] = len(codes), xxhash.xxh3_128_digest(codes.tobytes())
-                signs[row] = _signature(codes, factors, shifts)
+                signs[row] = (_smallest(codes, functions) >> np.uint64(32)).astype(np.uint32).view(np.int32)
             columns = [batch.column("id"), batch.column("text_key"), pa.array(sizes)]
             columns += [pa.array(prints, pa.binary()), pa.array(signs, pa.list_(pa.int32()))]
             yield pa.RecordBatch.from_arrays(columns, ["id", "text_key", "n_shingles", "fingerprint", "signature"])
@@ -91,16 +109,25 @@ def signatures(docs: DataFrame, rules: NearCopyRules) -> DataFrame:
 
 
 def shingle_sets(docs: DataFrame, rules: NearCopyRules) -> DataFrame:
-    """(id, shingles: array<long>) of each row of (id, text) with a word."""
+    """(id, shingles, bits: array<long>) of each row of (id, text) with a word."""
+    functions = _functions(BITS, 20240301)
 
     def collect(batches):
         for batch in slices(batches, "text"):
             found = list(_shingle_sets(batch.column("text"), rules.shingle))
             ids = batch.column("id").take(pa.array([row for row, _ in found], pa.int64()))
             sets = pa.array([codes.view(np.int64) for _, codes in found], pa.list_(pa.int64()))
-            yield pa.RecordBatch.from_arrays([ids, sets], ["id", "shingles"])
+            odd = [(_smallest(codes, functions) >> np.uint64(20)) & np.uint64(1) for _, codes in found]
+            bits = pa.array([np.packbits(x.astype(bool)).view(np.int64) for x in odd], pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_arrays([ids, sets, bits], ["id", "shingles", "bits"])
+
+    return docs.select("id", "text").mapInArrow(collect, "id long, shingles array<long>, bits array<long>")
 
-    return docs.select("id", "text").mapInArrow(collect, "id long, shingles array<long>")
+
+def _alike(left: str, right: str, rules: NearCopyRules):
+    """Whether two columns of bits agree in as many places as those of a link."""
+    apart = [F.bit_count(F.get(left, F.lit(i)).bitwiseXOR(F.get(right, F.lit(i)))) for i in range(BITS // 64)]
+    return reduce(lambda a, b: a + b, apart) <= BITS - rules.least_bits
 
 
 def postings(classes: DataFrame, rules: NearCopyRules) -> DataFrame:
@@ -124,13 +151,9 @@ def postings(classes: DataFrame, rules: NearCopyRules) -> DataFrame:
     )
 
 
-def _confirmed(pairs: DataFrame, classes: DataFrame, sets: DataFrame, rules: NearCopyRules) -> DataFrame:
-    """The pairs (a, b) that agree in enough coordinates and then on their full sets."""
-    signs = classes.select("id", "signature")
-    for end in ("a", "b"):
-        pairs = pairs.join(signs.select(F.col("id").alias(end), F.col("signature").alias(f"sign_{end}")), end)
-    equal = F.size(F.filter(F.zip_with("sign_a", "sign_b", lambda x, y: x == y), lambda same: same))
-    near = stored(pairs.filter(equal >= rules.least_matches).select("a", "b"), "pairs")
+def _confirmed(pairs: DataFrame, sets: DataFrame, rules: NearCopyRules) -> DataFrame:
+    """The pairs (a, b) whose full sets are similar enough."""
+    near = stored(pairs.distinct(), "pairs")
     for end in ("a", "b"):
         near = near.join(sets.select(F.col("id").alias(end), F.col("shingles").alias(f"set_{end}")), end)
     common = F.size(F.array_intersect("set_a", "set_b"))
@@ -145,13 +168,14 @@ def _links(docs: DataFrame, classes: DataFrame, rules: NearCopyRules) -> DataFra
     keyed = docs.select(F.col("id").alias("first_id"), F.xxhash64("text").alias("text_key"), "text")
     texts = keyed.join(wanted, ["first_id", "text_key"])
     sets = stored(shingle_sets(texts, rules).dropDuplicates(["id"]), "shingles")
+    posted = stored(posted.join(sets.select("id", "bits"), "id"), "postings")
 
     links, parts = None, docs.select(F.col("id"), F.col("id").alias("component")).limit(0)
     for turn in range(rules.pivot_rounds + 1):
         known = posted.join(parts, "id", "left")
         members = stored(known.withColumn("component", F.coalesce("component", "id")), "posted-components")
         first = F.struct(-F.col("common"), "id") if not turn else F.struct(F.xxhash64("id", F.lit(turn)), "id")
-        pivot = F.min_by(F.struct("id", "component"), first)
+        pivot = F.min_by(F.struct("id", "component", "bits"), first)
         open_keys = members.groupBy("key").agg(
             pivot.alias("pivot"), F.min("component").alias("low"), F.max("component").alias("high")
         )
@@ -160,6 +184,7 @@ def _links(docs: DataFrame, classes: DataFrame, rules: NearCopyRules) -> DataFra
             break
         if turn < rules.pivot_rounds:
             met = members.join(open_keys, "key").filter(F.col("component") != F.col("pivot.component"))
+            met = met.filter(_alike("bits", "pivot.bits", rules))
             pairs = met.select(F.least("id", "pivot.id").alias("a"), F.greatest("id", "pivot.id").alias("b"))
         else:
             left = stored(members.join(open_keys.select("key"), "key"), "open-postings")
@@ -167,9 +192,9 @@ def _links(docs: DataFrame, classes: DataFrame, rules: NearCopyRules) -> DataFra
             apart = (F.col("x.key") == F.col("y.key")) & (F.col("x.id") < F.col("y.id"))
             low, high = (f("x.n_shingles", "y.n_shingles") for f in (F.least, F.greatest))
             apart &= (F.col("x.component") != F.col("y.component")) & (100 * low >= rules.percent * high)
-            met = x.join(y, apart)
+            met = x.join(y, apart & _alike("x.bits", "y.bits", rules))
             pairs = met.select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
-        found = stored(_confirmed(pairs.distinct(), classes, sets, rules), "links")
+        found = stored(_confirmed(pairs, sets, rules), "links")
         links = found if links is None else links.unionByName(found)
         parts = stored(connected_components(links), "components")
     return parts

@@ -13,8 +13,9 @@
    pair by pair, if the sizes of the sets allow a link.
 4. Collisions of a pair are counted over ``BITS`` more coordinates, kept as one bit
    each beside the postings, so that the join itself drops pairs below the
-   match threshold. The rest are confirmed on their full shingle sets, and
-   links are closed to components.
+   match threshold, and it yields a pair at the first of its shared keys only.
+   The rest are confirmed on their full shingle sets, and links are closed to
+   components.
 """
 
 from __future__ import annotations
@@ -35,6 +36,8 @@ from tallyhouse.llm.words import slices, split_words, window_codes, word_codes
 
 
 BITS = 1024
+BLOCK = 1024  # postings that each entry of a long list meets in one task
+TASK_PAIRS = 8_000_000  # pairs of postings compared in one task, about
 
 
 @dataclass(frozen=True)
@@ -161,6 +164,30 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, rules: NearCopyRules) -> DataF
     return near.filter(100 * common >= rules.percent * union).select("a", "b")
 
 
+def _open_pairs(members: DataFrame, rules: NearCopyRules) -> DataFrame:
+    """The pairs (a, b) of different components that share a key and look alike, once each.
+
+    ``members`` holds the postings of open keys, each with ``n``, the length of its list.
+    A long list meets itself in blocks, so that many tasks share its pairs.
+    """
+    whole = [F.first(c).alias(c) for c in ("component", "n_shingles", "bits")]
+    entries = F.collect_list(F.struct("key", F.ceil(F.col("n") / BLOCK).alias("blocks"))).alias("entries")
+    grouped = members.groupBy("id").agg(entries, *whole).withColumn("keys", F.col("entries.key"))
+    left = stored(grouped.select("*", F.inline("entries")).drop("entries"), "open-postings")
+    work = left.groupBy("key").count().agg(F.sum(F.col("count") * F.col("count"))).first()[0]
+    tasks = 1 + (work or 0) // TASK_PAIRS
+    x = left.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    y = left.withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
+    x, y = (side.repartition(tasks, "key", "block").alias(name) for side, name in ((x, "x"), (y, "y")))
+    same = (F.col("x.key") == F.col("y.key")) & (F.col("x.block") == F.col("y.block"))
+    low, high = (f("x.n_shingles", "y.n_shingles") for f in (F.least, F.greatest))
+    apart = (F.col("x.id") < F.col("y.id")) & (F.col("x.component") != F.col("y.component"))
+    apart &= 100 * low >= rules.percent * high
+    once = F.array_min(F.array_intersect("x.keys", "y.keys")) == F.col("x.key")
+    met = x.join(y, same & apart & _alike("x.bits", "y.bits", rules) & once)
+    return met.select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
+
+
 def _links(docs: DataFrame, classes: DataFrame, rules: NearCopyRules) -> DataFrame:
     """(id, component) of the representatives that have a link."""
     posted = stored(postings(classes, rules), "postings")
@@ -176,10 +203,9 @@ def _links(docs: DataFrame, classes: DataFrame, rules: NearCopyRules) -> DataFra
         members = stored(known.withColumn("component", F.coalesce("component", "id")), "posted-components")
         first = F.struct(-F.col("common"), "id") if not turn else F.struct(F.xxhash64("id", F.lit(turn)), "id")
         pivot = F.min_by(F.struct("id", "component", "bits"), first)
-        open_keys = members.groupBy("key").agg(
-            pivot.alias("pivot"), F.min("component").alias("low"), F.max("component").alias("high")
-        )
-        open_keys = stored(open_keys.filter("low <> high").select("key", "pivot"), "open-keys")
+        ends = F.min("component").alias("low"), F.max("component").alias("high")
+        open_keys = members.groupBy("key").agg(pivot.alias("pivot"), F.count(F.lit(1)).alias("n"), *ends)
+        open_keys = stored(open_keys.filter("low <> high").select("key", "pivot", "n"), "open-keys")
         if open_keys.isEmpty():
             break
         if turn < rules.pivot_rounds:
@@ -187,13 +213,7 @@ def _links(docs: DataFrame, classes: DataFrame, rules: NearCopyRules) -> DataFra
             met = met.filter(_alike("bits", "pivot.bits", rules))
             pairs = met.select(F.least("id", "pivot.id").alias("a"), F.greatest("id", "pivot.id").alias("b"))
         else:
-            left = stored(members.join(open_keys.select("key"), "key"), "open-postings")
-            x, y = left.alias("x"), left.alias("y")
-            apart = (F.col("x.key") == F.col("y.key")) & (F.col("x.id") < F.col("y.id"))
-            low, high = (f("x.n_shingles", "y.n_shingles") for f in (F.least, F.greatest))
-            apart &= (F.col("x.component") != F.col("y.component")) & (100 * low >= rules.percent * high)
-            met = x.join(y, apart & _alike("x.bits", "y.bits", rules))
-            pairs = met.select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
+            pairs = _open_pairs(members.join(open_keys.select("key", "n"), "key"), rules)
         found = stored(_confirmed(pairs, sets, rules), "links")
         links = found if links is None else links.unionByName(found)
         parts = stored(connected_components(links), "components")

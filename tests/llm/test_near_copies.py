@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 
+from tallyhouse.llm import near_copies as module
 from tallyhouse.llm.components import connected_components
 from tallyhouse.llm.near_copies import NearCopyRules, drop_near_copies, near_copies
 
@@ -49,11 +50,12 @@ def corpus():
     return list(enumerate(rows))
 
 
-def test_components_match_all_pairs(spark):
+def test_components_match_all_pairs(spark, monkeypatch):
     rows = corpus()
     docs = spark.createDataFrame([(i, t, "x") for i, t in rows], "doc_id long, text string, signature string")
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_copies(docs).collect()}
     assert got == expected(rows)
+    monkeypatch.setattr(module, "BLOCK", 16)
     only_pairs = near_copies(docs, rules=NearCopyRules(pivot_rounds=0)).collect()
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in only_pairs} == expected(rows)
 

@@ -445,3 +445,20 @@ def sender_landing_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 def revenue_trend_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue and sales per month and channel."""
     return insights.revenue_trend(enrich_sales(spark, data_dir), "month")
+
+
+def revenue_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sales month: revenue known by the end of each month in which files landed."""
+    clean, products = clean_sales(spark, data_dir), clean_products(spark, data_dir)
+    enriched = _enrich_sales(clean, products, keep=("source_file",))
+    return files.revenue_restatement(enriched, landed_log(spark, data_dir))
+
+
+def event_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sales event's revenue against ordinary days of the same weekday around it."""
+    return insights.event_lift(enrich_sales(spark, data_dir))
+
+
+def city_family_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next year's monthly revenue of every city and product family."""
+    return forecast.forecast_series(enrich_sales(spark, data_dir), ("city", "product_family"))

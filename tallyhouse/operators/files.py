@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.measures import half_up_ratio
+from tallyhouse.functions.measures import half_up_ratio, pct
 
 FILE_DATE_PATTERN = r"sales_(\d{8})"
 
@@ -140,3 +140,31 @@ def sender_landing_lag(landed_files: DataFrame) -> DataFrame:
         half_up_ratio("_days", "_dated", 2, 12).alias("avg_days_to_land"),
         "max_days_to_land",
     )
+
+
+def revenue_restatement(enriched: DataFrame, landed_files: DataFrame) -> DataFrame:
+    """How each sales month's revenue grew as its files landed.
+
+    ``enriched`` must keep ``source_file``. Sales count in the month (UTC) in
+    which their file first landed; those of unlisted files have no landing
+    month and come last. Sales are summed per month and file before the join.
+    """
+    per_file = enriched.groupBy("month_start", "source_file").agg(
+        F.count(F.lit(1)).alias("transactions"), F.sum("total_revenue").alias("revenue")
+    )
+    first = landed_files.groupBy("source_file").agg(F.min("landed_at").alias("first_landed_at"))
+    landed_month = F.trunc(_utc_date(F.col("first_landed_at")), "month")
+    monthly = (
+        per_file.join(first, "source_file", "left")
+        .groupBy("month_start", landed_month.alias("landed_month"))
+        .agg(
+            F.sum("transactions").alias("transactions"),
+            F.coalesce(F.sum("revenue"), F.lit(0)).cast("decimal(23,2)").alias("revenue"),
+        )
+    )
+    month = Window.partitionBy("month_start")
+    so_far = month.orderBy(F.col("landed_month").asc_nulls_last())
+    running = F.sum("revenue").over(so_far).cast("decimal(23,2)")
+    return monthly.withColumn("cumulative_revenue", running).withColumn(
+        "reported_pct", pct("cumulative_revenue", F.sum("revenue").over(month), precision=12)
+    )

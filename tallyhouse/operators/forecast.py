@@ -51,6 +51,50 @@ def forecast_revenue(enriched: DataFrame, horizon: int = 12) -> DataFrame:
     )
 
 
+def forecast_series(enriched: DataFrame, by: tuple[str, ...], horizon: int = 12) -> DataFrame:
+    """The straight-line trend of each series in ``by``, ``horizon`` months on.
+
+    All series are fitted over the same months, those with any sales; a series
+    without sales in one of them has a revenue of 0 there. Months at 0 add
+    nothing to the sums of a least-squares fit, so they are never made as rows:
+    the sums of the months themselves come from one row that all series share.
+    ``prior_year_revenue`` is the revenue of the series twelve months earlier.
+    """
+    month = F.year("month_start") * 12 + F.month("month_start")
+    monthly = monthly_revenue(enriched, by).withColumn("revenue", F.coalesce("revenue", F.lit(0)))
+    months = monthly.select("month_start", month.alias("m")).distinct()
+    shared = months.agg(
+        F.struct(
+            F.count(F.lit(1)).alias("n"),
+            F.sum("m").alias("m"),
+            F.sum(F.col("m") * F.col("m")).alias("mm"),
+            F.max("month_start").alias("last"),
+        )
+    )
+    n, m, mm = F.col("shared.n"), F.col("shared.m"), F.col("shared.mm")
+    series = monthly.groupBy(*by).agg(
+        F.sum("revenue").alias("y"),
+        F.sum(F.col("revenue") * month).alias("my"),
+        F.map_from_entries(F.collect_list(F.struct("month_start", "revenue"))).alias("past"),
+    )
+    slope = (n * F.col("my") - m * F.col("y")).cast("double") / (n * mm - m * m)
+    ahead = (
+        series.withColumn("shared", shared.scalar())
+        .filter(n > 1)
+        .withColumn("slope", slope)
+        .withColumn("k", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
+        .withColumn("month_start", F.add_months("shared.last", F.col("k")))
+    )
+    trend = F.col("y").cast("double") / n + F.col("slope") * (month - m / n)
+    prior = F.coalesce(F.col("past")[F.add_months("month_start", -12)], F.lit(0))
+    return ahead.select(
+        *by,
+        "month_start",
+        trend.alias("forecast_revenue"),
+        prior.cast("decimal(23,2)").alias("prior_year_revenue"),
+    )
+
+
 def make_series_smoother(horizon: int = 12, season: int = 12):
     """Returns ``smooth(months, revenue) -> pandas.DataFrame`` for one monthly series.
 

@@ -359,3 +359,43 @@ def monthly_refund_exposure(enriched: DataFrame) -> DataFrame:
             "refund_pct"
         ),
     )
+
+
+def event_lift(enriched: DataFrame) -> DataFrame:
+    """Revenue of each sales event against ordinary days of the same weekday around it.
+
+    A date belongs to an event if more of its sales say so than deny it; an
+    event is a longest run of such dates. Each date is held against the mean
+    of the ordinary dates one to four weeks before and after it. Sales are
+    reduced to one row per calendar date first, so the unpartitioned window
+    numbers event dates only.
+    """
+    daily = enriched.groupBy("sale_date").agg(
+        F.coalesce(F.sum("total_revenue"), F.lit(0)).cast("decimal(23,2)").alias("revenue"),
+        (F.count_if("is_event_day") > F.count_if(~F.col("is_event_day"))).alias("is_event"),
+    )
+    weeks = F.array(*(F.lit(7 * w) for w in range(-4, 5) if w))
+    ordinary = daily.filter(~F.col("is_event")).select(
+        F.explode(F.transform(weeks, lambda days: F.date_add("sale_date", days))).alias("sale_date"),
+        F.col("revenue").alias("nearby"),
+    )
+    usual = ordinary.groupBy("sale_date").agg(
+        (F.sum("nearby").cast("double") / F.count("nearby")).alias("expected")
+    )
+    number = F.row_number().over(Window.orderBy("sale_date"))
+    events = (
+        daily.filter("is_event")
+        .join(usual, "sale_date", "left")
+        .withColumn("run", F.date_sub("sale_date", number))
+        .groupBy("run")
+        .agg(
+            F.min("sale_date").alias("event_start"),
+            F.max("sale_date").alias("event_end"),
+            F.count(F.lit(1)).cast("int").alias("days"),
+            F.sum("revenue").cast("decimal(23,2)").alias("revenue"),
+            F.when(F.count("expected") == F.count(F.lit(1)), F.sum("expected")).alias("expected_revenue"),
+        )
+    )
+    expected = F.nullif(F.col("expected_revenue"), F.lit(0.0))
+    lift = 100 * (F.col("revenue").cast("double") - expected) / expected
+    return events.drop("run").withColumn("lift_pct", lift)

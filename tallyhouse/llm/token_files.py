@@ -26,6 +26,7 @@ LONGEST = 20
 STEP = 256
 BLOCK_IDS = 1 << 20
 KEPT_WORDS = 800_000
+TEXT_BYTES = 8 << 20  # text that a task tokenises at once
 BLOCKS = (
     "file int, block int, first_id long, doc_ids array<long>, doc_sizes array<long>,"
     " offsets array<long>, n_ids long, bits binary"
@@ -114,15 +115,15 @@ def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
         tokenizer, known = _tokenizer(definition)
         pack = zstandard.ZstdCompressor(level=1).compress
         end = np.array([end_id], np.uint32)
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", TEXT_BYTES):
             rows, words = split_words(batch.column("text"))
             coded = words.dictionary_encode()
             distinct = coded.dictionary.to_pylist()
             if len(known) > KEPT_WORDS:
                 known.clear()
             new = [w for w in distinct if w not in known]
-            for start in range(0, len(new), 50_000):
-                part = new[start : start + 50_000]
+            for start in range(0, len(new), 10_000):
+                part = new[start : start + 10_000]
                 found = tokenizer.encode_batch_fast(part, add_special_tokens=False)
                 known.update((w, np.array(e.ids, np.uint32).tobytes()) for w, e in zip(part, found))
             parts = np.empty(len(distinct), object)

@@ -10,6 +10,8 @@ blocks, each with its documents, their lengths, and the bit offset of every
 from __future__ import annotations
 
 import functools
+import os
+from array import array
 
 import numpy as np
 import pyarrow as pa
@@ -112,20 +114,21 @@ def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
         definition = file.read()
 
     def run(batches):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         tokenizer, known = _tokenizer(definition)
         pack = zstandard.ZstdCompressor(level=1).compress
         end = np.array([end_id], np.uint32)
         for batch in slices(batches, "text", TEXT_BYTES):
             rows, words = split_words(batch.column("text"))
             coded = words.dictionary_encode()
-            distinct = coded.dictionary.to_pylist()
+            distinct = coded.dictionary.to_numpy(zero_copy_only=False)
             if len(known) > KEPT_WORDS:
                 known.clear()
             new = [w for w in distinct if w not in known]
             for start in range(0, len(new), 10_000):
                 part = new[start : start + 10_000]
                 found = tokenizer.encode_batch_fast(part, add_special_tokens=False)
-                known.update((w, np.array(e.ids, np.uint32).tobytes()) for w, e in zip(part, found))
+                known.update((w, array("I", e.ids).tobytes()) for w, e in zip(part, found))
             parts = np.empty(len(distinct), object)
             parts[:] = [known[w] for w in distinct]
             parts = parts[coded.indices.to_numpy(zero_copy_only=False)]

@@ -38,9 +38,8 @@ def split_words(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
 def word_codes(words: pa.Array) -> np.ndarray:
     """A 64-bit hash of each word, the same in every task."""
     coded = pc.dictionary_encode(words)
-    table = np.fromiter(
-        map(xxhash.xxh3_64_intdigest, coded.dictionary.to_pylist()), np.uint64, len(coded.dictionary)
-    )
+    distinct = coded.dictionary.to_numpy(zero_copy_only=False)
+    table = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))
     return table[coded.indices.to_numpy(zero_copy_only=False)] if len(table) else table
 
 

@@ -391,12 +391,13 @@ def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stores the four marts, exports them as CSV folders and verifies the read-back.
 
-    The marts are written once as Parquet first, so the export and its
-    comparison read stored rows instead of recomputing them from the sales.
+    Enriched sales and the marts are written once as Parquet first, so the
+    marts, the export and its comparison read stored rows.
     """
     layout = Layout(run_folder(spark, "export_marts"))
+    replace_table(enrich_sales(spark, data_dir), layout.silver(pipeline.SILVER_ENRICHED))
     stored = {}
-    for name, mart in pipeline.build_marts(enrich_sales(spark, data_dir)).items():
+    for name, mart in pipeline.build_marts(pipeline.read_enriched(spark, layout)).items():
         replace_table(mart, layout.gold(name))
         stored[name] = read_table(spark, layout.gold(name))
     return checks.export_marts(spark, stored, f"{layout.root}/exports")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.enrich import ENRICHED_COLUMNS
 from tallyhouse.functions.parsing import normalize_sku
+from tallyhouse.plans.layout import CLUSTER_ORDER
 from tallyhouse.sources.tables import export_csv, read_csv_export, read_table, replace_table
 
 
@@ -84,9 +85,6 @@ def export_marts(spark: SparkSession, marts: dict[str, DataFrame], root: str) ->
     return spark.createDataFrame(rows, "mart string, rows bigint, columns int")
 
 
-ENRICHED_CLUSTER_ORDER = ["sale_date", "sku", "city", "channel"]
-
-
 def partitioned_enriched_write(spark: SparkSession, enriched: DataFrame, path: str) -> DataFrame:
     """Stores enriched sales with one partition per year, clustered for filters.
 
@@ -100,7 +98,7 @@ def partitioned_enriched_write(spark: SparkSession, enriched: DataFrame, path: s
         enriched.select(*ENRICHED_COLUMNS),
         path,
         partition_by=["sale_year"],
-        sort_by=ENRICHED_CLUSTER_ORDER,
+        sort_by=CLUSTER_ORDER,
     )
     return (
         read_table(spark, path)

@@ -9,8 +9,8 @@ versions and deletes nothing:
 - ``ledger/version=.../file_window=<yyyyMM>``: line keys merged by a run,
   partitioned by the month in the file name so a run reads only the ledger
   months its files can touch;
-- ``commits/version=...``: one row per finished run naming its state and ledger
-  versions. A run counts only once its commit row exists, so the versions of
+- ``deliveries/version=...``: the log entries of the deliveries that a run took;
+- ``commits/version=...``: one row per finished run naming the versions it wrote. A run counts only once its commit row exists, so the versions of
   an interrupted run are never read, and rerunning it writes fresh ones.
 """
 
@@ -31,6 +31,7 @@ from tallyhouse.operators.marts import (
 from tallyhouse.sources.tables import (
     VERSION_COLUMN,
     committed_versions,
+    latest_version,
     replace_table,
     version_of,
 )
@@ -64,38 +65,46 @@ class DailyMergeStore:
         rows = self.spark.read.parquet(*paths).collect()
         return sorted((r.asDict() for r in rows), key=lambda r: r["run"])
 
+    def _newest(self) -> dict | None:
+        version = latest_version(self.spark, f"{self.folder}/commits")
+        return self.spark.read.parquet(version).first().asDict() if version else None
+
     def next_run(self) -> int:
-        done = self.commits()
-        return (done[-1]["run"] + 1) if done else 1
+        last = self._newest()
+        return last["run"] + 1 if last else 1
 
     def state(self) -> DataFrame | None:
-        done = self.commits()
-        return self.spark.read.parquet(done[-1]["state"]) if done else None
-
-    def merged_lines(self, windows: list[str]) -> DataFrame | None:
-        """Line keys merged by committed runs, in the given file months only.
+        last = self._newest()
+        return self.spark.read.parquet(last["state"]) if last else None
 
-        One scan of the ledger folder; the version and month filters prune
-        whole directories before any file is opened.
-        """
-        versions = [version_of(c["ledger"]) for c in self.commits() if c["ledger_rows"] > 0]
+    def _written(self, table: str) -> DataFrame | None:
+        """What committed runs wrote to ``table``: one scan that skips the folders of all other versions."""
+        versions = [version_of(c[table]) for c in self.commits() if c[table]]
         if not versions:
             return None
-        return self.spark.read.parquet(f"{self.folder}/ledger").filter(
-            F.col(VERSION_COLUMN).isin(versions) & F.col("file_window").isin(windows)
-        )
-
-    def write_run(self, run: int, partials: DataFrame, merged: DataFrame) -> None:
-        ledger = replace_table(merged, f"{self.folder}/ledger", partition_by=["file_window"],
-                               metrics={})
-        state = replace_table(partials, f"{self.folder}/state", metrics={})
-        replace_table(
-            self.spark.createDataFrame(
-                [(run, state["path"], ledger["path"], ledger["rows"])],
-                "run int, state string, ledger string, ledger_rows long",
-            ),
-            f"{self.folder}/commits",
-        )
+        return self.spark.read.parquet(f"{self.folder}/{table}").filter(F.col(VERSION_COLUMN).isin(versions))
+
+    def merged_lines(self, windows: list[str]) -> DataFrame | None:
+        """Line keys merged by committed runs; only the folders of the given file months are read."""
+        done = self._written("ledger")
+        return None if done is None else done.filter(F.col("file_window").isin(windows))
+
+    def new_deliveries(self, landed_files: DataFrame) -> DataFrame:
+        """(source_file, landed_at) of the deliveries that no committed run took, whenever they landed."""
+        listed = landed_files.select("source_file", "landed_at").filter("landed_at is not null")
+        done = self._written("deliveries")
+        return listed if done is None else listed.join(done, ["source_file", "landed_at"], "left_anti")
+
+    def write_run(self, run: int, partials: DataFrame, merged: DataFrame, deliveries: DataFrame | None) -> None:
+        def write(df: DataFrame, table: str, **options) -> str | None:
+            written = replace_table(df, f"{self.folder}/{table}", metrics={}, **options)
+            return written["path"] if written["rows"] or table == "state" else None
+
+        ledger = write(merged, "ledger", partition_by=["file_window"])
+        taken = None if deliveries is None else write(deliveries, "deliveries")
+        row = (run, write(partials, "state"), ledger, taken)
+        commit = self.spark.createDataFrame([row], "run int, state string, ledger string, deliveries string")
+        replace_table(commit.coalesce(1), f"{self.folder}/commits")
 
 
 def _file_window(source_file: F.Column) -> F.Column:
@@ -104,19 +113,23 @@ def _file_window(source_file: F.Column) -> F.Column:
 
 
 def merge_lines(
-    spark: SparkSession, lines: DataFrame, products: DataFrame, store: DailyMergeStore
+    spark: SparkSession,
+    lines: DataFrame,
+    products: DataFrame,
+    store: DailyMergeStore,
+    deliveries: DataFrame | None = None,
 ) -> int:
     """Merges landed lines into the stored daily partials; returns the run number.
 
+    ``deliveries`` are the landing-log entries that the lines came with.
     Lines already merged by a committed run (an earlier delivery of the same
     file, or a repeat of this run) are skipped, so repeating a run changes
     nothing. Only the ledger months named by this run's files are read.
     """
     run = store.next_run()
-    new = landed_lines(lines.select(*SALES_RAW.fieldNames())).withColumn(
-        "file_window", _file_window(F.col("source_file"))
-    )
-    windows = [r[0] for r in new.select("file_window").distinct().collect()]
+    window = _file_window(F.col("source_file")).alias("file_window")
+    windows = [r[0] for r in lines.select(window).distinct().collect()]
+    new = landed_lines(lines.select(*SALES_RAW.fieldNames())).select("*", window)
     done = store.merged_lines(windows)
     if done is not None:
         new = new.join(done.select(*LINE_KEY, "file_window"), [*LINE_KEY, "file_window"], "left_anti")
@@ -127,7 +140,7 @@ def merge_lines(
     delta = daily_partials(enriched)
     current = store.state()
     partials = delta if current is None else merge_daily_partials(current.unionByName(delta))
-    store.write_run(run, partials, new.select(*LINE_KEY, "file_window"))
+    store.write_run(run, partials, new.select(*LINE_KEY, "file_window"), deliveries)
     new.unpersist()
     return run
 
@@ -140,15 +153,15 @@ def merge_daily_sales_in_runs(
     folder: str,
     runs: int = 4,
 ) -> DataFrame:
-    """Catches the stored daily mart up with every landed file, run by run.
+    """Catches the stored daily mart up with what landed since the last call, run by run.
 
-    Deliveries are taken in ``landed_at`` order and cut into ``runs``
+    Deliveries that no earlier run took are taken in ``landed_at`` order and cut into ``runs``
     consecutive groups at approximate quantiles of their landing times; each
     group is one merge run over the lines of its files. Lines of files the
     landing log does not list are merged last. Returns the final stored mart.
     """
     store = DailyMergeStore(spark, folder)
-    deliveries = landed_files.select("source_file", F.col("landed_at").cast("double").alias("t"))
+    deliveries = store.new_deliveries(landed_files).withColumn("t", F.col("landed_at").cast("double"))
     probs = [i / runs for i in range(1, runs)]
     cuts = deliveries.agg(F.percentile_approx("t", probs, 10_000).alias("c")).first()["c"] or []
     bounds = [None, *sorted(set(cuts)), None]
@@ -158,10 +171,9 @@ def merge_daily_sales_in_runs(
             cond = cond & (F.col("t") > low)
         if high is not None:
             cond = cond & (F.col("t") <= high)
-        files = deliveries.filter(cond).select("source_file").distinct()
-        lines = raw.join(files, "source_file", "left_semi")
-        merge_lines(spark, lines, products, store)
-    listed = deliveries.select("source_file").distinct()
+        taken = deliveries.filter(cond).drop("t")
+        merge_lines(spark, raw.join(taken, "source_file", "left_semi"), products, store, taken)
+    listed = landed_files.filter("landed_at is not null").select("source_file").distinct()
     unlisted = raw.join(listed, "source_file", "left_anti")
     merge_lines(spark, unlisted, products, store)
     return stored_daily_mart(store)

@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.sources.tables import read_table_if_exists
 
+# Stored sales are sorted by these within a year, so that filters on them skip row groups.
+CLUSTER_ORDER = ["sale_date", "sku", "city", "channel"]
+
 
 @dataclass(frozen=True)
 class Layout:

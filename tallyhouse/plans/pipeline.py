@@ -21,10 +21,10 @@ from tallyhouse.config import DEFAULT_RULES, Rules
 from tallyhouse.operators import marts
 from tallyhouse.operators.cleaning import clean_products, clean_sales
 from tallyhouse.operators.enrich import enrich_sales
-from tallyhouse.plans.layout import Layout, read_if_exists
+from tallyhouse.plans.layout import CLUSTER_ORDER, Layout, read_if_exists
 from tallyhouse.schemas import PRODUCT_TEXT_COLUMNS, SALES_RAW
 from tallyhouse.sources.landing import landed_lines
-from tallyhouse.sources.tables import read_table, replace_table
+from tallyhouse.sources.tables import publish_version, read_table, replace_table
 
 RUN_LOG_SCHEMA = T.StructType(
     [
@@ -160,10 +160,10 @@ def load_bronze(
 def load_silver(spark: SparkSession, layout: Layout, rules: Rules = DEFAULT_RULES) -> RunLog:
     """Rebuilds cleaned products, cleaned sales and enriched sales from bronze.
 
-    Bronze already holds one row per line, so cleaning is a narrow pass with
-    no shuffle. Enrichment reads the stored cleaned tables back rather than
-    recomputing them; the enriched table is stored once, partitioned by
-    year, for every gold mart to read.
+    Bronze already holds one row per line, so the only shuffle of the sales is
+    the one that clusters them by date, product, city and channel within each
+    year. Enrichment reads the stored cleaned tables back rather than
+    recomputing them; the enriched table is stored once for every gold mart.
     """
     log = RunLog()
     loaded = F.current_timestamp()
@@ -184,7 +184,9 @@ def load_silver(spark: SparkSession, layout: Layout, rules: Rules = DEFAULT_RULE
     log.record(
         "silver",
         SILVER_SALES,
-        lambda: replace_table(cleaned, layout.silver(SILVER_SALES), partition_by=["sale_year"]),
+        lambda: replace_table(
+            cleaned, layout.silver(SILVER_SALES), partition_by=["sale_year"], sort_by=CLUSTER_ORDER
+        ),
     )
 
     stored_clean = read_table(spark, layout.silver(SILVER_SALES))
@@ -194,7 +196,7 @@ def load_silver(spark: SparkSession, layout: Layout, rules: Rules = DEFAULT_RULE
         "silver",
         SILVER_ENRICHED,
         lambda: replace_table(
-            enriched, layout.silver(SILVER_ENRICHED), partition_by=["sale_year"]
+            enriched, layout.silver(SILVER_ENRICHED), partition_by=["sale_year"], sort_by=CLUSTER_ORDER
         ),
     )
     return log
@@ -223,18 +225,25 @@ def load_gold(spark: SparkSession, layout: Layout, concurrent: int = 4) -> RunLo
 
     The marts are independent reads of the enriched table, so their writes
     are submitted as concurrent Spark jobs (``concurrent`` at a time); the
-    small final stages of one mart then overlap the scans of another. All
-    writes are awaited, and the first failure is raised.
+    small final stages of one mart then overlap the scans of another. The new
+    marts become current together once all are written; after a failure, which
+    is raised, the earlier ones all stay.
     """
     marts_to_write = build_marts(read_enriched(spark, layout))
     logs = {name: RunLog() for name in marts_to_write}
+    versions = []
 
-    def write(name: str) -> None:
-        logs[name].record("gold", name, lambda: replace_table(marts_to_write[name], layout.gold(name)))
+    def write(name: str) -> int:
+        written = replace_table(marts_to_write[name], layout.gold(name), metrics={}, publish=False)
+        versions.append(written["path"])
+        return written["rows"]
 
     with ThreadPoolExecutor(max_workers=max(1, concurrent)) as pool:
-        for future in [pool.submit(write, name) for name in marts_to_write]:
+        running = [pool.submit(logs[n].record, "gold", n, lambda n=n: write(n)) for n in marts_to_write]
+        for future in running:
             future.result()
+    for version in versions:
+        publish_version(spark, version)
     log = RunLog()
     for name in marts_to_write:
         log.extend(logs[name])

@@ -7,7 +7,7 @@ as text.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -60,7 +60,7 @@ def landed_lines(raw: DataFrame) -> DataFrame:
 NULL_MARKER = "\u0000"
 
 
-def read_text_csv(spark: SparkSession, path: str, columns) -> DataFrame:
+def read_text_csv(spark: SparkSession, path: str, columns, line_breaks: bool = True) -> DataFrame:
     """A headed, comma-separated export read into text columns without loss.
 
     Handles a UTF-8 byte-order mark, CRLF line ends and fields quoted with
@@ -70,7 +70,8 @@ def read_text_csv(spark: SparkSession, path: str, columns) -> DataFrame:
     read as NULL while a quoted empty field stays empty text (the null
     marker is set to a NUL character, which text exports never contain, so
     the two are told apart); spaces inside fields are kept. A malformed line
-    fails the read instead of being dropped.
+    fails the read instead of being dropped. Fields may hold line breaks;
+    without ``line_breaks`` they may not, and many tasks share a large file.
     """
     schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
     return (
@@ -79,7 +80,7 @@ def read_text_csv(spark: SparkSession, path: str, columns) -> DataFrame:
         .option("encoding", "UTF-8")
         .option("quote", '"')
         .option("escape", '"')
-        .option("multiLine", True)
+        .option("multiLine", line_breaks)
         .option("nullValue", NULL_MARKER)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
@@ -99,17 +100,27 @@ def read_sales_csv(spark: SparkSession, path: str, columns=SALES_TEXT_COLUMNS) -
     Use ``with_line_keys`` to give such an export the (source_file, line_no)
     key the rest of the pipeline expects.
     """
-    return read_text_csv(spark, path, columns)
+    return read_text_csv(spark, path, columns, line_breaks=False)
 
 
 def with_line_keys(df: DataFrame) -> DataFrame:
-    """Adds ``source_file`` (the file each row came from) and a ``line_no``.
+    """Adds ``source_file`` (the name of each row's file) and ``line_no`` (its number in it, from 1).
 
-    Line numbers are unique within a file but not dense: they come from
-    ``monotonically_increasing_id``, computed where the rows are read.
+    For rows straight from a file reader. Each task numbers the records of its
+    part of a file, and the records of the parts before are added, so the
+    numbers do not depend on how the file was split.
     """
-    return df.select(
-        F.input_file_name().alias("source_file"),
-        F.monotonically_increasing_id().alias("line_no"),
+    part = ["_path", "_start"]
+    read = df.select(
+        F.col("_metadata.file_path").alias("_path"),
+        F.col("_metadata.file_block_start").alias("_start"),
+        F.col("_metadata.file_name").alias("source_file"),
+        F.monotonically_increasing_id().alias("_place"),
         *df.columns,
     )
+    parts = read.groupBy(*part).agg(F.min("_place").alias("first"), F.count(F.lit(1)).alias("n"))
+    earlier = Window.partitionBy("_path").orderBy("_start").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.coalesce(F.sum("n").over(earlier), F.lit(0))
+    shifts = parts.select(*part, (before - F.col("first") + 1).alias("shift"))
+    line_no = (F.col("_place") + F.col("shift")).alias("line_no")
+    return read.join(shifts, part).select("source_file", line_no, *df.columns)

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -35,6 +36,7 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 VERSION_COLUMN = "version"
+COMPLETE = "_SUCCESS"  # the marker that Spark leaves in a finished write
 
 
 def new_version_path(path: str) -> str:
@@ -53,24 +55,30 @@ def version_of(version_path: str) -> str:
     return version_path.rstrip("/").rsplit(f"{VERSION_COLUMN}=", 1)[1]
 
 
-def committed_versions(spark: SparkSession, path: str) -> list[str]:
-    """Complete versions of the table at ``path``, oldest first."""
+def _newest_first(spark: SparkSession, path: str) -> Iterator[str]:
+    """Complete versions of the table at ``path``; each is checked only when asked for."""
     fs, hpath = _hadoop_path(spark, path)
     if not fs.exists(hpath):
-        return []
-    jvm = spark.sparkContext._jvm
-    found = []
-    for status in fs.listStatus(hpath):
-        child = status.getPath()
-        if status.isDirectory() and child.getName().startswith(f"{VERSION_COLUMN}="):
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(child, "_SUCCESS")):
-                found.append((child.getName(), child.toString()))
-    return [full for _, full in sorted(found)]
+        return
+    folders = [status.getPath().toString() for status in fs.listStatus(hpath)]
+    for folder in sorted(folders, reverse=True):
+        if f"/{VERSION_COLUMN}=" in folder and path_exists(spark, f"{folder}/{COMPLETE}"):
+            yield folder
+
+
+def committed_versions(spark: SparkSession, path: str) -> list[str]:
+    """Complete versions of the table at ``path``, oldest first."""
+    return list(_newest_first(spark, path))[::-1]
 
 
 def latest_version(spark: SparkSession, path: str) -> str | None:
-    versions = committed_versions(spark, path)
-    return versions[-1] if versions else None
+    return next(_newest_first(spark, path), None)
+
+
+def publish_version(spark: SparkSession, version_path: str) -> None:
+    """Completes a version that ``replace_table`` wrote with ``publish=False``."""
+    fs, marker = _hadoop_path(spark, f"{version_path}/{COMPLETE}")
+    fs.createNewFile(marker)
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
@@ -96,6 +104,7 @@ def replace_table(
     partition_by: list[str] | None = None,
     sort_by: list[str] | None = None,
     metrics: dict[str, Column] | None = None,
+    publish: bool = True,
 ) -> int | dict:
     """Writes ``df`` as Parquet at ``path``, replacing earlier contents.
 
@@ -110,6 +119,8 @@ def replace_table(
     of rows written, counted while writing. With ``metrics`` (name ->
     aggregate expression), returns a dict holding ``rows``, ``path`` (the
     version written) and each metric, all observed in the same single pass.
+    Without ``publish``, the earlier version stays current until
+    ``publish_version`` is called, so that several tables can change together.
     """
     obs = Observation("written")
     exprs = [F.count(F.lit(1)).alias("rows")]
@@ -120,6 +131,7 @@ def replace_table(
         # Counted after this step: finding the ranges reads the rows once more.
         out = out.repartitionByRange(*[F.col(c) for c in keys]).sortWithinPartitions(*keys)
     writer = out.observe(obs, *exprs).write.mode("errorifexists")
+    writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", publish)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     target = new_version_path(path)

@@ -85,10 +85,10 @@ def start_bronze_ingest(
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         log = BatchLog(batch.sparkSession, bronze_dir, _BRONZE_COMMITS)
-        done = log.committed()
-        if any(r["batch"] == batch_id for r in done):
+        last = log.newest()
+        if last and last["batch"] >= batch_id:
             return
-        base = max((r["high_water"] for r in done if r["batch"] < batch_id), default=-1) + 1
+        base = last["high_water"] + 1 if last else 0
         out = batch.withColumns(
             {
                 "_row_id": F.monotonically_increasing_id() + F.lit(base),
@@ -200,7 +200,8 @@ def start_anomaly_alerts(
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         log = BatchLog(batch.sparkSession, alerts_dir, _ALERT_COMMITS)
-        if log.is_committed(batch_id):
+        last = log.newest()
+        if last and last["batch"] >= batch_id:
             return
         written = replace_table(batch, f"{alerts_dir}/alerts", metrics={})
         log.commit(batch=batch_id, alerts=written["path"], rows=written["rows"])

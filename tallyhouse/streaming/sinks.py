@@ -1,10 +1,10 @@
 """Exactly-once ``foreachBatch`` sinks that never delete.
 
 Each micro-batch writes its output as new table versions and then records a
-commit row naming them, keyed by batch id. A batch whose commit row exists
-is skipped when Spark replays it after a restart (Spark hands a replayed
-batch id the same input), and versions written by a batch that failed before
-committing are never read. Readers only follow commit rows.
+commit row naming them, keyed by batch id. Spark replays only the last batch
+after a restart, with the same id and input, so a batch is skipped if the newest
+commit row has its id or a later one. Versions written by a batch that failed
+before committing are never read. Readers only follow commit rows.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tallyhouse.sources.tables import (
     VERSION_COLUMN,
     committed_versions,
+    latest_version,
     replace_table,
     version_of,
 )
@@ -47,8 +48,10 @@ class BatchLog:
             first.setdefault(r["batch"], r)
         return [first[b] for b in sorted(first)]
 
-    def is_committed(self, batch_id: int) -> bool:
-        return any(r["batch"] == batch_id for r in self.committed())
+    def newest(self) -> dict | None:
+        """The commit row of the last batch: all that the next batch reads, however long the log is."""
+        version = latest_version(self.spark, self._commits)
+        return self.spark.read.schema(self.schema).parquet(version).first().asDict() if version else None
 
     def commit(self, **values) -> None:
         replace_table(self.spark.createDataFrame([values], self.schema).coalesce(1), self._commits)

@@ -59,11 +59,9 @@ def process_batch(
     """One micro-batch of the watermarked daily mart; see the module notes."""
     spark = batch.sparkSession
     log = BatchLog(spark, folder, _COMMITS)
-    done = log.committed()
-    if any(r["batch"] == batch_id for r in done):
+    prev = log.newest()
+    if prev and prev["batch"] >= batch_id:
         return
-    before = [r for r in done if r["batch"] < batch_id]
-    prev = before[-1] if before else None
     watermark = prev["watermark"] if prev else None
     cleaned = clean_sales(landed_lines(batch), deduplicate=False).cache()
 

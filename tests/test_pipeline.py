@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse import jobs
 from tallyhouse.operators.enrich import ENRICHED_COLUMNS
-from tallyhouse.plans import checks, pipeline
+from tallyhouse.plans import checks, incremental, pipeline
 from tallyhouse.plans.incremental import merge_daily_sales_in_runs
 from tallyhouse.plans.layout import Layout
 from tallyhouse.sources.tables import latest_version, read_table
@@ -114,3 +114,39 @@ def test_a_failed_layer_raises_and_leaves_later_layers_unwritten(spark, scratch)
     for name in pipeline.GOLD_MARTS:
         with pytest.raises(FileNotFoundError):
             read_table(spark, layout.gold(name))
+
+
+def test_a_failed_mart_leaves_every_mart_as_it_was(spark, data_dir, scratch, monkeypatch):
+    _refresh(spark, data_dir, scratch)
+    layout, build = Layout(scratch), pipeline.build_marts
+    before = {n: latest_version(spark, layout.gold(n)) for n in pipeline.GOLD_MARTS}
+
+    def with_a_failing_mart(enriched):
+        marts = build(enriched)
+        failing = marts["city_performance"].withColumn("city", F.raise_error(F.lit("made to fail")).cast("string"))
+        return marts | {"city_performance": failing}
+
+    monkeypatch.setattr(pipeline, "build_marts", with_a_failing_mart)
+    with pytest.raises(Exception, match="made to fail"):
+        pipeline.load_gold(spark, layout)
+    assert {n: latest_version(spark, layout.gold(n)) for n in pipeline.GOLD_MARTS} == before
+
+
+def test_a_later_merge_reads_only_new_deliveries(spark, data_dir, scratch, monkeypatch):
+    raw, products = jobs.raw_sales(spark, data_dir), jobs.raw_products(spark, data_dir)
+    landed = jobs.landed_log(spark, data_dir)
+    oldest = landed.agg(F.min_by("source_file", "landed_at")).first()[0]
+    others = ~F.col("source_file").eqNullSafe(oldest)
+    merge_daily_sales_in_runs(spark, raw.filter(others), products, landed.filter(others), scratch, runs=1)
+
+    read, merge = set(), incremental.merge_lines
+
+    def noting_files(spark, lines, products, store, deliveries=None):
+        if deliveries is not None:
+            read.update(r[0] for r in lines.select("source_file").distinct().collect())
+        return merge(spark, lines, products, store, deliveries)
+
+    monkeypatch.setattr(incremental, "merge_lines", noting_files)
+    merged = merge_daily_sales_in_runs(spark, raw, products, landed, scratch, runs=1)
+    assert read == {oldest}
+    assert not diff(merged.collect(), jobs.daily_sales(spark, data_dir).select(*merged.columns).collect())

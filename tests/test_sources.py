@@ -54,3 +54,19 @@ def test_sales_csv_reads_as_text_and_cleans(spark, scratch):
     assert sorted(map(tuple, raw.collect()), key=str) == sorted(rows, key=str)
     cleaned = clean_sales(with_line_keys(raw)).collect()
     assert sorted((r.sku, r.city) for r in cleaned) == [("SKU0001", "Halvoy, Old Quay"), ("SKU0005", "Unknown")]
+
+
+def test_line_numbers_do_not_depend_on_how_a_file_is_split(spark, scratch):
+    path = os.path.join(scratch, "tills_20230401.csv")
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write("city,sku\n" + "".join(f"Mirrowen,{i}\n" for i in range(1, 3001)))
+    whole = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8k")
+    try:
+        raw = read_sales_csv(spark, path, ["city", "sku"])
+        assert raw.rdd.getNumPartitions() > 3
+        rows = with_line_keys(raw).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", whole)
+    assert len(rows) == 3000 and {r.source_file for r in rows} == {"tills_20230401.csv"}
+    assert all(r.line_no == int(r.sku) for r in rows)

@@ -36,6 +36,33 @@ CODES = 128
 SYMBOLS = 66  # characters that keys are made of
 SMOOTHING = 10.0  # in pairs
 BLOCK = 256
+LEAST_DISTINCT = 8  # different characters; rulers and repeated marks have fewer
+LONGEST_NAME = 200  # of those that the models learn from
+NAME = (
+    "^[_/=+-]*([A-Z]?[a-z]+|[A-Z]+|[0-9]{1,4})([_/=+-]+([A-Z]?[a-z]+|[A-Z]+|[0-9]{1,4}))+[_/=+-]*$"
+    "|^[A-Z]?[a-z]{2,}([A-Z][a-z]{2,})+$"
+)
+COMMON_WORDS = """
+    access account action active address admin agent alert amount answer array article asset author backup balance
+    batch binary block board branch browser buffer build button cache calendar category center change channel chart
+    check child client clock cluster code collection color column command comment common company config connection
+    contact content context control copy count country create currency current customer data database date debug
+    default delete delivery detail device digest direct display document domain download driver east edit element
+    email empty enable encode engine entry error event example export factory feature field file filter first flag
+    folder format frame function gallery general global graph group handler header health height helper history
+    home image import index info input install integer item journal json keyboard label language last layout length
+    level library license link list local location login logo machine main manager market master match media member
+    memory menu message method metric mobile model module monitor month mouse name network news next node notice
+    number object office online option order output owner package page panel parent parser partner path payment
+    phone picture player plugin point policy position post power preview price print private process product
+    profile project property public quality query question queue quick random range read record region release
+    remote report request reset resource response result return review role route rule sample schedule schema
+    science screen script search section select sequence server service session setting shadow share signal simple
+    size source space stack start state static status storage store stream string style subject submit summary
+    support switch symbol system table target task team template test text theme thread time title topic total
+    track transfer type unit update upload user utility value vector version video view virtual volume warning
+    water website weight widget width window world write year zone
+"""
 
 
 @dataclass(frozen=True)
@@ -110,19 +137,28 @@ def _candidates(text: Column, rules: SecretRules) -> tuple[str, Column]:
     return pattern, F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
 
 
-def labelled_strings(docs: DataFrame, text_col: str = "text", rules: SecretRules = SecretRules()) -> DataFrame:
-    """(value, secret): long strings of the texts, labelled by whether a fixed pattern takes them."""
-    text = F.coalesce(F.col(text_col), F.lit(""))
-    value = F.explode(_candidates(text, rules)[1]).alias("value")
-    known = F.col("value").rlike("^(AKIA[A-Z0-9]{16,}|[0-9a-f]{24,})$")
-    assigned = F.filter(
-        F.regexp_extract_all(text, F.lit(PATTERNS[0][1]), F.lit(2)), lambda m: F.length(m) >= rules.least_length
-    )
-    strings = docs.select(value).select("value", known.alias("secret"))
-    holds_name = text.rlike(PATTERNS[0][1])
-    return strings.unionByName(
-        docs.filter(holds_name).select(F.explode(assigned).alias("value"), F.lit(True).alias("secret"))
-    )
+def _common_names() -> list[str]:
+    """Pairs of common words in the ways that names are written, some with numbers."""
+    words, made = COMMON_WORDS.split(), []
+    for k, word in enumerate(words):
+        for step in (1, 7, 31):
+            parts = [word, words[(k + step) % len(words)], words[(k + 2 * step) % len(words)]]
+            titled = "".join(x.title() for x in parts)
+            made += ["_".join(parts), "-".join(parts), "/" + "/".join(parts), "_".join(parts).upper(), titled, word + titled]
+        made += [f"{word}-{2000 + k % 30}-{k % 12 + 1:02}-{k % 28 + 1:02}", f"{word}_{k * 7919}", f"{word}{k % 10}={k * k * 104729}"]
+    return made
+
+
+def ordinary_strings(docs: DataFrame, text_col: str = "text", rules: SecretRules = SecretRules()) -> DataFrame:
+    """(value, secret = false): names of common words, and the long names of the texts, each once.
+
+    A string of a text is a name only if its separators or capitals cut it into
+    whole words and short numbers, which random strings hardly ever allow.
+    """
+    common = docs.sparkSession.range(1).select(F.explode(F.split(F.lit(" ".join(_common_names())), " ")).alias("value"))
+    strings = docs.select(F.explode(_candidates(F.coalesce(F.col(text_col), F.lit("")), rules)[1]).alias("value"))
+    names = strings.filter((F.length("value") <= LONGEST_NAME) & F.col("value").rlike(NAME))
+    return common.unionByName(names).distinct().withColumn("secret", F.lit(False))
 
 
 def _codes(value: Column) -> Column:
@@ -167,7 +203,8 @@ def secret_spans(text: Column, ratio: list[float], rules: SecretRules = SecretRu
 
     def is_random(value: Column) -> Column:
         total = F.aggregate(_steps(value), F.lit(0.0), lambda a, step: a + F.get(table, step))
-        return total >= rules.least_ratio
+        varied = F.size(F.array_distinct(F.split(value, ""))) >= LEAST_DISTINCT
+        return varied & (total >= rules.least_ratio)
 
     pattern, candidates = _candidates(text, rules)
     verdicts = F.transform(candidates, is_random)
@@ -186,11 +223,11 @@ def scan_secrets(
 ) -> DataFrame:
     """``docs`` with an array column ``out`` of secrets: start, stop (code points) and kind.
 
-    The models are trained from ``labelled`` (value, secret), or without it from
-    the strings of all texts, labelled by the fixed patterns. Null texts count
-    as empty; repeated rows are scanned alike.
+    The models are trained from ``labelled`` (value, secret). Without it, all key
+    characters are equally likely in random strings, and ``ordinary_strings`` are
+    the identifiers. Null texts count as empty; repeated rows are scanned alike.
     """
-    ratio = train_ratio(labelled_strings(docs, text_col, rules) if labelled is None else labelled)
+    ratio = train_ratio(ordinary_strings(docs, text_col, rules) if labelled is None else labelled)
     return docs.withColumn(out, secret_spans(F.coalesce(F.col(text_col), F.lit("")), ratio, rules))
 
 

@@ -53,6 +53,21 @@ def test_models_tell_random_strings_from_identifiers(spark):
     assert not any(hits[i] for i in range(100, 200))
 
 
+def test_bare_keys_are_found_without_labels(spark):
+    draw = random.Random(3)  # all keys are made up for the test
+    base62, base64 = string.ascii_letters + string.digits, string.ascii_letters + string.digits + "+/"
+    make = lambda letters, n: "".join(draw.choices(letters, k=n))
+    keys = [make(base62, 40) for _ in range(100)] + [make(base64, 43) + "=" for _ in range(100)]
+    keys += ["ghp_" + make(base62, 36) for _ in range(100)] + [make("0123456789ABCDEF", 40) for _ in range(100)]
+    names = ["customer_delivery_addresses", "/assets/gallery/thumbnails/2024/05", "AbstractConnectionFactoryBean"]
+    names += ["MAX_UPLOAD_RETRY_SECONDS", "-" * 40, "=-" * 20, "12345678901234567890", "Donaudampfschifffahrtsgesellschaft"]
+    docs = spark.createDataFrame([(i, f"see {v} there") for i, v in enumerate(keys + names)], "doc_id int, text string")
+    masked = {r.doc_id: r.text for r in mask_secrets(docs).collect()}
+    for kind in range(0, 400, 100):
+        assert sum(masked[i] == "see [secret] there" for i in range(kind, kind + 100)) >= 98
+    assert [masked[400 + i] for i in range(len(names))] == [f"see {v} there" for v in names]
+
+
 def test_masking_changes_only_secrets(spark):
     rows = [(1, "a token=abcdef12 b"), (2, "clean"), (None, None), (4, ""), (4, "")]
     docs = spark.createDataFrame([(i, t, 1) for i, t in rows], "doc_id long, text string, secrets int")

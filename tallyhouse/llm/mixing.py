@@ -1,24 +1,34 @@
 """Mixing sources to target weights by proportionate-fair (Pfair) scheduling.
 
-The rows of each source are cut into blocks. A source with weight w releases
-its block i at slot floor(i / w) and must place it before slot ceil((i + 1) / w);
-the earliest deadline goes first. At every slot each source is then less than
-one block away from its share. With weights in whole parts of a period the
-schedule repeats, so one period is planned and all rows find their slot by
-arithmetic. When a source has run out, the others go on in their proportions.
+The rows of each source are cut into blocks, and one block is placed at each slot.
+The ideal is a flow in which all sources with blocks left advance at once, in
+proportion to their exact weights. A block is released at the slot in which the
+flow begins it and is due by the slot in which the flow completes it; of the released
+blocks, the one due first is placed. So at every slot of the whole run each source is
+less than one block away from its share, also after others have run out.
+
+Only the sizes of the sources are needed to place the blocks. The places form a
+table that is joined to the rows.
 """
 
 from __future__ import annotations
 
 import heapq
-import json
 from bisect import bisect_left
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate, islice
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tallyhouse.llm.tables import free_name, number_rows
+from tallyhouse.llm.tables import free_name, number_rows, stored
+from tallyhouse.plans.workspace import run_folder
+
+UNIT = 1 << 40  # parts that the largest weight is cut into, to count in whole numbers
+BATCH = 1 << 20  # blocks written at a time
 
 MOST_SOURCES = 256
 
@@ -28,57 +38,55 @@ class MixRules:
     """``temper``: power of a source's size that gives its weight where none is set."""
 
     block_rows: int = 100
-    period: int = 1000
     temper: float = 0.5
 
 
-def whole_parts(weights: dict, period: int) -> dict:
-    """Weights as whole parts of ``period``, one at least, by largest remainder."""
-    total = sum(weights.values())
-    exact = {s: w / total * (period - len(weights)) for s, w in weights.items()}
-    parts = {s: 1 + int(x) for s, x in exact.items()}
-    by_rest = sorted(exact, key=lambda s: (int(exact[s]) - exact[s], str(s)))
-    for s in by_rest[: period - sum(parts.values())]:
-        parts[s] += 1
-    return parts
-
-
-def one_period(parts: dict) -> dict[object, list[int]]:
-    """The slots that each source gets in one period: earliest deadline among released blocks."""
-    period = sum(parts.values())
-    places: dict[object, list[int]] = {s: [] for s in parts}
-    waiting = [(0, k, s) for k, s in enumerate(parts)]
-    ready: list = []
-    for slot in range(period):
-        while waiting and waiting[0][0] <= slot:
-            _, k, s = heapq.heappop(waiting)
-            heapq.heappush(ready, (-(-(len(places[s]) + 1) * period // parts[s]), k, s))
-        _, k, s = heapq.heappop(ready)
-        places[s].append(slot)
-        heapq.heappush(waiting, (len(places[s]) * period // parts[s], k, s))
-    return places
-
-
-def plan(blocks: dict, weights: dict, period: int) -> list[dict]:
-    """Where the blocks of each source go: a row for each source and phase.
-
-    A phase ends when a source has placed its last block. Block b of a phase
-    lies at ``slot + b // len(places) * period + places[b % len(places)]``.
-    """
-    left, first, slot, rows = dict(blocks), dict.fromkeys(blocks, 0), 0, []
-    while left:
-        places = one_period(whole_parts({s: weights[s] for s in left}, period))
-        end = min((n - 1) // len(places[s]) * period + places[s][(n - 1) % len(places[s])] + 1 for s, n in left.items())
-        for s in list(left):
-            taken = end // period * len(places[s]) + bisect_left(places[s], end % period)
-            if taken:
-                rows.append({"source": s, "first": first[s], "taken": taken, "slot": slot, "places": places[s]})
-            first[s] += taken
-            left[s] -= taken
-            if not left[s]:
-                del left[s]
-        slot += end
-    return rows
+def place_blocks(blocks: list[int], weights: list[float]) -> Iterator[tuple[int, int]]:
+    """(source, block) for each slot; sources are numbered as in the lists."""
+    largest = max(weights, default=1)
+    parts = [max(1, round(w / largest * UNIT)) for w in weights]
+    order = sorted(range(len(blocks)), key=lambda s: blocks[s] / parts[s])
+    ends = [blocks[s] / parts[s] for s in order]  # when the flow has used up each source
+    done = [0, *accumulate(blocks[s] for s in order)]
+    active = [*accumulate((parts[s] for s in reversed(order)), initial=0)][::-1]
+
+    def flow(s: int, block: int) -> tuple[int, int]:
+        """Slots, rounded down and up, that the flow has filled when it reaches the start of a block."""
+        k = min(bisect_left(ends, block / parts[s]), len(ends) - 1)
+        # All sources from k on have advanced by block / parts[s] of their parts.
+        filled = active[k] * block
+        return done[k] + filled // parts[s], done[k] - (-filled // parts[s])
+
+    waiting = [(0, s, 0) for s in range(len(blocks)) if blocks[s]]
+    ready: list[tuple[int, int, int]] = []
+    slot = 0
+    while waiting or ready:
+        while waiting and (waiting[0][0] <= slot or not ready):
+            _, s, block = heapq.heappop(waiting)
+            heapq.heappush(ready, (flow(s, block + 1)[1], s, block))
+        _, s, block = heapq.heappop(ready)
+        yield s, block
+        if block + 1 < blocks[s]:
+            heapq.heappush(waiting, (flow(s, block + 1)[0], s, block + 1))
+        slot += 1
+
+
+def block_slots(sizes: DataFrame, weights: dict, rules: MixRules) -> DataFrame:
+    """The stored table (source, block, slot) of all blocks, from (source, n): the rows of each source."""
+    spark, found = sizes.sparkSession, sizes.orderBy("source").toArrow()
+    names, rows = found["source"].combine_chunks(), found["n"].to_pylist()
+    targets = [weights.get(s, n**rules.temper) for s, n in zip(names.to_pylist(), rows)]
+    placed = place_blocks([-(-n // rules.block_rows) for n in rows], targets)
+    made = T.StructType([sizes.schema["source"], T.StructField("block", T.LongType()), T.StructField("slot", T.LongType())])
+    path, first = run_folder(spark, "block-slots"), 0
+    while True:
+        part = list(islice(placed, BATCH))
+        columns = [names.take(pa.array([s for s, _ in part], pa.int64())), pa.array([b for _, b in part], pa.int64())]
+        columns.append(pa.array(range(first, first + len(part)), pa.int64()))
+        spark.createDataFrame(pa.table(columns, made.names), made).coalesce(1).write.mode("append").parquet(path)
+        first += len(part)
+        if len(part) < BATCH:
+            return spark.read.schema(made).parquet(path)
 
 
 def mix_sources(
@@ -94,30 +102,20 @@ def mix_sources(
     ``weights`` maps sources to positive target weights by rows; sources without
     one get their size to the power ``rules.temper``, scaled alike. Null is a
     source of its own. Every row appears once; within a source the order is a
-    fixed shuffle by id. At most ``MOST_SOURCES`` sources can be mixed, which
-    bounds the plan that every task gets; more raise an error.
+    fixed shuffle by id, so the same rows always get the same slots.
     """
-    sizes = docs.groupBy(source_col).count().limit(MOST_SOURCES + 1).collect()
-    if len(sizes) > MOST_SOURCES:
-        raise ValueError(f"more than {MOST_SOURCES} sources in {source_col}; group them first")
-    counts = {r[0]: r[1] for r in sorted(sizes, key=lambda r: (r[0] is None, str(r[0])))}
-    targets = {s: (weights or {}).get(s, n**rules.temper) for s, n in counts.items()}
-    if min(targets.values(), default=1) <= 0:
+    if min((weights or {}).values(), default=1) <= 0:
         raise ValueError("target weights must be positive")
-    period = max(rules.period, 10 * len(counts))
-    blocks = {s: -(-n // rules.block_rows) for s, n in counts.items()}
-    schema = "array<struct<source:string,first:long,taken:long,slot:long,places:array<int>>>"
-    phases = docs.sparkSession.range(1).select(
-        F.inline(F.from_json(F.lit(json.dumps(plan(blocks, targets, period), default=str)), schema))
-    )
+    sizes = stored(docs.groupBy(F.col(source_col).alias("source")).agg(F.count(F.lit(1)).alias("n")), "source-sizes")
+    if sizes.count() > MOST_SOURCES:
+        raise ValueError(f"more than {MOST_SOURCES} sources in {source_col}; group them first")
+    slots = block_slots(sizes, weights or {}, rules)
+    rows = sizes.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     number = free_name(docs, "row_in_source")
-    numbered = number_rows(docs, source_col, [id_col], number, sum(counts.values()))
-    phases = phases.select(*(F.col(c).alias(f"{number}_{c}") for c in phases.columns))
-    source, first, taken, slot, places = (F.col(c) for c in phases.columns)
-    block = F.floor(F.col(number) / rules.block_rows)
-    here = source.eqNullSafe(F.col(source_col).cast("string")) & (block >= first) & (block < first + taken)
-    at = block - first
-    placed = slot + F.floor(at / F.size(places)) * period + F.get(places, (at % F.size(places)).cast("int"))
-    mixed = numbered.join(F.broadcast(phases), here).withColumn(slot_col, placed.cast("long"))
+    numbered = number_rows(docs, source_col, [id_col], number, rows)
+    slots = slots.select(*(F.col(c).alias(f"{number}_{c}") for c in slots.columns))
+    source, block, slot = (F.col(c) for c in slots.columns)
+    here = source.eqNullSafe(F.col(source_col)) & (block == F.floor(F.col(number) / rules.block_rows))
+    mixed = numbered.join(slots, here).withColumn(slot_col, slot)
     ordered = mixed.select(*docs.columns, slot_col, number).repartitionByRange(slot_col, number)
     return ordered.sortWithinPartitions(slot_col, number).drop(number)

@@ -37,19 +37,21 @@ def number_rows(df: DataFrame, by: str, order: list[str], name: str, rows: int)
     of those before it, so that a value holding most rows still spreads over
     many tasks. ``rows`` is the approximate number of rows.
     """
-    bucket, size, before = (free_name(df, x) for x in ("bucket", "bucket_rows", "rows_before"))
+    bucket, size, before, value = (free_name(df, x) for x in ("bucket", "bucket_rows", "rows_before", "in_array"))
     buckets = max(1, math.isqrt(rows))
     spread = df.withColumn(bucket, F.pmod(F.xxhash64(*order), F.lit(buckets)).cast("int"))
-    within = Window.partitionBy(by, bucket).orderBy(F.xxhash64(F.lit(1), *order), *order)
-    earlier = Window.partitionBy(by).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
+    # Arrays of one null are equal, so the join below finds the rows where the window has put them.
+    spread = spread.withColumn(value, F.array(by))
+    within = Window.partitionBy(value, bucket).orderBy(F.xxhash64(F.lit(1), *order), *order)
+    earlier = Window.partitionBy(value).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
-        spread.groupBy(by, bucket)
+        spread.groupBy(value, bucket)
         .agg(F.count(F.lit(1)).alias(size))
         .withColumn(before, F.coalesce(F.sum(size).over(earlier), F.lit(0)))
-        .select(F.col(by).alias(f"{by}__"), F.col(bucket).alias(f"{bucket}__"), before)
+        .select(F.col(value).alias(f"{value}__"), F.col(bucket).alias(f"{bucket}__"), before)
     )
     numbered = spread.withColumn(name, F.row_number().over(within) - 1)
-    same = numbered[by].eqNullSafe(offsets[f"{by}__"]) & (numbered[bucket] == offsets[f"{bucket}__"])
+    same = (numbered[value] == offsets[f"{value}__"]) & (numbered[bucket] == offsets[f"{bucket}__"])
     return numbered.join(offsets, same).select(
         *df.columns, (F.col(name) + F.col(before)).cast("long").alias(name)
     )

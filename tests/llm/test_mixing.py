@@ -4,30 +4,40 @@ from __future__ import annotations
 
 import random
 from collections import Counter
+from fractions import Fraction
 
 import pytest
 
-from tallyhouse.llm.mixing import MixRules, mix_sources, one_period, plan, whole_parts
+from tallyhouse.llm.mixing import MixRules, mix_sources, place_blocks
 
 
-def test_each_source_is_less_than_a_block_off():
+def shares(blocks, weights, slots):
+    """Blocks of each source in the first ``slots`` by exact weights, where others fill in for used-up sources."""
+    share, left = [Fraction(0)] * len(blocks), Fraction(slots)
+    active = [s for s, n in enumerate(blocks) if n]
+    while left and active:
+        total = sum(Fraction(weights[s]) for s in active)
+        step = min(left, *((blocks[s] - share[s]) * total / Fraction(weights[s]) for s in active))
+        for s in active:
+            share[s] += step * Fraction(weights[s]) / total
+        left -= step
+        active = [s for s in active if share[s] < blocks[s]]
+    return share
+
+
+def test_each_source_is_less_than_a_block_off_its_weight():
     draw = random.Random(4)
+    cases = [([50_000] + [3000] * 20, [0.5] + [0.025] * 20), ([2500, 37, 1], [1.0, 5.0, 0.1])]
     for n in (1, 2, 3, 20):
-        parts = whole_parts({f"s{i}": draw.random() ** 3 + 1e-4 for i in range(n)}, 1000)
-        places = one_period(parts)
-        assert sorted(x for p in places.values() for x in p) == list(range(1000)) and sum(parts.values()) == 1000
-        for s, p in places.items():
-            for slot in range(1001):
-                assert abs(sum(x < slot for x in p) - parts[s] * slot / 1000) < 1
-
-
-def test_plan_places_every_block_once():
-    blocks = {"a": 2500, "b": 37, None: 1}
-    taken = []
-    for row in plan(blocks, {"a": 1.0, "b": 5.0, None: 0.1}, 100):
-        p = row["places"]
-        taken += [row["slot"] + b // len(p) * 100 + p[b % len(p)] for b in range(row["taken"])]
-    assert sorted(taken) == list(range(2538))
+        cases.append(([draw.randint(1, 2000) for _ in range(n)], [draw.random() ** 3 + 1e-4 for _ in range(n)]))
+    for blocks, weights in cases:
+        placed = [0] * len(blocks)
+        for slot, (s, block) in enumerate(place_blocks(blocks, weights), 1):
+            assert block == placed[s]
+            placed[s] += 1
+            if slot % 997 == 0 or slot < 300:
+                assert all(abs(x - y) < 1 + 1e-6 for x, y in zip(placed, shares(blocks, weights, slot)))
+        assert placed == blocks
 
 
 def test_rows_are_kept_and_mixed(spark):

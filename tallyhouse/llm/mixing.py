@@ -8,7 +8,7 @@ blocks, the one due first is placed. So at every slot of the whole run each sour
 less than one block away from its share, also after others have run out.
 
 Only the sizes of the sources are needed to place the blocks. The places form a
-table that is joined to the rows.
+table that is joined to the rows, so there can be any number of sources.
 """
 
 from __future__ import annotations
@@ -30,8 +30,6 @@ from tallyhouse.plans.workspace import run_folder
 UNIT = 1 << 40  # parts that the largest weight is cut into, to count in whole numbers
 BATCH = 1 << 20  # blocks written at a time
 
-MOST_SOURCES = 256
-
 
 @dataclass(frozen=True)
 class MixRules:
@@ -107,8 +105,6 @@ def mix_sources(
     if min((weights or {}).values(), default=1) <= 0:
         raise ValueError("target weights must be positive")
     sizes = stored(docs.groupBy(F.col(source_col).alias("source")).agg(F.count(F.lit(1)).alias("n")), "source-sizes")
-    if sizes.count() > MOST_SOURCES:
-        raise ValueError(f"more than {MOST_SOURCES} sources in {source_col}; group them first")
     slots = block_slots(sizes, weights or {}, rules)
     rows = sizes.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     number = free_name(docs, "row_in_source")

@@ -40,6 +40,13 @@ def test_each_source_is_less_than_a_block_off_its_weight():
         assert placed == blocks
 
 
+def test_any_number_of_sources(spark):
+    docs = spark.range(3000).selectExpr("id as doc_id", "concat('site', id % 1000) as source")
+    got = mix_sources(docs, rules=MixRules(block_rows=2)).collect()
+    assert sorted(r.doc_id for r in got) == list(range(3000))
+    assert {r.mix_slot for r in got} == set(range(2000))
+
+
 def test_rows_are_kept_and_mixed(spark):
     rows = [(i, "big" if i % 3 else f"s{i % 4}", i) for i in range(3000)] + [(None, None, 1), (7, None, 2), (7, None, 2)]
     docs = spark.createDataFrame(rows, "doc_id long, source string, bucket int")

@@ -17,6 +17,8 @@ from tallyhouse.llm.quality import clean_documents
 from tallyhouse.llm.secrets import mask_secrets
 from tallyhouse.llm.tables import stored
 
+MIX_SLOT = "mix_slot"
+
 
 def clean(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops failing lines, and the documents that fail."""
@@ -35,12 +37,17 @@ def mask(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Puts the documents in an order that mixes their sources by weight."""
-    return mix_sources(docs, slot_col="mix_slot").select(*docs.columns)
+    return mix_sources(docs, slot_col=MIX_SLOT).select(*docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Adds the SentencePiece ids of each text."""
-    return encode_pieces(docs, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    """Adds the SentencePiece ids of each text and its slot in the mix, and sorts by slot.
+
+    Stored rows are read back in any order, so the slots, which are always the
+    same for the same rows, are worked out again and kept as a column.
+    """
+    mixed = mix_sources(docs, slot_col=MIX_SLOT)
+    return encode_pieces(mixed, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
 
 
 STAGES = [

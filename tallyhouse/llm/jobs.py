@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import (
-    mixing, near_copies, neighbours, pieces, quality, secrets, sharding, suffix_tree, token_files, warc,
+    divergence, infill, line_index, mixing, near_copies, neighbours, pieces, quality, secrets, sharding, suffix_tree,
+    token_files, warc,
 )
 from tallyhouse.plans.workspace import run_folder
 
@@ -84,3 +85,24 @@ def page_captures(spark: SparkSession, folder: str) -> DataFrame:
     return warc.capture_index(spark, path).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "captured_at"
     )
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the vocabularies of the sources of each language are apart, and the terms that set each apart."""
+    return divergence.source_divergence(_table(spark, folder, "documents"))
+
+
+def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Indexes the lines of all documents in two deliveries; returns what each keeps of its lines."""
+    docs = _table(spark, folder, "documents")
+    index = line_index.LineIndex(spark, run_folder(spark, "line-index"))
+    second = F.xxhash64("doc_id") < 0
+    index.add(docs.filter(~second))
+    index.add(docs.filter(second))
+    cleaned = index.clean(docs.select("doc_id", "text"))
+    return cleaned.select("doc_id", "clean.n_lines", "clean.n_dropped", F.sha2("clean.text", 256).alias("kept_sha256"))
+
+
+def infill_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document as a fill-in-middle text, with digests of it and of what it restores to."""
+    return infill.infill_digest(_table(spark, folder, "documents"))

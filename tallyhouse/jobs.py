@@ -15,9 +15,11 @@ from tallyhouse.operators.cleaning import clean_products as _clean_products
 from tallyhouse.operators.cleaning import clean_sales as _clean_sales
 from tallyhouse.operators.cleaning import rejected_sales as _rejected_sales
 from tallyhouse.operators.enrich import enrich_sales as _enrich_sales
-from tallyhouse.plans import checks, pipeline
+from tallyhouse.plans import checks, cities, pipeline
 from tallyhouse.plans.incremental import merge_daily_sales_in_runs
 from tallyhouse.plans.layout import Layout
+from tallyhouse.plans.refresh import refresh_incrementally
+from tallyhouse.plans.stored import save_reports
 from tallyhouse.plans.workspace import lasting_folder, run_folder
 from tallyhouse.sources import landing
 from tallyhouse.sources.tables import read_table, replace_table
@@ -392,7 +394,8 @@ def export_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stores the four marts, exports them as CSV folders and verifies the read-back.
 
     Enriched sales and the marts are written once as Parquet first, so the
-    marts, the export and its comparison read stored rows.
+    marts, the export and its comparison read stored rows. Exports of one data folder
+    share a place, where the newest one is the current one.
     """
     layout = Layout(run_folder(spark, "export_marts"))
     replace_table(enrich_sales(spark, data_dir), layout.silver(pipeline.SILVER_ENRICHED))
@@ -400,7 +403,7 @@ def export_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     for name, mart in pipeline.build_marts(pipeline.read_enriched(spark, layout)).items():
         replace_table(mart, layout.gold(name))
         stored[name] = read_table(spark, layout.gold(name))
-    return checks.export_marts(spark, stored, f"{layout.root}/exports")
+    return checks.export_marts(spark, stored, lasting_folder(spark, "exported_marts", data_dir))
 
 
 def partitioned_enriched_write(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -412,8 +415,11 @@ def partitioned_enriched_write(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_sales_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Builds the daily mart by merging landed files run after run."""
-    folder = run_folder(spark, "daily_sales_merge")
+    """Brings the stored daily mart up to date by merging newly landed files run after run.
+
+    Merges of one data folder share their store, so each takes what landed since the one before.
+    """
+    folder = lasting_folder(spark, "daily_sales_merge", data_dir)
     return merge_daily_sales_in_runs(
         spark,
         raw_sales(spark, data_dir),
@@ -423,6 +429,47 @@ def daily_sales_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Brings all nine tables up to date from newly landed files only; returns the ledger of deliveries.
+
+    Refreshes of one data folder share their tables and ledger.
+    """
+    root = lasting_folder(spark, "incremental_refresh", data_dir)
+    inputs = (read(spark, data_dir) for read in (raw_sales, raw_products, landed_log))
+    return refresh_incrementally(spark, *inputs, root).ledger()
+
+
+def _refreshed_layout(spark: SparkSession, data_dir: str, job: str) -> Layout:
+    layout = _bronze_layout(spark, data_dir, job)
+    pipeline.load_silver(spark, layout)
+    return layout
+
+
+def stored_analyses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refreshes the stored tables, then saves all fifteen analyses of them as reports."""
+    layout = _refreshed_layout(spark, data_dir, "stored_analyses")
+    pipeline.load_gold(spark, layout)
+    return save_reports(spark, layout)
+
+
+def conform_cities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stores sales and the city mart with one name per city; returns what moved."""
+    return cities.conform_cities(spark, _refreshed_layout(spark, data_dir, "conform_cities"))
+
+
+def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both revenue forecasts of the latest twelve months, held back, against what was earned."""
+    path = f"{run_folder(spark, 'forecast_backtest')}/monthly_revenue"
+    monthly = forecast.monthly_revenue(enrich_sales(spark, data_dir))
+    replace_table(monthly.withColumnRenamed("revenue", "total_revenue"), path)
+    return forecast.forecast_backtest(read_table(spark, path))
+
+
+def growth_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each year's revenue growth split into more sales, changed mix and revenue per sale."""
+    return insights.growth_drivers(enrich_sales(spark, data_dir))
+
+
 def day_type_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekdays against weekends per channel: days, sales, revenue, sales per day, returns."""
     return insights.day_type_comparison(enrich_sales(spark, data_dir))

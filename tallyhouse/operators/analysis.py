@@ -37,11 +37,11 @@ def channel_distribution(enriched: DataFrame) -> DataFrame:
 
 
 def monthly_trend(enriched: DataFrame) -> DataFrame:
-    """Monthly sales, revenue and return rate (among known flags), by month."""
+    """Monthly sales, revenue and return rate (among known flags), by month; no returns are known if no flag is."""
     agg = enriched.groupBy("month_start").agg(
         F.count(F.lit(1)).alias("transactions"),
         F.sum("total_revenue").alias("total_revenue"),
-        F.count_if("is_returned").alias("returns"),
+        count_true("is_returned").alias("returns"),
         F.count("is_returned").alias("_known"),
     )
     return agg.select(

@@ -191,3 +191,27 @@ def smoothed_revenue_forecast(
 
     result = monthly.groupBy(*keys).applyInPandas(fit, schema)
     return result.drop("_series") if not by else result
+
+
+def forecast_backtest(monthly: DataFrame, held_back: int = 12) -> DataFrame:
+    """Both revenue forecasts of the latest months, made from the months before them, against what was earned.
+
+    ``monthly`` has total_revenue by month_start. The last ``held_back`` calendar months, up to the last
+    one with sales, are kept from the models. One row per model and held-back month that it
+    forecasts: the forecast, the actual revenue (0 without sales), the error in percent (NULL if nothing was
+    earned) and the model's mean absolute error, by which to choose one.
+    """
+    revenue = F.coalesce("total_revenue", F.lit(0)).cast("decimal(23,2)").alias("actual_revenue")
+    last = monthly.agg(F.max("month_start").alias("last"))
+    first = F.add_months("last", 1 - held_back)
+    months = last.select(F.explode(F.sequence(first, "last", F.expr("interval 1 month"))).alias("month_start"))
+    actual = months.join(monthly.select("month_start", revenue), "month_start", "left").na.fill(0)
+    earlier = monthly.join(last, F.col("month_start") < first).drop("last")
+    models = {"straight line": forecast_revenue, "seasonal smoothing": smoothed_revenue_forecast}
+    made = [fit(earlier, horizon=held_back).withColumn("model", F.lit(name)) for name, fit in models.items()]
+    error = 100 * (F.col("forecast_revenue") - F.col("actual_revenue").cast("double")) / F.col("actual_revenue").cast("double")
+    found = made[0].unionByName(made[1]).join(actual, "month_start")
+    found = found.withColumn("error_pct", F.when(F.col("actual_revenue") != 0, error))
+    mean = F.avg(F.abs("error_pct")).over(Window.partitionBy("model"))
+    columns = ["model", "month_start", "forecast_revenue", "actual_revenue", "error_pct"]
+    return found.select(*columns, mean.alias("mean_abs_error_pct"))

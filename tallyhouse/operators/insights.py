@@ -161,7 +161,8 @@ EVENT_COMPARISON_COLUMNS = [
 def event_comparison(enriched: DataFrame, by: list[str] | tuple[str, ...] = ()) -> DataFrame:
     """Event days against other days, overall or per ``by`` group.
 
-    Rows with an unknown event flag are left out. The relative uplift of the
+    Rows with an unknown event flag count for neither side; a group that has only
+    such rows is still listed. The relative uplift of the
     return rate is computed exactly from the four underlying counts:
     ``(a/b - c/d) / (c/d) = (a*d - b*c) / (b*c)``.
     """
@@ -176,8 +177,7 @@ def event_comparison(enriched: DataFrame, by: list[str] | tuple[str, ...] = ())
             F.count_if(cond & ret).alias(f"_{side}_returns"),
             F.count(F.when(cond, ret)).alias(f"_{side}_known"),
         ]
-    source = enriched.filter(flag.isNotNull())
-    agg = source.groupBy(*by).agg(*measures) if by else source.agg(*measures)
+    agg = enriched.groupBy(*by).agg(*measures)
     a, b = F.col("_event_returns"), F.col("_event_known")
     c, d = F.col("_non_event_returns"), F.col("_non_event_known")
     big = "decimal(38,0)"
@@ -399,3 +399,35 @@ def event_lift(enriched: DataFrame) -> DataFrame:
     expected = F.nullif(F.col("expected_revenue"), F.lit(0.0))
     lift = 100 * (F.col("revenue").cast("double") - expected) / expected
     return events.drop("run").withColumn("lift_pct", lift)
+
+
+def growth_drivers(enriched: DataFrame) -> DataFrame:
+    """Each year's revenue growth by family and channel, split into volume, mix and value.
+
+    Volume is what the segment would have gained had it grown like all sales, mix what it gained or
+    lost by growing faster or slower, and value the rest: more or less revenue per sale. Every
+    row of a year counts once for that year and once as the year before the next one, so
+    no join is needed.
+    """
+    segment = ["product_family", "channel"]
+    yearly = enriched.groupBy("sale_year", *segment).agg(
+        F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("total_revenue"), F.lit(0)).cast("decimal(23,2)").alias("r")
+    )
+    turns = F.explode(F.array(F.lit(0), F.lit(1))).alias("earlier")
+    sides = yearly.select("*", turns).withColumn("sale_year", F.col("sale_year") + F.col("earlier"))
+    of = lambda c, earlier: F.sum(F.when(F.col("earlier") == earlier, F.col(c)).otherwise(0))
+    both = sides.groupBy("sale_year", *segment).agg(
+        of("n", 1).alias("n0"), of("n", 0).alias("n1"),
+        of("r", 1).cast("decimal(23,2)").alias("r0"), of("r", 0).cast("decimal(23,2)").alias("r1"),
+    )
+    year = Window.partitionBy("sale_year")
+    both = both.withColumns({f"all{i}": F.sum(f"n{i}").over(year) for i in (0, 1)}).filter("all0 > 0 and all1 > 0")
+    big = lambda c: F.col(c).cast("decimal(19,0)")
+    faster = big("n1") * big("all0") - big("all1") * big("n0")
+    change = F.col("r1") - F.col("r0")
+    volume = half_up_ratio(F.col("r0") * (F.col("all1") - F.col("all0")), "all0", 2, 23)
+    mix = F.when(F.col("n0") == 0, F.col("r1")).otherwise(half_up_ratio(F.col("r0") * faster, big("n0") * big("all0"), 2, 23))
+    found = both.select("sale_year", *segment, change.alias("revenue_change"), volume.alias("volume_effect"), mix.alias("mix_effect"))
+    value = F.col("revenue_change") - F.col("volume_effect") - F.col("mix_effect")
+    money = {c: F.col(c).cast("decimal(23,2)") for c in ("revenue_change", "volume_effect", "mix_effect", "value_effect")}
+    return found.withColumn("value_effect", value).withColumns(money)

@@ -72,12 +72,21 @@ def daily_partials(enriched: DataFrame) -> DataFrame:
     )
 
 
+def merge_partials(partials: DataFrame, keys: list[str]) -> DataFrame:
+    """Adds partial rows up per key; a sum stays NULL only if all its parts are.
+
+    Every column besides ``keys`` is a sum or, if binary, a bitmap.
+    """
+    merged = []
+    for field in partials.drop(*keys).schema.fields:
+        add = F.bitmap_or_agg if field.dataType.typeName() == "binary" else F.sum
+        merged.append(add(field.name).cast(field.dataType).alias(field.name))
+    return partials.groupBy(*keys).agg(*merged)
+
+
 def merge_daily_partials(partials: DataFrame) -> DataFrame:
-    """Sums partial rows per key; a sum stays NULL only if all its parts are."""
-    types = {f.name: f.dataType for f in partials.schema.fields}
-    return partials.groupBy(*DAILY_KEYS).agg(
-        *[F.sum(c).cast(types[c]).alias(c) for c in DAILY_ADDITIVE]
-    )
+    """The daily partials of all sales whose partials are given."""
+    return merge_partials(partials.select(*DAILY_KEYS, *DAILY_ADDITIVE), DAILY_KEYS)
 
 
 def finish_daily(partials: DataFrame) -> DataFrame:
@@ -113,13 +122,9 @@ def daily_sales(enriched: DataFrame) -> DataFrame:
 SKU_KEYS = ["sku", "sku_name", "product_family", "price_tier", "sku_price"]
 
 
-def sku_performance(enriched: DataFrame) -> DataFrame:
-    """Product mart: per product line and quarter, ranked by revenue in its year.
-
-    The rank compares quarterly rows within a year, so one product can hold
-    several of a year's top places; NULL revenue ranks last.
-    """
-    agg = enriched.groupBy(*SKU_KEYS, "quarter_start").agg(
+def sku_partials(enriched: DataFrame) -> DataFrame:
+    """Additive measures per product line and quarter."""
+    return enriched.groupBy(*SKU_KEYS, "quarter_start").agg(
         F.count(F.lit(1)).alias("total_transactions"),
         F.sum("total_revenue").alias("total_revenue"),
         count_true("is_returned").alias("returns"),
@@ -129,8 +134,12 @@ def sku_performance(enriched: DataFrame) -> DataFrame:
         F.count_if(F.col("is_event_day")).alias("event_day_units"),
         F.count_if(~F.col("is_event_day")).alias("non_event_units"),
     )
+
+
+def finish_skus(partials: DataFrame) -> DataFrame:
+    """Product mart rows, with their rank in the year, from additive partials."""
     q = F.col("quarter_start")
-    out = agg.withColumns(
+    out = partials.withColumns(
         {
             "sale_year": F.year(q),
             "quarter_label": F.concat(
@@ -157,6 +166,15 @@ def sku_performance(enriched: DataFrame) -> DataFrame:
     )
 
 
+def sku_performance(enriched: DataFrame) -> DataFrame:
+    """Product mart: per product line and quarter, ranked by revenue in its year.
+
+    The rank compares quarterly rows within a year, so one product can hold
+    several of a year's top places; NULL revenue ranks last.
+    """
+    return finish_skus(sku_partials(enriched))
+
+
 def city_top_products(enriched: DataFrame) -> DataFrame:
     """Product names ranked by number of sales within each city and year.
 
@@ -189,13 +207,16 @@ _CITY_ADDITIVE = ["transactions", "total_revenue", "_price_sum", "_price_rows",
                   "_online", "_cash", "_cod", "_bt"]
 
 
-def _city_quarter_products(enriched: DataFrame) -> DataFrame:
+CITY_KEYS = ["city", "quarter_start", "sku_name"]
+
+
+def city_partials(enriched: DataFrame) -> DataFrame:
     """One pass over the sales: additive city measures per quarter and product name.
 
     Both the quarterly city rows and the yearly product ranking are sums of
     these rows, so the fact is scanned and shuffled once for the whole mart.
     """
-    return enriched.groupBy("city", "quarter_start", "sku_name").agg(
+    return enriched.groupBy(*CITY_KEYS).agg(
         F.count(F.lit(1)).alias("transactions"),
         F.sum("total_revenue").alias("total_revenue"),
         F.sum("sku_price").alias("_price_sum"),
@@ -241,9 +262,14 @@ def city_performance(enriched: DataFrame, ties: str = "all") -> DataFrame:
     row of the city and year; one more aggregation gives the quarterly rows.
     The plan is a single branch, so the fact is scanned and shuffled once.
     """
+    return finish_cities(city_partials(enriched), ties)
+
+
+def finish_cities(partials: DataFrame, ties: str = "all") -> DataFrame:
+    """City mart rows from additive partials; see ``city_performance``."""
     if ties not in ("all", "first"):
         raise ValueError(f"ties must be 'all' or 'first', not {ties!r}")
-    fine = _city_quarter_products(enriched).withColumn("sale_year", F.year("quarter_start"))
+    fine = partials.withColumn("sale_year", F.year("quarter_start"))
     city_year = Window.partitionBy("city", "sale_year")
     product_year = Window.partitionBy("city", "sale_year", "sku_name")
     marked = fine.withColumn("_year_sales", F.sum("transactions").over(product_year))
@@ -288,6 +314,28 @@ def city_performance(enriched: DataFrame, ties: str = "all") -> DataFrame:
 EVENT_KEYS = ["is_event_day", "product_family", "channel", "city"]
 
 
+def _event_days(enriched: DataFrame) -> DataFrame:
+    return enriched.groupBy(*EVENT_KEYS, "sale_date").agg(
+        F.count(F.lit(1)).alias("transactions"),
+        F.sum("total_revenue").alias("total_revenue"),
+        F.count("total_revenue").alias("revenue_rows"),
+        count_true("is_returned").alias("returned"),
+    )
+
+
+def _event_rows(groups: DataFrame) -> DataFrame:
+    """Event mart rows from summed groups with their number of ``days``."""
+    return groups.select(
+        *EVENT_KEYS,
+        "transactions",
+        F.col("total_revenue").cast("decimal(23,2)").alias("total_revenue"),
+        "returned",
+        pct("returned", "transactions").alias("return_rate_pct"),
+        safe_mean("total_revenue", "revenue_rows", 2, 13).alias("avg_order_value"),
+        safe_mean("transactions", "days", 2, 12).alias("avg_daily_txns"),
+    )
+
+
 def event_return_analysis(enriched: DataFrame) -> DataFrame:
     """Event mart over all years: per event flag, family, channel and city.
 
@@ -296,28 +344,30 @@ def event_return_analysis(enriched: DataFrame) -> DataFrame:
     group) instead of a distinct count, which keeps every step a plain
     partial-then-final aggregate.
     """
-    per_day = enriched.groupBy(*EVENT_KEYS, "sale_date").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum("total_revenue").alias("rev"),
-        F.count("total_revenue").alias("rev_rows"),
-        count_true("is_returned").alias("ret"),
-    )
-    agg = per_day.groupBy(*EVENT_KEYS).agg(
-        F.sum("n").alias("transactions"),
-        F.sum("rev").alias("total_revenue"),
-        F.sum("rev_rows").alias("_revenue_rows"),
-        F.sum("ret").alias("returned"),
-        F.count(F.lit(1)).alias("_days"),
-    )
-    return agg.select(
-        *EVENT_KEYS,
-        "transactions",
-        F.col("total_revenue").cast("decimal(23,2)").alias("total_revenue"),
-        "returned",
-        pct("returned", "transactions").alias("return_rate_pct"),
-        safe_mean("total_revenue", "_revenue_rows", 2, 13).alias("avg_order_value"),
-        safe_mean("transactions", "_days", 2, 12).alias("avg_daily_txns"),
-    )
+    sums = [F.sum(c).alias(c) for c in ("transactions", "total_revenue", "revenue_rows", "returned")]
+    return _event_rows(_event_days(enriched).groupBy(*EVENT_KEYS).agg(*sums, F.count(F.lit(1)).alias("days")))
+
+
+EVENT_PARTIAL_KEYS = [*EVENT_KEYS, "era"]
+
+
+def event_partials(enriched: DataFrame) -> DataFrame:
+    """Event measures that can be added up, with the days on which each group sold as a bitmap.
+
+    Bitmaps of different sales are merged bit by bit, so a day counts once however
+    many deliveries bring sales of it. One bitmap covers an ``era`` of 32,768 days.
+    """
+    day = F.unix_date("sale_date")
+    sums = [F.sum(c).alias(c) for c in ("transactions", "total_revenue", "revenue_rows", "returned")]
+    bitmap = F.bitmap_construct_agg(F.bitmap_bit_position(day)).alias("days")
+    dated = _event_days(enriched).withColumn("era", F.bitmap_bucket_number(day))
+    return dated.groupBy(*EVENT_PARTIAL_KEYS).agg(*sums, bitmap)
+
+
+def finish_events(partials: DataFrame) -> DataFrame:
+    """Event mart rows from merged partials."""
+    counted = partials.withColumn("days", F.bitmap_count("days")).drop("era")
+    return _event_rows(merge_partials(counted, EVENT_KEYS))
 
 
 def event_uplift_check(event_mart: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ SELECT month_start, CAST(year(month_start) AS INTEGER) AS sale_year,
        CAST(((20000 * returns + known) // NULLIF(2 * known, 0)) * 0.01 AS DECIMAL(5, 2)) AS return_rate_pct
 FROM (
     SELECT month_start, count(*) AS n, CAST(sum(total_revenue) AS DECIMAL(23, 2)) AS revenue,
-           count(*) FILTER (WHERE is_returned) AS returns,
+           sum(CAST(is_returned AS INTEGER)) AS returns,
            count(is_returned) AS known
     FROM enriched GROUP BY month_start
 ) m

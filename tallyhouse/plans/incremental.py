@@ -16,6 +16,8 @@ versions and deletes nothing:
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -145,6 +147,18 @@ def merge_lines(
     return run
 
 
+def landing_groups(deliveries: DataFrame, runs: int) -> Iterator[DataFrame]:
+    """Cuts (source_file, landed_at) into ``runs`` consecutive groups at approximate quantiles of ``landed_at``."""
+    timed = deliveries.withColumn("t", F.col("landed_at").cast("double"))
+    probs = [i / runs for i in range(1, runs)]
+    cuts = timed.agg(F.percentile_approx("t", probs, 10_000).alias("c")).first()["c"] if probs else []
+    bounds = [None, *sorted(set(cuts or [])), None]
+    for low, high in zip(bounds, bounds[1:]):
+        after = F.lit(True) if low is None else F.col("t") > low
+        until = F.lit(True) if high is None else F.col("t") <= high
+        yield timed.filter(after & until).drop("t")
+
+
 def merge_daily_sales_in_runs(
     spark: SparkSession,
     raw: DataFrame,
@@ -161,17 +175,7 @@ def merge_daily_sales_in_runs(
     landing log does not list are merged last. Returns the final stored mart.
     """
     store = DailyMergeStore(spark, folder)
-    deliveries = store.new_deliveries(landed_files).withColumn("t", F.col("landed_at").cast("double"))
-    probs = [i / runs for i in range(1, runs)]
-    cuts = deliveries.agg(F.percentile_approx("t", probs, 10_000).alias("c")).first()["c"] or []
-    bounds = [None, *sorted(set(cuts)), None]
-    for low, high in zip(bounds, bounds[1:]):
-        cond = F.lit(True)
-        if low is not None:
-            cond = cond & (F.col("t") > low)
-        if high is not None:
-            cond = cond & (F.col("t") <= high)
-        taken = deliveries.filter(cond).drop("t")
+    for taken in landing_groups(store.new_deliveries(landed_files), runs):
         merge_lines(spark, raw.join(taken, "source_file", "left_semi"), products, store, taken)
     listed = landed_files.filter("landed_at is not null").select("source_file").distinct()
     unlisted = raw.join(listed, "source_file", "left_anti")

@@ -71,24 +71,22 @@ class RunLog:
 _HIGH_WATER = "row_id_high_water"
 
 
-def _next_row_id_base(spark: SparkSession, layout: Layout, table: str) -> int:
-    marks = read_if_exists(spark, layout.meta(_HIGH_WATER))
-    if marks is None:
-        return 0
-    row = marks.filter(F.col("table_name") == table).agg(F.max("high_water")).first()
-    return 0 if row is None or row[0] is None else int(row[0]) + 1
+def reserve_row_ids(spark: SparkSession, layout: Layout, tables: list[str]) -> dict[str, int]:
+    """Sets a range of row ids aside for each table and returns where it starts.
 
-
-def _save_high_water(spark: SparkSession, layout: Layout, marks: dict[str, int]) -> None:
-    """Records the largest id handed out per table so later loads never reuse one."""
+    The ranges are recorded before anything is written, so a load that fails never
+    leaves its ids to the next one. A range has room for every id that a write
+    after a shuffle can give out.
+    """
     old = read_if_exists(spark, layout.meta(_HIGH_WATER))
-    rows = {} if old is None else {r["table_name"]: r["high_water"] for r in old.collect()}
-    for table, top in marks.items():
-        rows[table] = max(int(top), rows.get(table, -1))
-    replace_table(
-        spark.createDataFrame(sorted(rows.items()), "table_name string, high_water long").coalesce(1),
-        layout.meta(_HIGH_WATER),
-    )
+    marks = {} if old is None else {r["table_name"]: r["high_water"] for r in old.collect()}
+    bases = {table: marks.get(table, -1) + 1 for table in tables}
+    shuffled = ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.initialPartitionNum")
+    span = max(int(spark.conf.get(c, None) or 0) for c in shuffled) << 33
+    marks |= {table: base + span - 1 for table, base in bases.items()}
+    rows = spark.createDataFrame(sorted(marks.items()), "table_name string, high_water long")
+    replace_table(rows.coalesce(1), layout.meta(_HIGH_WATER))
+    return bases
 
 
 def with_audit_columns(
@@ -98,8 +96,8 @@ def with_audit_columns(
     when given, ``_source_file``.
 
     Ids come from ``monotonically_increasing_id`` (unique, not dense,
-    computed on the executors with no shuffle) offset past every id an
-    earlier load handed out.
+    computed on the executors with no shuffle of its own) from the start of
+    a range that ``reserve_row_ids`` set aside.
     """
     out = df.withColumns(
         {
@@ -136,27 +134,23 @@ def load_bronze(
     would not parse later are never rejected here.
     """
     log = RunLog()
-    marks: dict[str, int] = {}
+    bases = reserve_row_ids(spark, layout, [BRONZE_SALES, BRONZE_PRODUCTS])
 
     def land(table: str, df: DataFrame, source_file: str | None = None) -> int:
-        base = _next_row_id_base(spark, layout, table)
-        written = replace_table(
-            with_audit_columns(df, base, source_file),
-            layout.bronze(table),
-            metrics={"top": F.max("_row_id")},
-        )
-        if written["top"] is not None:
-            marks[table] = int(written["top"])
-        return written["rows"]
+        return replace_table(with_audit_columns(df, bases[table], source_file), layout.bronze(table))
 
     sales = landed_lines(raw_sales.select(*SALES_RAW.fieldNames()))
     log.record("bronze", BRONZE_SALES, lambda: land(BRONZE_SALES, sales))
-    products = raw_products.select(*[F.col(c).cast("string") for c in PRODUCT_TEXT_COLUMNS])
+    products = product_lines(raw_products)
     log.record("bronze", BRONZE_PRODUCTS, lambda: land(BRONZE_PRODUCTS, products, products_source))
-    _save_high_water(spark, layout, marks)
     return log
 
 
+def product_lines(raw_products: DataFrame) -> DataFrame:
+    """Every product line as text, shuffled so that reserved row ids suffice."""
+    return raw_products.select(*[F.col(c).cast("string") for c in PRODUCT_TEXT_COLUMNS]).repartition("sku")
+
+
 def load_silver(spark: SparkSession, layout: Layout, rules: Rules = DEFAULT_RULES) -> RunLog:
     """Rebuilds cleaned products, cleaned sales and enriched sales from bronze.
 

@@ -94,6 +94,13 @@ def read_table_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
     return None if current is None else spark.read.parquet(current)
 
 
+def partition_values(spark: SparkSession, version_path: str, column: str) -> list[str]:
+    """The values of the partition column ``column`` that a written version has folders for."""
+    fs, hpath = _hadoop_path(spark, version_path)
+    names = [status.getPath().getName() for status in fs.listStatus(hpath)]
+    return sorted(name.partition("=")[2] for name in names if name.startswith(f"{column}="))
+
+
 def table_path(root: str, layer: str, name: str) -> str:
     return f"{root.rstrip('/')}/{layer}/{name}"
 

@@ -10,12 +10,14 @@ import pytest
 
 from tallyhouse import jobs
 from tallyhouse.operators import analysis
-from tallyhouse.plans import pipeline
+from tallyhouse.plans import pipeline, stored
+from tallyhouse.plans.cities import conform_cities
 from tallyhouse.plans.layout import Layout
-from tallyhouse.plans.stored import analyse_stored
+from tallyhouse.plans.stored import analyse_stored, report_path, save_reports
 from tallyhouse.sources import tables
 from tallyhouse.streaming.sinks import BatchLog
 from tests.compare import diff
+from tests.fixtures import products_df, sales_df
 
 
 @pytest.fixture(scope="module")
@@ -49,6 +51,36 @@ def test_a_mart_summary_reads_only_the_mart(spark, layout):
     assert files and all("/gold/daily_sales/" in f for f in files)
 
 
+def test_saved_reports_replace_earlier_ones_together(spark, data_dir, layout, monkeypatch):
+    saved = {r.report: r.rows for r in save_reports(spark, layout).collect()}
+    assert len(saved) == 15 and saved["event_uplift"] == 3
+    read = lambda name: tables.read_table(spark, report_path(layout, name))
+    assert not diff(read("city_ranking").collect(), jobs.city_ranking(spark, data_dir).collect())
+    before = {name: read(name).inputFiles() for name in saved}
+    with monkeypatch.context() as broken:
+        broken.setitem(stored.MART_OF, analysis.event_uplift, "no_such_mart")
+        with pytest.raises(FileNotFoundError):
+            save_reports(spark, layout)
+    assert {name: read(name).inputFiles() for name in saved} == before
+    save_reports(spark, layout)
+    assert all(set(read(name).inputFiles()).isdisjoint(files) for name, files in before.items())
+
+
+def test_cities_get_their_most_frequent_spelling(spark, scratch):
+    # Made-up places; the accented ones are one name in two Unicode forms.
+    spellings = ["Vell\u00e9", "Velle\u0301", "Velle\u0301", "VELL\u00c9", "Ost", "OST", None, "unknown"]
+    rows = [("2024-01-05", "SKU0001", "online", city, "card", "0", "1", "500") for city in spellings]
+    layout = Layout(scratch)
+    pipeline.refresh_all(spark, sales_df(spark, rows), products_df(spark), layout)
+    found = {r.city: tuple(r)[1:4] for r in conform_cities(spark, layout).collect()}
+    assert found == {"Velle\u0301": (3, 4, 2), "OST": (2, 2, 1), "Unknown": (1, 1, 0), "unknown": (1, 1, 0)}
+    sales = tables.read_table(spark, layout.path("conformed", "sales_enriched"))
+    own, before = (df.groupBy("city").count() for df in (sales, pipeline.read_enriched(spark, layout)))
+    assert {r.city: r["count"] for r in own.collect()} == {c: n for c, (_, n, _) in found.items()} and before.count() == 7
+    mart = tables.read_table(spark, layout.path("conformed", "city_performance"))
+    assert {r.city: r.transactions for r in mart.collect()} == {c: n for c, (_, n, _) in found.items()}
+
+
 def test_the_next_batch_reads_one_commit_of_a_long_log(spark, scratch, monkeypatch):
     log = BatchLog(spark, scratch, "batch long, rows long")
     log.commit(batch=0, rows=5)

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.operators import analysis, files, forecast, insights, marts, quality
+from tallyhouse.operators import analysis, drivers, files, forecast, insights, marts, quality
 from tallyhouse.operators.cleaning import clean_products as _clean_products
 from tallyhouse.operators.cleaning import clean_sales as _clean_sales
 from tallyhouse.operators.cleaning import rejected_sales as _rejected_sales
@@ -18,6 +18,7 @@ from tallyhouse.operators.enrich import enrich_sales as _enrich_sales
 from tallyhouse.plans import checks, cities, pipeline
 from tallyhouse.plans.incremental import merge_daily_sales_in_runs
 from tallyhouse.plans.layout import Layout
+from tallyhouse.plans.publishing import publish_checked_files as _publish_checked_files
 from tallyhouse.plans.refresh import refresh_incrementally
 from tallyhouse.plans.stored import save_reports
 from tallyhouse.plans.workspace import lasting_folder, run_folder
@@ -470,6 +471,27 @@ def growth_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     return insights.growth_drivers(enrich_sales(spark, data_dir))
 
 
+def return_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The effect of family, channel, city, payment, weekend and event day on returns, others held equal."""
+    path = f"{run_folder(spark, 'return_drivers')}/return_groups"
+    replace_table(drivers.return_groups(enrich_sales(spark, data_dir)), path)
+    return drivers.return_drivers(read_table(spark, path))
+
+
+def unreported_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue that each kind of data fault keeps out of the reports, per sending system."""
+    raw = raw_sales(spark, data_dir)
+    reconciled = files.file_reconciliation(raw, landed_log(spark, data_dir))
+    return files.unreported_revenue(reconciled, _rejected_sales(raw), enrich_sales(spark, data_dir))
+
+
+def publish_checked_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publishes silver and gold tables from files that pass reconciliation and holds back the others."""
+    root = lasting_folder(spark, "publish_checked_files", data_dir)
+    inputs = (read(spark, data_dir) for read in (raw_sales, raw_products, landed_log))
+    return _publish_checked_files(spark, *inputs, root)
+
+
 def day_type_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekdays against weekends per channel: days, sales, revenue, sales per day, returns."""
     return insights.day_type_comparison(enrich_sales(spark, data_dir))

@@ -168,3 +168,25 @@ def revenue_restatement(enriched: DataFrame, landed_files: DataFrame) -> DataFra
     return monthly.withColumn("cumulative_revenue", running).withColumn(
         "reported_pct", pct("cumulative_revenue", F.sum("revenue").over(month), precision=12)
     )
+
+
+def unreported_revenue(reconciled: DataFrame, rejected: DataFrame, enriched: DataFrame) -> DataFrame:
+    """Per sender and data fault: sales missing from reported revenue, and what they would have earned.
+
+    ``reconciled`` are the rows of ``file_reconciliation``; ``enriched`` needs ``source_file``. A sale counts
+    for the first fault that fits, and is worth the mean revenue of the sender's complete sales.
+    Every input is reduced to a few rows per sender before anything is joined.
+    """
+    sender = file_sender(F.col("source_file")).alias("sender")
+    short = F.greatest(F.coalesce(F.col("declared_rows") - F.col("lines"), F.lit(0)), F.lit(0))
+    missing = reconciled.groupBy(sender).agg(F.sum(short).alias("sales")).withColumn("fault", F.lit("not received"))
+    dropped = rejected.groupBy(sender).agg(F.count(F.lit(1)).alias("sales")).withColumn("fault", F.lit("rejected"))
+    fault = (
+        F.when(F.col("product_family").isNull(), F.lit("unknown product"))  # listed products always have a family
+        .when(F.col("sku_price").isNull(), F.lit("no price"))
+        .when(F.col("delivery_charges").isNull(), F.lit("no delivery charge"))
+    )
+    sold = enriched.groupBy(sender, fault.alias("fault")).agg(F.count(F.lit(1)).alias("sales"), F.sum("total_revenue").alias("revenue"))
+    worth = sold.filter("fault is null").select("sender", (F.col("revenue").cast("double") / F.col("sales")).alias("mean"))
+    faults = missing.unionByName(dropped).unionByName(sold.filter("fault is not null").drop("revenue")).filter("sales > 0")
+    return faults.join(worth, "sender", "left").select("sender", "fault", "sales", (F.col("sales") * F.col("mean")).alias("estimated_revenue"))

@@ -56,6 +56,23 @@ def landed_lines(raw: DataFrame) -> DataFrame:
     )
 
 
+def landed_lines_by_file(raw: DataFrame) -> DataFrame:
+    """The rows of ``landed_lines``, with only the files that hold repeated lines shuffled.
+
+    A first pass over two narrow columns keeps the line numbers of each file as bitmaps; a file with
+    more rows than numbers holds repeats. The lines of all others stay where they
+    were read. For tables of many row groups: with a few, the shuffle of ``landed_lines``
+    is what spreads them over all tasks.
+    """
+    numbers = raw.groupBy("source_file", F.bitmap_bucket_number("line_no").alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("line_no")).alias("bits"), F.count(F.lit(1)).alias("n")
+    )
+    files = numbers.groupBy("source_file").agg(F.sum("n").alias("n"), F.sum(F.bitmap_count("bits")).alias("distinct"))
+    repeated = files.filter("n > distinct").select("source_file")
+    once = raw.select(*SALES_RAW.fieldNames()).join(repeated, "source_file", "left_anti")
+    return landed_lines(raw.join(repeated, "source_file", "left_semi")).unionByName(once)
+
+
 # Null marker for CSV reads: unquoted empty fields become NULL, "" stays "".
 NULL_MARKER = "\u0000"
 

@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import os
 
+from tallyhouse import jobs
 from tallyhouse.operators.cleaning import clean_sales
 from tallyhouse.schemas import SALES_TEXT_COLUMNS
-from tallyhouse.sources.landing import read_product_csv, read_sales_csv, with_line_keys
+from tallyhouse.sources.landing import (
+    landed_lines, landed_lines_by_file, read_product_csv, read_sales_csv, with_line_keys,
+)
 
 
 def _spreadsheet_csv(header, rows) -> bytes:
@@ -70,3 +73,9 @@ def test_line_numbers_do_not_depend_on_how_a_file_is_split(spark, scratch):
         spark.conf.set("spark.sql.files.maxPartitionBytes", whole)
     assert len(rows) == 3000 and {r.source_file for r in rows} == {"tills_20230401.csv"}
     assert all(r.line_no == int(r.sku) for r in rows)
+
+
+def test_only_files_with_repeats_are_shuffled(spark, data_root, scratch):
+    raw = jobs.raw_sales(spark, f"{data_root}/odd")
+    found, plain = (sorted(map(repr, lines(raw).collect())) for lines in (landed_lines_by_file, landed_lines))
+    assert found == plain and len(found) < raw.count()

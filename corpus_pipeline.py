@@ -2,6 +2,10 @@
 
 Each stage takes (spark, docs, sf_dir) and returns what it keeps; ``run`` stores
 the result of each as Parquet in the shared folder before the next one reads it.
+
+Documents without text are not kept by the first stage. A null source is a source of its own, an
+empty table stays empty, and extra columns are passed on under their names; the
+slot and the piece ids get free names beside them. Repeated rows go with the near copies.
 """
 
 from __future__ import annotations

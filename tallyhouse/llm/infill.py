@@ -23,7 +23,6 @@ from tallyhouse.llm.words import slices
 PREFIX, SUFFIX, MIDDLE = b"<P>", b"<S>", b"<M>"
 #: Texts as they were; prefix, suffix, middle; suffix, prefix, middle.
 PLAIN, PSM, SPM = "plain", "psm", "spm"
-BATCH_BYTES = 4 << 20
 
 
 @dataclass(frozen=True)
@@ -109,7 +108,7 @@ def with_infill(
     made = T.StructType([*docs.schema.fields, T.StructField(out, INFILL)])
 
     def arrange(batches):
-        for batch in slices(batches, text, BATCH_BYTES):
+        for batch in slices(batches, text):
             rows = zip(batch.column(text).to_pylist(), batch.column(key).to_pylist())
             found = zip(*(rearrange(value, i, rules) for value, i in rows))
             types = [pa.int64(), pa.string(), pa.int64(), pa.int64(), pa.binary()]
@@ -126,7 +125,7 @@ def with_original(docs: DataFrame, out: str, text_col: str, form_col: str) -> Da
     made = T.StructType([*docs.schema.fields, T.StructField(out, T.BinaryType())])
 
     def undo(batches):
-        for batch in slices(batches, text_col, BATCH_BYTES):
+        for batch in slices(batches, text_col):
             pairs = zip(batch.column(text_col).to_pylist(), batch.column(form_col).to_pylist())
             originals = pa.array([restore(value, form) for value, form in pairs], pa.binary())
             yield pa.RecordBatch.from_arrays([*batch.columns, originals], made.names)

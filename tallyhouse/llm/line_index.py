@@ -30,7 +30,6 @@ from tallyhouse.llm.tables import free_name, stored
 from tallyhouse.llm.words import slices
 from tallyhouse.sources.tables import latest_version, replace_table
 
-BATCH_BYTES = 4 << 20
 SHARD_LINES = 500_000  # lines per filter, about, after the first documents
 
 
@@ -125,7 +124,7 @@ def line_keys(docs: DataFrame, rules: LineRules) -> DataFrame:
     """Distinct (key, doc_id) of the lines of (doc_id, text) that are long enough."""
 
     def find(batches):
-        for batch in slices(batches, "text", BATCH_BYTES):
+        for batch in slices(batches, "text"):
             rows, _, keys = _lines(batch.column("text"), rules)
             found = pa.table([keys, batch.column("doc_id").take(rows)], ["key", "doc_id"])
             yield from found.filter(pc.is_valid(keys)).group_by(["key", "doc_id"]).aggregate([]).to_batches()
@@ -264,7 +263,7 @@ class LineIndex:
         made = T.StructType([*docs.drop(drops, text).schema.fields, T.StructField(out, CLEANED)])
 
         def drop(batches):
-            for batch in slices(batches, text, BATCH_BYTES):
+            for batch in slices(batches, text):
                 rows, lines, keys = _lines(batch.column(text), rules)
                 rows = rows.to_numpy(zero_copy_only=False)
                 gone = [set(x or ()) for x in batch.column(drops).to_pylist()]

@@ -95,7 +95,9 @@ def mix_sources(
     rules: MixRules = MixRules(),
     slot_col: str = "mix_slot",
 ) -> DataFrame:
-    """All rows of ``docs`` in mixed order, with their block's slot in ``slot_col``.
+    """All rows of ``docs`` in mixed order, with their block's slot in a last column, ``slot_col``.
+
+    If ``docs`` has a column of that name, underscores are added to the new one's.
 
     ``weights`` maps sources to positive target weights by rows; sources without
     one get their size to the power ``rules.temper``, scaled alike. Null is a
@@ -104,6 +106,7 @@ def mix_sources(
     """
     if min((weights or {}).values(), default=1) <= 0:
         raise ValueError("target weights must be positive")
+    slot_col = free_name(docs, slot_col)
     sizes = stored(docs.groupBy(F.col(source_col).alias("source")).agg(F.count(F.lit(1)).alias("n")), "source-sizes")
     slots = block_slots(sizes, weights or {}, rules)
     rows = sizes.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]

@@ -1,7 +1,7 @@
 """SentencePiece encoding and decoding with a shared-prefix Viterbi pass.
 
 Texts become marked words: every space is written as the mark U+2581, one more
-stands in front, and a word starts with its marks. The distinct words of a
+stands in front, and a word starts with its marks. The new distinct words of a
 batch are sorted, which lists a trie of them depth first: each word keeps the
 forward states of the prefix that it shares with the one before, and only its
 new characters are worked on.
@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import functools
 import re
+from array import array
 from pathlib import Path
 
 import numpy as np
@@ -30,7 +31,7 @@ from tallyhouse.llm.tables import free_name
 from tallyhouse.llm.words import slices
 
 MARK = "▁"
-MARKED_WORD = f"{MARK}*[^{MARK}]+|{MARK}+"
+KNOWN_WORDS = 400_000  # words that a process remembers, about
 PIECES = T.ArrayType(T.IntegerType())
 
 
@@ -50,6 +51,10 @@ class Vocabulary:
         self.unknown = model.unk_id()
         self.special = special
         self.longest = max(map(len, self.ids), default=1)
+        # No piece crosses a line break that no piece holds, so words end there too.
+        end = "" if any("\n" in piece for piece in self.ids) else "\n"
+        self.words = re.compile(f"{MARK}*[^{MARK}{end}]+|{MARK}+|\n+").findall
+        self._known: dict[str, bytes] = {}
         self._edges: dict[str, tuple] = {}
         self._apart: dict[tuple[str, str], bool] = {}
 
@@ -123,6 +128,15 @@ class Vocabulary:
             before = word
         return out
 
+    def encode_words(self, words: list[str]) -> list[bytes]:
+        """Ids of each distinct word as 32-bit numbers; most words of a batch are known from earlier ones."""
+        known = self._known
+        new = sorted(word for word in words if word not in known)
+        found = {word: array("i", ids).tobytes() for word, ids in zip(new, self.encode_sorted(new))}
+        if len(known) < KNOWN_WORDS:
+            known |= found
+        return [known.get(word) or found.get(word, b"") for word in words]
+
     def piece_bytes(self) -> list[bytes]:
         """What each id decodes to."""
         out = [b"" if i in self.special else text.replace(MARK, " ").encode() for i, text in enumerate(self.texts)]
@@ -150,16 +164,12 @@ def encode_texts(texts: pa.Array, vocabulary: Vocabulary) -> pa.ListArray:
     marked = pc.if_else(pc.equal(texts, ""), "", marked).to_pylist()
     index: dict[str, int] = {}
     index_of = lambda word: index.setdefault(word, len(index))
-    split = re.compile(MARKED_WORD).findall
-    rows = [np.fromiter(map(index_of, split(text or "")), np.int64) for text in marked]
-    words = sorted(index)
-    encoded = vocabulary.encode_sorted(words)
-    ends = np.concatenate([[0], np.cumsum([len(x) for x in encoded])]).astype(np.int64)
-    flat = np.fromiter((i for x in encoded for i in x), np.int32, ends[-1])
-    place = np.empty(len(words), np.int64)
-    place[[index[w] for w in words]] = np.arange(len(words))
+    rows = [np.fromiter(map(index_of, vocabulary.words(text or "")), np.int64) for text in marked]
+    encoded = vocabulary.encode_words(list(index))
+    ends = np.concatenate([[0], np.cumsum([len(x) for x in encoded])]).astype(np.int64) // 4
+    flat = np.frombuffer(b"".join(encoded), np.int32)
     counts = np.concatenate([[0], np.cumsum([len(r) for r in rows])])
-    ids, stops = _gather(flat, ends, place[np.concatenate(rows)] if len(place) else np.zeros(0, np.int64))
+    ids, stops = _gather(flat, ends, np.concatenate(rows) if len(index) else np.zeros(0, np.int64))
     return pa.ListArray.from_arrays(pa.array(stops[counts].astype(np.int32)), pa.array(ids), mask=pc.is_null(texts))
 
 

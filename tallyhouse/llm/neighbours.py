@@ -20,14 +20,17 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.tables import stored
 
 
+TOGETHER = 64  # queries whose windows grow at once
+
+
 @dataclass(frozen=True)
 class SearchRules:
     """With the defaults a neighbour is counted at its own distance with a chance above 0.99."""
 
     projections: int = 48
     collisions: float = 0.5  # share of the windows that must hold a vector
-    first_width: float = 0.05
-    growth: float = 1.5
+    first_width: float = 0.1
+    growth: float = 1.8
     block: int = 8192
     queries: int = 2048
 
@@ -47,39 +50,42 @@ def _search(ids, vectors, query_ids, queries, k: int, rules: SearchRules):
     """(query, vector, cosine) of the k nearest found for each query in one block."""
     n, dims = vectors.shape
     lines = np.random.default_rng(17).normal(size=(dims, rules.projections))
-    unit, asked = _unit(vectors), _unit(queries)
-    projected = unit @ lines
-    order = np.argsort(projected, axis=0)
-    arrays = [projected[order[:, j], j] for j in range(rules.projections)]
-    at = asked @ lines
-    least = rules.collisions * rules.projections
-    for query, vector, place in zip(query_ids, asked, at):
-        counts, checked = np.zeros(n, np.int32), np.zeros(n, bool)
-        checked[ids == query] = True
-        low = [int(np.searchsorted(a, x)) for a, x in zip(arrays, place)]
-        high, width = list(low), rules.first_width
-        found, scores = np.zeros(0, np.int64), np.zeros(0)
-        while True:
-            for j, values in enumerate(arrays):
-                left = int(np.searchsorted(values, place[j] - width))
-                right = int(np.searchsorted(values, place[j] + width, side="right"))
-                counts[order[left : low[j], j]] += 1
-                counts[order[high[j] : right, j]] += 1
-                low[j], high[j] = min(left, low[j]), max(right, high[j])
-            new = np.flatnonzero((counts >= least) & ~checked)
-            checked[new] = True
-            found, scores = np.append(found, new), np.append(scores, unit[new] @ vector)
-            if checked.all():
-                break
-            if len(found) >= k:
-                kth = np.partition(scores, -k)[-k]
-                if width >= np.sqrt(max(0.0, 2 - 2 * kth)):
-                    break
-            width *= rules.growth
-        best = np.lexsort((ids[found], -scores))[:k]
-        cut = scores[best[-1]] - 1e-9 if len(best) == k else -2
-        for i in np.flatnonzero(scores >= cut):  # ties are settled by id once all blocks are together
-            yield query, ids[found[i]], scores[i]
+    unit = _unit(vectors)
+    order = np.argsort(unit @ lines, axis=0)
+    arrays = [(unit @ lines[:, j])[order[:, j]] for j in range(rules.projections)]
+    ranks = np.argsort(order, axis=0).T.astype(np.uint32).copy()  # place of each vector in each array
+    for start in range(0, len(query_ids), TOGETHER):
+        part = slice(start, start + TOGETHER)
+        yield from _search_together(ids, unit, arrays, ranks, query_ids[part], _unit(queries[part]), lines, k, rules)
+
+
+def _search_together(ids, unit, arrays, ranks, query_ids, asked, lines, k, rules):
+    """Grows the windows of some queries at once; each query leaves when its neighbours are sure."""
+    places, least = asked @ lines, rules.collisions * rules.projections
+    checked = ids[None, :] == query_ids[:, None]
+    found = [(np.zeros(0, np.int64), np.zeros(0)) for _ in query_ids]
+    active, width = np.arange(len(query_ids)), rules.first_width
+    while len(active):
+        counts = np.zeros((len(active), len(ids)), np.uint16)
+        for values, rank, place in zip(arrays, ranks, places[active].T):
+            left = np.searchsorted(values, place - width).astype(np.uint32)
+            size = np.searchsorted(values, place + width, side="right").astype(np.uint32) - left
+            counts += rank - left[:, None] < size[:, None]  # places before the window wrap around to large numbers
+        going = []
+        for query, count in zip(active, counts):
+            new = np.flatnonzero((count >= least) & ~checked[query])
+            checked[query, new] = True
+            near, scores = found[query]
+            found[query] = near, scores = np.append(near, new), np.append(scores, unit[new] @ asked[query])
+            sure = len(near) >= k and width >= np.sqrt(max(0.0, 2 - 2 * np.partition(scores, -k)[-k]))
+            if not sure and not checked[query].all():
+                going.append(query)
+        active, width = np.array(going, np.int64), width * rules.growth
+    for query, (near, scores) in zip(query_ids, found):
+        if len(near):
+            cut = np.partition(scores, -k)[-k] - 1e-9 if len(near) >= k else -2
+            for i in np.flatnonzero(scores >= cut):  # ties are settled by id once all blocks are together
+                yield query, ids[near[i]], scores[i]
 
 
 def nearest(

@@ -31,7 +31,8 @@ from tallyhouse.llm.tables import free_name
 from tallyhouse.llm.words import slices
 
 MARK = "▁"
-KNOWN_WORDS = 400_000  # words that a process remembers, about
+KNOWN_WORDS = 250_000  # words that a process remembers, about
+KNOWN_PAIRS = 300_000  # neighbouring pieces that it remembers
 PIECES = T.ArrayType(T.IntegerType())
 
 
@@ -91,7 +92,7 @@ class Vocabulary:
                     a += 1
                 else:
                     b += 1
-            if len(self._apart) > 2_000_000:
+            if len(self._apart) > KNOWN_PAIRS:
                 self._apart.clear()
             self._apart[left, right] = known
         return known

@@ -17,6 +17,7 @@ from __future__ import annotations
 import functools
 import re
 from array import array
+from collections.abc import Callable
 from pathlib import Path
 
 import numpy as np
@@ -191,14 +192,10 @@ def encode_pieces(docs: DataFrame, model_file: str, text_col: str = "text", out:
     return docs.mapInArrow(run, T.StructType([*docs.schema.fields, T.StructField(new, PIECES)]))
 
 
-def decode_pieces(docs: DataFrame, model_file: str, ids_col: str = "pieces", out: str = "decoded") -> DataFrame:
-    """``docs`` with the text of each list of ids in ``out``; bytes that form no character become U+FFFD.
-
-    Encoding and decoding gives back every text, but that U+2581 becomes a space.
-    """
-    parts = vocabulary_of(Path(model_file).read_bytes()).piece_bytes()
+def piece_decoder(definition: bytes) -> Callable[[pa.ListArray], pa.Array]:
+    """What turns lists of piece ids into texts."""
+    parts = vocabulary_of(definition).piece_bytes()
     flat, ends = np.frombuffer(b"".join(parts), np.uint8), np.concatenate([[0], np.cumsum([len(p) for p in parts])])
-    new = free_name(docs, out)
 
     def text_of(ids: pa.ListArray) -> pa.Array:
         values = pc.list_flatten(ids).to_numpy(zero_copy_only=False)
@@ -209,6 +206,17 @@ def decode_pieces(docs: DataFrame, model_file: str, ids_col: str = "pieces", out
         texts = (raw[a:b].decode(errors="replace") for a, b in zip(cuts, cuts[1:]))
         return pa.array([None if no else t.removeprefix(" ") for t, no in zip(texts, missing)], pa.string())
 
+    return text_of
+
+
+def decode_pieces(docs: DataFrame, model_file: str, ids_col: str = "pieces", out: str = "decoded") -> DataFrame:
+    """``docs`` with the text of each list of ids in ``out``; bytes that form no character become U+FFFD.
+
+    Encoding and decoding gives back every text, but that U+2581 becomes a space.
+    """
+    text_of = piece_decoder(Path(model_file).read_bytes())
+    new = free_name(docs, out)
+
     def run(batches):
         for batch in batches:
             for start in range(0, batch.num_rows, 1000):
@@ -219,8 +227,21 @@ def decode_pieces(docs: DataFrame, model_file: str, ids_col: str = "pieces", out
 
 
 def encoded_documents(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Per document: id, pieces, n_pieces and whether decoding them gives the text back."""
-    narrow = docs.select(F.col(id_col), F.col(text_col).alias("text"))
-    both = decode_pieces(encode_pieces(narrow, model_file), model_file)
-    same = F.col("decoded").eqNullSafe(F.translate("text", MARK, " "))
-    return both.select(id_col, "pieces", F.size(F.coalesce("pieces", F.array())).alias("n_pieces"), same.alias("restored"))
+    """Per document: id, pieces, n_pieces and whether decoding them gives the text back.
+
+    Both directions run in one pass, so each task needs one Python process.
+    """
+    definition = Path(model_file).read_bytes()
+    narrow = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+
+    def run(batches):
+        vocabulary, text_of = vocabulary_of(definition), piece_decoder(definition)
+        for batch in slices(batches, "text"):
+            texts = batch.column("text")
+            ids = encode_texts(texts, vocabulary)
+            same = pc.fill_null(pc.equal(text_of(ids), pc.replace_substring(texts, MARK, " ")), True)
+            yield pa.RecordBatch.from_arrays([batch.column("id"), ids, same], ["id", "pieces", "restored"])
+
+    made = T.StructType([narrow.schema["id"], T.StructField("pieces", PIECES), T.StructField("restored", T.BooleanType())])
+    size = F.size(F.coalesce("pieces", F.array())).alias("n_pieces")
+    return narrow.mapInArrow(run, made).select(F.col("id").alias(id_col), "pieces", size, "restored")

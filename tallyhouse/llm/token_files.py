@@ -10,11 +10,13 @@ blocks, each with its documents, their lengths, and the bit offset of every
 from __future__ import annotations
 
 import functools
+import itertools
 import os
 from array import array
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -29,6 +31,8 @@ STEP = 256
 BLOCK_IDS = 1 << 20
 KEPT_WORDS = 800_000
 TEXT_BYTES = 8 << 20  # text that a task tokenises at once
+CAPITAL, SMALL = "A-ZÀ-ÖØ-Þ", "a-zß-öø-ÿ"  # Latin letters
+MARKS = r"[!-&(-/:-@\[-`{-~]"  # ASCII marks but the apostrophe, which can belong to the letters after it
 BLOCKS = (
     "file int, block int, first_id long, doc_ids array<long>, doc_sizes array<long>,"
     " offsets array<long>, n_ids long, bits binary"
@@ -100,15 +104,72 @@ class Code:
 
 @functools.lru_cache(maxsize=2)
 def _tokenizer(definition: str) -> tuple[Tokenizer, dict[str, bytes]]:
-    """A tokenizer and the words it has encoded, for all tasks of a process."""
+    """A tokenizer and the pieces of words it has encoded, for all tasks of a process."""
     return Tokenizer.from_str(definition), {}
 
 
+def _letter_by_byte() -> str:
+    """The character that byte-level vocabularies write for each byte; unprintable ones follow from 256 on."""
+    shown = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    spare = iter(range(0x100, 0x200))
+    return "".join(chr(b if b in shown else next(spare)) for b in range(256))
+
+
+BYTE_LETTERS = _letter_by_byte()
+
+
+def _encode(tokenizer: Tokenizer, pieces: list[str]) -> dict[str, bytes]:
+    """The ids of each piece. Runs of small Latin letters need no clean-up and go straight to the merges."""
+    plain = pc.match_substring_regex(pa.array(pieces, pa.string()), f"^[{SMALL}]+$").to_pylist()
+    merge, found = tokenizer.model.tokenize, {}
+    for piece in itertools.compress(pieces, plain):
+        letters = piece if piece.isascii() else piece.encode().decode("latin-1").translate(BYTE_LETTERS)
+        found[piece] = array("I", [t.id for t in merge(letters)]).tobytes()
+    others = [piece for piece, is_plain in zip(pieces, plain) if not is_plain]
+    for start in range(0, len(others), 10_000):
+        part = others[start : start + 10_000]
+        coded = tokenizer.encode_batch_fast(part, add_special_tokens=False)
+        found.update((piece, array("I", e.ids).tobytes()) for piece, e in zip(part, coded))
+    return found
+
+
+def _cut_words(words: pa.Array) -> tuple[np.ndarray, pa.Array]:
+    """(index of the word, piece) of words cut between letters and marks, where the tokenizer cuts anyway.
+
+    Words of Latin letters and ASCII marks are lower-cased; words with an added token stay whole.
+    """
+    latin = pc.match_substring_regex(words, f"^[!-~{CAPITAL}{SMALL}]*$")
+    small = pc.if_else(latin, pc.utf8_lower(words), words)
+    cut = pc.replace_substring_regex(small, f"([{SMALL}])({MARKS})", r"\1 \2")
+    cut = pc.replace_substring_regex(cut, f"({MARKS})([{SMALL}])", r"\1 \2")
+    return split_words(pc.if_else(pc.match_substring(words, "<|"), words, cut))
+
+
+def _lists(ids: pa.Array, sizes: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)), pa.int32()), ids)
+
+
+def _ids_of_words(words: pa.Array, tokenizer: Tokenizer, known: dict[str, bytes]) -> pa.ListArray:
+    """The ids of each of some distinct words; ``known`` keeps those of their pieces."""
+    rows, pieces = _cut_words(words)
+    coded = pieces.dictionary_encode()
+    distinct = coded.dictionary.to_pylist()
+    if len(known) > KEPT_WORDS:
+        known.clear()
+    known.update(_encode(tokenizer, [piece for piece in distinct if piece not in known]))
+    packed = [known[piece] for piece in distinct]
+    ids = _lists(pa.array(np.frombuffer(b"".join(packed), np.uint32)), np.array([len(x) // 4 for x in packed], np.int64))
+    taken = ids.take(coded.indices)
+    sizes = np.bincount(rows, pc.list_value_length(taken).to_numpy(zero_copy_only=False), len(words))
+    return _lists(taken.flatten(), sizes.astype(np.int64))
+
+
 def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
     """(id, n, ids) of each row of (id, text): ids as compressed little-endian 32-bit integers.
 
-    The tokenizer must never join characters across ASCII white space. Each distinct word is
-    encoded once and remembered, ``KEPT_WORDS`` at most in a process.
+    The tokenizer must be a byte-level one that lower-cases texts and parts them at white space
+    and between letters and marks. Each distinct piece of a word is encoded once and remembered,
+    about ``KEPT_WORDS`` at most in a process.
     """
     with open(tokenizer_file, encoding="utf-8") as file:
         definition = file.read()
@@ -117,26 +178,17 @@ def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         tokenizer, known = _tokenizer(definition)
         pack = zstandard.ZstdCompressor(level=1).compress
-        end = np.array([end_id], np.uint32)
+        end = np.array([end_id], np.uint32).tobytes()
         for batch in slices(batches, "text", TEXT_BYTES):
             rows, words = split_words(batch.column("text"))
             coded = words.dictionary_encode()
-            distinct = coded.dictionary.to_numpy(zero_copy_only=False)
-            if len(known) > KEPT_WORDS:
-                known.clear()
-            new = [w for w in distinct if w not in known]
-            for start in range(0, len(new), 10_000):
-                part = new[start : start + 10_000]
-                found = tokenizer.encode_batch_fast(part, add_special_tokens=False)
-                known.update((w, array("I", e.ids).tobytes()) for w, e in zip(part, found))
-            parts = np.empty(len(distinct), object)
-            parts[:] = [known[w] for w in distinct]
-            parts = parts[coded.indices.to_numpy(zero_copy_only=False)]
-            ends = np.searchsorted(rows, np.arange(batch.num_rows + 1))
-            texts = [b"".join(parts[a:b]) + end.tobytes() for a, b in zip(ends, ends[1:])]
-            sizes = pa.array([len(t) // 4 for t in texts], pa.int64())
-            packed = pa.array([pack(t) for t in texts], pa.binary())
-            yield pa.RecordBatch.from_arrays([batch.column("id"), sizes, packed], ["id", "n", "ids"])
+            found = _ids_of_words(coded.dictionary, tokenizer, known).take(coded.indices)
+            sizes = np.bincount(rows, pc.list_value_length(found).to_numpy(zero_copy_only=False), batch.num_rows)
+            ends = np.append(0, np.cumsum(sizes.astype(np.int64)))
+            ids = found.flatten().to_numpy(zero_copy_only=False)
+            packed = pa.array([pack(ids[a:b].tobytes() + end) for a, b in zip(ends, ends[1:])], pa.binary())
+            counts = pa.array(sizes.astype(np.int64) + 1)
+            yield pa.RecordBatch.from_arrays([batch.column("id"), counts, packed], ["id", "n", "ids"])
 
     return docs.select("id", "text").mapInArrow(run, "id long, n long, ids binary")
 

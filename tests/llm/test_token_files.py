@@ -4,11 +4,21 @@ from __future__ import annotations
 
 import heapq
 import os
+import random
 
 import numpy as np
+import zstandard
 from tokenizers import Tokenizer
 
-from tallyhouse.llm.token_files import LONGEST, STEP, Code, code_lengths, read_token_files, write_token_files
+from tallyhouse.llm.token_files import (
+    LONGEST,
+    STEP,
+    Code,
+    code_lengths,
+    read_token_files,
+    tokenize,
+    write_token_files,
+)
 
 FILE = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
@@ -35,6 +45,18 @@ def test_any_number_of_ids_round_trips():
         assert (code.decode(bits, offsets, n) == text).all()
 
 
+def test_words_cut_into_pieces_have_the_ids_of_whole_texts(spark):
+    # Invented words of letters, marks and accents that combine, in any order.
+    tokenizer, draw = Tokenizer.from_file(FILE), random.Random(3)
+    signs = [*"aZsdÉèßÞÿ×÷µªİıΣжЖ日ǅ１5²'’,.<>|=(-…\u0301\u0338\u030c\u00a0\u2028\x01\x1c\x85", "J\u030c", "'s", "'LL", "<|", "|>", "ing", "The"]
+    texts = ["".join(draw.choice(signs + [" ", "\n"]) for _ in range(draw.randint(1, 60))) for _ in range(4000)]
+    coded = tokenize(spark.createDataFrame(list(enumerate(texts)), "id long, text string"), FILE, 1).collect()
+    assert len(coded) == len(texts)
+    for r in coded:
+        ids = np.frombuffer(zstandard.decompress(r.ids), "<u4").tolist()
+        assert (r.n, ids) == (len(ids), tokenizer.encode(texts[r.id], add_special_tokens=False).ids + [1]), texts[r.id]
+
+
 def test_files_give_back_all_ids_in_order(spark, scratch):
     tokenizer = Tokenizer.from_file(FILE)
     texts = [None, "", " \n", "Hello, World's end", "É x <|endoftext|> y", "ΣΑΣ ΟΔΟΣ", "long words " * 4000, "é a ́b"]

@@ -3,14 +3,16 @@
 Pages are written as WARC 1.1 records, compressed; of captures with equal
 payloads one is stored and the others refer to it. Reading the archives back
 gives one index entry per record. Each task sorts its own entries to a run.
-The runs are cut into key ranges, and in each range a loser tree merges them
-by URL key and time, so that the ranges together list all captures in order.
+The runs are cut into key ranges of a limited number of entries, and in each
+range a loser tree merges them by URL key and time, so that the ranges together
+list all captures in order and no merge needs more memory as the archives grow.
 """
 
 from __future__ import annotations
 
 import base64
 import hashlib
+import math
 from urllib.parse import urlsplit
 
 import pyarrow as pa
@@ -19,6 +21,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.tables import stored
 
+RANGE_ENTRIES = 100_000  # about as many entries are merged at once
 BREAK = b"\r\n\r\n"
 INDEX = (
     "url_key string, captured_at string, page_id long, url string, payload_bytes long,"
@@ -157,8 +160,11 @@ def _order(row: tuple) -> tuple:
     return row[0], row[1], -1 if row[2] is None else row[2]
 
 
-def capture_index(spark: SparkSession, path: str) -> DataFrame:
-    """One row per record of the archives at ``path``, ordered by url_key, captured_at and page_id."""
+def capture_index(spark: SparkSession, path: str, range_entries: int = RANGE_ENTRIES) -> DataFrame:
+    """One row per record of the archives at ``path``, ordered by url_key, captured_at and page_id.
+
+    A merge takes about ``range_entries`` entries; only rows that repeat all three columns can't be parted.
+    """
 
     def read(batches):
         pieces = (piece for batch in batches for piece in batch.column("value").to_pylist())
@@ -178,5 +184,6 @@ def capture_index(spark: SparkSession, path: str) -> DataFrame:
                 by_run.setdefault(row[-1], []).append(row[:-1])
         yield from _batches(merge_runs(list(by_run.values()), _order), NAMES, TYPES)
 
-    ranged = runs.repartitionByRange(*order).sortWithinPartitions("run", "place")
+    ranges = max(spark.sparkContext.defaultParallelism, math.ceil(runs.count() / range_entries))
+    ranged = runs.repartitionByRange(ranges, *order).sortWithinPartitions("run", "place")
     return ranged.select(*NAMES, "run").mapInArrow(merge, INDEX)

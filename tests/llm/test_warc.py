@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import random
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -43,3 +44,14 @@ def test_archives_round_trip(spark, scratch):
             assert (r.record_type, r.refers_to) == (("response", None) if r.page_id == head else ("revisit", head))
     write_archives(table.limit(0), f"{scratch}/e", F.lit(""))
     assert capture_index(spark, f"{scratch}/e").count() == 0
+
+
+def test_a_merge_takes_a_limited_number_of_entries(spark, scratch):
+    pages = spark.range(4000).selectExpr("id AS page_id", "IF(id % 3 = 0, 'http://hot.org/', 'http://h.org/' || id) AS url", "'x' || id AS html")
+    write_archives(pages.repartition(5), f"{scratch}/w", F.lit("2024-01-01T00:00:00Z"))
+    index = capture_index(spark, f"{scratch}/w", range_entries=100).withColumn("range", F.spark_partition_id())
+    got = index.collect()
+    sizes = Counter(r.range for r in got)
+    assert len(got) == 4000 and len(sizes) > 30 and max(sizes.values()) < 400
+    order = [(r.url_key, r.captured_at, r.page_id) for r in got]
+    assert order == sorted(order)

@@ -4,7 +4,8 @@ Documents that share a group value are linked. They start in even shards;
 then, round by round, each moves towards the shard where most of its group
 is. Moves between two shards are accepted only as far as as many documents
 come back, either ones that want to or ones without links, so that the
-shards keep their sizes in rows while fewer links are cut.
+shards keep their sizes in rows while fewer links are cut. The rounds end when
+one no longer brings more documents to their groups.
 """
 
 from __future__ import annotations
@@ -50,12 +51,12 @@ def _homes(state: DataFrame, shards: int, capacity: int) -> DataFrame:
     return groups.select("link", F.transform(F.slice("best", F.lit(1), needed), lambda x: x["shard"]).alias("homes"))
 
 
-def assign_shards(items: DataFrame, id_col: str, link_col: str, shards: int, rounds: int = 4) -> DataFrame:
-    """``items`` with ``shard`` (0 to ``shards`` - 1) and ``slot``, gapless from 0 in each shard.
+def assign_shards(items: DataFrame, id_col: str, link_col: str, shards: int) -> DataFrame:
+    """``items`` with ``shard`` (0 to ``shards`` - 1), ``slot``, gapless from 0 in each shard, and ``apart``.
 
     Rows with an equal, non-null ``link_col`` are linked. Row counts of shards
     differ by one at most, whatever the links; a group larger than a shard
-    takes several. Null and repeated ids are allowed, each row is placed once.
+    takes several. ``apart`` marks linked rows that found no room where most of their group is. Null and repeated ids are allowed, each row is placed once.
     Only counts by pair of shards reach the driver.
     """
     columns = items.columns
@@ -65,7 +66,8 @@ def assign_shards(items: DataFrame, id_col: str, link_col: str, shards: int, rou
     state = number_rows(whole, "all", ["id", "link"], "n", rows)
     state = stored(state.select("item", "id", "link", (F.col("n") % shards).cast("int").alias("shard")), "shards")
     capacity = max(1, -(-rows // shards))
-    for _ in range(rounds):
+    best, least = None, rows + 1
+    while True:
         homes = stored(_homes(state, shards, capacity), "homes")
         joined = state.join(homes, "link", "left")
         spread = F.pmod(F.xxhash64("id", "item"), F.size("homes")).cast("int")
@@ -78,7 +80,11 @@ def assign_shards(items: DataFrame, id_col: str, link_col: str, shards: int, rou
         counts = {r.lane: r["count"] for r in wished.groupBy("lane").count().collect() if r.lane != STAY}
         pairs = {tuple(k.split(">")): n for k, n in counts.items()}
         free = {int(a): n for (a, b), n in pairs.items() if b == FREE}
-        quotas = _quotas({(int(a), int(b)): n for (a, b), n in pairs.items() if b != FREE}, free)
+        wishes = {(int(a), int(b)): n for (a, b), n in pairs.items() if b != FREE}
+        if sum(wishes.values()) >= least:
+            break
+        best, least = wished, sum(wishes.values())
+        quotas = _quotas(wishes, free)
         if not quotas:
             break
         schema = "array<struct<lane:string,low:long,high:long,target:int>>"
@@ -90,13 +96,14 @@ def assign_shards(items: DataFrame, id_col: str, link_col: str, shards: int, rou
         moved = moved.select("item", "id", "link", F.coalesce("target", "shard").alias("shard"))
         still = wished.filter(F.col("lane") == STAY).select("item", "id", "link", "shard")
         state = stored(moved.unionByName(still), "shards")
-    placed = number_rows(state, "shard", ["id", "link"], "slot", rows)
-    keep = [c for c in columns if c.lower() not in ("shard", "slot")]
-    return placed.select(*(F.col("item")[c].alias(c) for c in keep), "shard", "slot")
+    apart = (F.col("lane") != STAY) & ~F.endswith("lane", F.lit(FREE))
+    placed = number_rows(best.withColumn("apart", apart), "shard", ["id", "link"], "slot", rows)
+    keep = [c for c in columns if c.lower() not in ("shard", "slot", "apart")]
+    return placed.select(*(F.col("item")[c].alias(c) for c in keep), "shard", "slot", "apart")
 
 
 def shard_documents(docs: DataFrame, shards: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Per document: id, size, text_crc32, law, shard, slot and grown_shard; equal texts are linked.
+    """Per document: id, size, text_crc32, law, shard, slot, grown_shard and apart; equal texts are linked.
 
     ``size`` is the UTF-8 length of the text plus 8. Null texts have no link.
     """
@@ -110,5 +117,5 @@ def shard_documents(docs: DataFrame, shards: int, id_col: str = "doc_id", text_c
     )
     placed = assign_shards(items, id_col, "link", shards)
     return placed.select(
-        id_col, "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+        id_col, "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"), "apart"
     )

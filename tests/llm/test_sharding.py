@@ -24,4 +24,9 @@ def test_even_shards_keep_groups_together(spark):
     of = {r.doc_id: r.shard for r in got}
     whole = sum(len({of[2000 + 3 * g + k] for k in range(3)}) == 1 for g in range(100))
     assert whole >= 90 and len({of[3000 + i] for i in range(700)}) <= 4
+    apart = {r.doc_id for r in got if r.apart}
+    assert not apart & {*range(5), *range(6, 1500)}  # rows without links
+    for g in range(100):
+        members = {2000 + 3 * g + k for k in range(3)}
+        assert (len({of[i] for i in members}) == 1) == (not members & apart)
     assert shard_documents(docs.limit(0), 8).count() == 0

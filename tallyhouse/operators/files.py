@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.measures import half_up_ratio, pct
+from tallyhouse.sources.landing import line_counts
 
 FILE_DATE_PATTERN = r"sales_(\d{8})"
 
@@ -41,14 +42,11 @@ def _deliveries(landed_files: DataFrame) -> DataFrame:
 def file_reconciliation(raw: DataFrame, landed_files: DataFrame) -> DataFrame:
     """Every landed sales file against the landing log, with a status.
 
-    Lines are counted per file in two exact steps (per file and line, then
-    per file), so a file's lines are never gathered in one place; both sides
+    Distinct lines are counted exactly, as bits (``line_counts``), so neither a file's
+    lines nor a row for each line are kept in memory; both sides
     are reduced to one row per file before the full outer join.
     """
-    per_line = raw.groupBy("source_file", "line_no").agg(F.count(F.lit(1)).alias("_copies"))
-    present = per_line.groupBy("source_file").agg(
-        F.count(F.lit(1)).alias("lines"), F.sum("_copies").alias("_rows")
-    )
+    present = line_counts(raw).withColumnRenamed("copies", "_rows")
     log = _deliveries(landed_files)
     joined = log.join(present, on="source_file", how="full_outer")
     deliveries = F.coalesce(F.col("deliveries"), F.lit(0)).cast("long")

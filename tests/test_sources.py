@@ -4,12 +4,16 @@ from __future__ import annotations
 
 import os
 
+from pyspark.sql import functions as F
+
 from tallyhouse import jobs
+from tallyhouse.functions.parsing import parse_sale_date
 from tallyhouse.operators.cleaning import clean_sales
 from tallyhouse.schemas import SALES_TEXT_COLUMNS
 from tallyhouse.sources.landing import (
-    landed_lines, landed_lines_by_file, read_product_csv, read_sales_csv, with_line_keys,
+    landed_lines, landed_lines_by_file, line_counts, read_product_csv, read_sales_csv, with_line_keys,
 )
+from tallyhouse.sources.tables import read_table, replace_table
 
 
 def _spreadsheet_csv(header, rows) -> bytes:
@@ -79,3 +83,24 @@ def test_only_files_with_repeats_are_shuffled(spark, data_root, scratch):
     raw = jobs.raw_sales(spark, f"{data_root}/odd")
     found, plain = (sorted(map(repr, lines(raw).collect())) for lines in (landed_lines_by_file, landed_lines))
     assert found == plain and len(found) < raw.count()
+
+
+def test_lines_are_counted_without_a_row_for_each(spark):
+    numbers = [*range(1, 200), 64, 64, 127, 5000]
+    raw = spark.createDataFrame([("a", n) for n in numbers] + [("b", 7)], "source_file string, line_no long")
+    counted = {r.source_file: (r.lines, r.copies) for r in line_counts(raw).collect()}
+    assert counted == {"a": (200, 203), "b": (1, 1)}
+
+
+def test_dates_read_by_a_cast_are_those_that_their_format_reads(spark):
+    texts = ["2024-02-29", "2023-02-29", "20240229", "20230229", "0000-01-01", "00000101", "0001-01-01", "2024-13-01", "2/29/2024"]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string")
+    found = [r[0] and str(r[0]) for r in rows.select(parse_sale_date("t")).collect()]
+    assert found == ["2024-02-29", None, "2024-02-29", None, None, None, "0001-01-01", None, "2024-02-29"]
+
+
+def test_rows_in_ranges_are_sorted_where_they_are(spark, scratch):
+    rows = spark.range(1000, numPartitions=4).selectExpr("999 - id as id")
+    replace_table(rows, f"{scratch}/t", sort_by=["id"], in_ranges=True)
+    files = read_table(spark, f"{scratch}/t").selectExpr("id", "_metadata.file_name as f").groupBy("f").agg(F.min("id"), F.max("id"))
+    assert sorted(tuple(r)[1:] for r in files.collect()) == [(0, 249), (250, 499), (500, 749), (750, 999)]

@@ -46,8 +46,8 @@ def conform_cities(spark: SparkSession, layout: Layout) -> DataFrame:
     versions: list[str] = []
     names = write(city_names(read_table(spark, layout.silver(SILVER_SALES))), "city_names")
     enriched = read_enriched(spark, layout)
-    renamed = enriched.join(names, "city").withColumn("city", F.col("name")).select(*enriched.columns)
-    sales = write(renamed, SILVER_ENRICHED, partition_by=["sale_year"], sort_by=CLUSTER_ORDER)
+    renamed = enriched.join(F.broadcast(names), "city").withColumn("city", F.col("name")).select(*enriched.columns)
+    sales = write(renamed, SILVER_ENRICHED, partition_by=["sale_year"], sort_by=CLUSTER_ORDER, in_ranges=True)
     write(city_performance(sales), "city_performance")
     for version in versions:
         publish_version(spark, version)

@@ -16,7 +16,7 @@ from tallyhouse.operators.enrich import enrich_sales
 from tallyhouse.operators.files import file_reconciliation
 from tallyhouse.plans import pipeline
 from tallyhouse.plans.layout import Layout
-from tallyhouse.sources.landing import landed_lines
+from tallyhouse.sources.landing import spread_lines
 from tallyhouse.sources.tables import new_version_path, read_table, replace_table
 
 PASSING = ("ok", "unknown")
@@ -41,9 +41,9 @@ def publish_checked_files(
     checked = checked.select("source_file", "status", F.col("status").isin(*PASSING).alias("published"), "lines")
     replace_table(checked, release.meta("checked_files"))
     checked = read_table(spark, release.meta("checked_files"))
-    passing, failing = (checked.filter(c).select("source_file") for c in ("published", "not published"))
+    passing, failing = (F.broadcast(checked.filter(c).select("source_file")) for c in ("published", "not published"))
 
-    replace_table(landed_lines(raw_sales.join(failing, "source_file", "left_semi")), holding_path(release))
+    replace_table(spread_lines(raw_sales.join(failing, "source_file", "left_semi")), holding_path(release))
     pipeline.refresh_all(spark, raw_sales.join(passing, "source_file", "left_semi"), raw_products, release)
     held = clean_sales(read_table(spark, holding_path(release)), deduplicate=False)
     both = pipeline.read_enriched(spark, release).unionByName(enrich_sales(held, clean_products(raw_products)))

@@ -30,10 +30,10 @@ from tallyhouse.plans.incremental import landing_groups
 from tallyhouse.plans.layout import CLUSTER_ORDER, Layout
 from tallyhouse.plans.pipeline import (
     BRONZE_PRODUCTS, BRONZE_SALES, SILVER_ENRICHED, SILVER_PRODUCTS, SILVER_SALES,
-    product_lines, reserve_row_ids, with_audit_columns,
+    in_date_ranges, product_lines, reserve_row_ids, with_audit_columns,
 )
 from tallyhouse.schemas import LINE_KEY
-from tallyhouse.sources.landing import landed_lines
+from tallyhouse.sources.landing import scan_tasks, spread_lines
 from tallyhouse.sources.tables import latest_version, partition_values, replace_table
 
 MOST_VERSIONS = 8
@@ -84,22 +84,25 @@ def _month(column: str) -> F.Column:
     return F.date_format(column, "'m'yyyyMM")
 
 
-def _add_sales(store: RefreshStore, versions: dict, table: str, rows: DataFrame) -> None:
-    """Writes new rows by month, and months that have many versions as one."""
+def _add_sales(store: RefreshStore, versions: dict, table: str, rows: DataFrame) -> DataFrame:
+    """Writes new rows, given in ranges, by month, and months that have many versions as one; returns the new rows."""
 
-    def write(df: DataFrame) -> tuple[str, list[str]]:
+    def write(df: DataFrame, in_ranges: bool = False) -> tuple[str, list[str]]:
         by_month = df.withColumn("month", _month("sale_date"))
         path = store.layout.silver(table)
-        folder = replace_table(by_month, path, partition_by=["month"], sort_by=CLUSTER_ORDER, metrics={})["path"]
+        folder = replace_table(by_month, path, partition_by=["month"], sort_by=CLUSTER_ORDER, metrics={}, in_ranges=in_ranges)["path"]
         return folder, partition_values(store.spark, folder, "month")
 
-    folder, months = write(rows)
+    folder, months = write(rows, in_ranges=True)
+    # Without new rows there are no files to take the columns from.
+    added = store.spark.read.schema(rows.schema).parquet(folder)
     for month in months:
         versions.setdefault(f"{table}/{month}", []).append(f"{folder}/month={month}")
     full = [key for key in versions if key.startswith(f"{table}/") and len(versions[key]) > MOST_VERSIONS]
     if full:
         folder, months = write(store.spark.read.parquet(*(f for key in full for f in versions[key])))
         versions |= {f"{table}/{month}": [f"{folder}/month={month}"] for month in months}
+    return added
 
 
 def _add_to_mart(store: RefreshStore, versions: dict, mart: tuple, new_sales: DataFrame) -> dict[str, list[str]]:
@@ -135,12 +138,12 @@ def refresh_from_deliveries(store: RefreshStore, raw_sales: DataFrame, raw_produ
     Lines that an earlier run has taken, as when a file is delivered again, add nothing.
     """
     spark, layout, versions = store.spark, store.layout, store.versions()
-    bases = reserve_row_ids(spark, layout, [BRONZE_SALES, BRONZE_PRODUCTS])
+    bases = reserve_row_ids(spark, layout, [BRONZE_SALES, BRONZE_PRODUCTS], scan_tasks(raw_sales))
     products = with_audit_columns(product_lines(raw_products), bases[BRONZE_PRODUCTS], "sku_details")
     versions[BRONZE_PRODUCTS] = [replace_table(products, layout.bronze(BRONZE_PRODUCTS), metrics={})["path"]]
 
     files = deliveries.select("source_file").distinct()
-    lines = landed_lines(raw_sales.join(files, "source_file", "left_semi"))
+    lines = spread_lines(raw_sales.join(F.broadcast(files), "source_file", "left_semi"))
     if "ledger" in versions:
         before = store.table("ledger", versions).join(files, "source_file", "left_semi")
         holding = [row[0] for row in before.select("lines_in").distinct().collect()]
@@ -159,20 +162,20 @@ def refresh_from_deliveries(store: RefreshStore, raw_sales: DataFrame, raw_produ
     listed = [f"{written['rows']} {written['all_lines']}"]
     silver_products = store.table(SILVER_PRODUCTS, versions)
 
-    clean = clean_sales(lines, deduplicate=False, keep=("_row_id",)).withColumn("_silver_loaded_at", loaded)
-    _add_sales(store, versions, SILVER_SALES, clean)
+    clean = clean_sales(in_date_ranges(lines), deduplicate=False, keep=("_row_id",)).withColumn("_silver_loaded_at", loaded)
+    clean = new_sales = _add_sales(store, versions, SILVER_SALES, clean)
     if versions.get("product_list", listed) != listed:
         versions = {k: v for k, v in versions.items() if k.partition("/")[0] != SILVER_ENRICHED and not k.endswith("_sums")}
         clean = store.table(SILVER_SALES, versions).drop("month")
     versions["product_list"] = listed
-    enriched = enrich_sales(clean, silver_products).withColumn("_silver_loaded_at", loaded)
+    enriched = enrich_sales(clean, F.broadcast(silver_products)).withColumn("_silver_loaded_at", loaded)
+    enriched = _add_sales(store, versions, SILVER_ENRICHED, enriched)
     with ThreadPoolExecutor(len(MARTS)) as pool:  # Spark runs these small jobs side by side
         running = [pool.submit(_add_to_mart, store, versions.copy(), mart, enriched) for mart in MARTS]
-        _add_sales(store, versions, SILVER_ENRICHED, enriched)
         for folders in [task.result() for task in running]:
             versions |= folders
 
-    rows = _ledger_rows(deliveries, lines, clean_sales(lines, deduplicate=False)).withColumn("lines_in", F.lit(landed))
+    rows = _ledger_rows(deliveries, lines, new_sales).withColumn("lines_in", F.lit(landed))
     versions.setdefault("ledger", []).append(replace_table(rows, layout.meta("ledger"), metrics={})["path"])
     store.commit(versions)
 

@@ -13,9 +13,9 @@ restarts and re-deliveries come from three Spark mechanisms together:
   batch id (``tallyhouse.streaming.sinks``), so a batch replayed after a
   failure is recognised and never counted twice, and nothing is deleted.
 
-The de-duplication state grows with the number of distinct lines; on large
-deployments use the RocksDB state store provider so it lives on local disk
-with incremental checkpoints. Aggregate outputs are keyed by calendar
+The de-duplication state grows with the number of distinct lines, so the jobs
+keep it in RocksDB (``STATE_STORE``): it lives on local disk within a fixed amount of
+memory, and a batch saves only what it changed. Aggregate outputs are keyed by calendar
 (dates x channels, weeks x cities), so rewriting them whole each batch
 costs little whatever the data volume; the newest complete version of such
 an output is the current one.
@@ -37,12 +37,21 @@ from tallyhouse.schemas import LINE_KEY, SALES_RAW
 
 
 def sales_stream(
-    spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    landing_dir: str,
+    max_files_per_trigger: int | None = None,
+    max_bytes_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Landed sales lines as a stream, one micro-batch per group of new files."""
+    """Landed sales lines as a stream, one micro-batch per group of new files.
+
+    A limit in bytes suits files of any size: small ones are taken together, so the
+    fixed costs of a batch do not grow with their number.
+    """
     reader = spark.readStream.schema(SALES_RAW)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
     return reader.parquet(landing_dir).select(*SALES_RAW.fieldNames())
 
 
@@ -55,6 +64,14 @@ def new_lines(stream: DataFrame) -> DataFrame:
     return stream.dropDuplicates(list(LINE_KEY))
 
 
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
+
 def _start(df: DataFrame, checkpoint: str, handler, mode: str, available_now: bool) -> StreamingQuery:
     writer = df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(
         handler
@@ -62,7 +79,15 @@ def _start(df: DataFrame, checkpoint: str, handler, mode: str, available_now: bo
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime="1 minute"
     )
-    return writer.start()
+    conf = df.sparkSession.conf
+    before = {key: conf.get(key, None) for key in STATE_STORE}
+    for key, value in STATE_STORE.items():
+        conf.set(key, value)
+    try:
+        return writer.start()  # the query keeps the settings that it starts with
+    finally:
+        for key, value in before.items():
+            conf.unset(key) if value is None else conf.set(key, value)
 
 
 # --- bronze ingest -----------------------------------------------------------------

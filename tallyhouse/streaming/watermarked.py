@@ -41,7 +41,7 @@ from tallyhouse.operators.marts import (
 from tallyhouse.sources.tables import replace_table
 from tallyhouse.streaming.sinks import BatchLog, read_committed
 from tallyhouse.schemas import LINE_KEY
-from tallyhouse.sources.landing import landed_lines
+from tallyhouse.sources.landing import landed_lines_by_file
 
 
 _COMMITS = (
@@ -63,7 +63,7 @@ def process_batch(
     if prev and prev["batch"] >= batch_id:
         return
     watermark = prev["watermark"] if prev else None
-    cleaned = clean_sales(landed_lines(batch), deduplicate=False).cache()
+    cleaned = clean_sales(landed_lines_by_file(batch), deduplicate=False).cache()
 
     too_late = F.col("sale_date") < F.lit(watermark) if watermark else F.lit(False)
     late = replace_table(cleaned.filter(too_late), f"{folder}/late", metrics={})

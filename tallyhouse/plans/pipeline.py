@@ -173,9 +173,9 @@ def load_silver(spark: SparkSession, layout: Layout, rules: Rules = DEFAULT_RULE
     )
 
     bronze_sales = read_table(spark, layout.bronze(BRONZE_SALES))
-    cleaned = clean_sales(in_date_ranges(bronze_sales, rules), rules, deduplicate=False, keep=("_row_id",)).withColumn(
-        "_silver_loaded_at", loaded
-    )
+    cleaned = clean_sales(
+        in_date_ranges(bronze_sales, rules), rules, deduplicate=False, keep=("_row_id",), dated=True
+    ).withColumn("_silver_loaded_at", loaded)
     log.record(
         "silver",
         SILVER_SALES,

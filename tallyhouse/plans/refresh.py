@@ -162,7 +162,7 @@ def refresh_from_deliveries(store: RefreshStore, raw_sales: DataFrame, raw_produ
     listed = [f"{written['rows']} {written['all_lines']}"]
     silver_products = store.table(SILVER_PRODUCTS, versions)
 
-    clean = clean_sales(in_date_ranges(lines), deduplicate=False, keep=("_row_id",)).withColumn("_silver_loaded_at", loaded)
+    clean = clean_sales(in_date_ranges(lines), deduplicate=False, keep=("_row_id",), dated=True).withColumn("_silver_loaded_at", loaded)
     clean = new_sales = _add_sales(store, versions, SILVER_SALES, clean)
     if versions.get("product_list", listed) != listed:
         versions = {k: v for k, v in versions.items() if k.partition("/")[0] != SILVER_ENRICHED and not k.endswith("_sums")}

@@ -35,7 +35,7 @@ from tallyhouse.llm.tables import stored
 from tallyhouse.llm.words import mix, slices, split_words, word_codes
 
 END = np.uint64(0)  # the code of the token that ends a text
-COUNT_BYTES, SCORE_BYTES = 16 << 20, 6 << 20  # of text at a time; its tokens take many times as much
+COUNT_BYTES, SCORE_BYTES = 4 << 20, 3 << 20  # of text at a time; its tokens take many times as much
 BUCKET_TOKENS = 2_000_000  # tokens that are counted and scored at once
 COUNTED, NO_CONTEXT = 0, -1  # instead of a context's known total
 

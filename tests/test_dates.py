@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from tallyhouse import jobs
 from tallyhouse.functions.parsing import parse_sale_date
 from tallyhouse.operators.cleaning import clean_sales, valid_sales
+from tallyhouse.schemas import SALES_RAW
 
 
 def test_month_first_dates_are_read_as_their_format_reads_them(spark):
@@ -19,8 +19,11 @@ def test_month_first_dates_are_read_as_their_format_reads_them(spark):
     assert [r for r in parsed.collect() if r.got != r.wanted] == []
 
 
-def test_dated_lines_are_cleaned_alike(spark, data_root):
-    lines = jobs.raw_sales(spark, f"{data_root}/odd")
+def test_dated_lines_are_cleaned_alike(spark):
+    # Sales made up for the test.
+    sales = [("2024-01-02", "sku0001 "), ("1/31/2024", "SKU0002"), ("20240229", "SKU0003"), ("soon", "SKU0004"), ("2024-01-02", None)]
+    rows = [("a", i, date, sku, "online", "Lahore", "cash", "0", "1", "500") for i, (date, sku) in enumerate(sales)]
+    lines = spark.createDataFrame(rows, SALES_RAW)
     once = clean_sales(valid_sales(lines), deduplicate=False, dated=True)
-    again = clean_sales(lines, deduplicate=False)
-    assert once.count() == again.count() and once.exceptAll(again).isEmpty()
+    assert once.orderBy("line_no").collect() == clean_sales(lines, deduplicate=False).orderBy("line_no").collect()
+    assert once.count() == 3

@@ -5,23 +5,25 @@ from those of their suffix by more than it costs to describe. A state's distribu
 is smoothed by its suffix's, down to add-one word frequencies at the root, and each
 token is scored in the longest state that its history reaches.
 
-The tree grows with the corpus: every two-word context counts from ``least_count``
-occurrences on. It is held in two parts. Pairs and triples that make up at least
-``hot_share`` of all training tokens, and words from ``word_share`` on, form its top,
-which is sent to every task; at most 2 / ``hot_share`` + 1 / ``word_share`` of them exist at any corpus size. Everything rarer
-is spread: tokens are shuffled by their shortest rare context (or, below a frequent
-one, by the whole sequence), so that one task counts it with the longer contexts below
-it, tests them and scores their tokens. As frequent ones never travel, no group of a shuffle holds more than
-about ``hot_share`` of the tokens. Contexts travel as hashes, of which about one in 4,000
-shares its counts with another.
-
-Of a frequent word as a one-word context, only frequent followers count; rarer ones
-are learned in its two-word contexts. The test takes the mean frequency of rare words for each of them.
+The tree grows with the corpus: every context counts from ``least_count`` occurrences
+on, with all its next words. Tokens are shuffled twice. First they go by their rarest
+ending (the word, else with one or two words before it), so that one task counts all
+occurrences of that word, pair and triple. Then they go by their shortest rare context,
+so that one task tests it with the longer contexts below it and scores their tokens.
+
+Only what is too frequent for one task is known to all: words from ``word_share`` of all
+training tokens on, and pairs and triples from ``hot_share`` on, at most
+2 / ``hot_share`` + 1 / ``word_share`` of them at any corpus size. So no group of a shuffle
+holds more than about ``hot_share`` of the tokens. Rare words in contexts travel as 31-bit hashes.
+
+The tests, not the scores, take the mean frequency of rare words for each of them, and that of
+the rare next words of a frequent word below frequent pairs.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -31,23 +33,27 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.tables import stored
 from tallyhouse.llm.words import mix, slices, split_words, word_codes
 
 END = np.uint64(0)  # the code of the token that ends a text
 COUNT_BYTES, SCORE_BYTES = 4 << 20, 3 << 20  # of text at a time; its tokens take many times as much
-BUCKET_TOKENS = 2_000_000  # tokens that are counted and scored at once
-COUNTED, NO_CONTEXT = 0, -1  # instead of a context's known total
+BUCKET_TOKENS = 1_000_000  # tokens that are counted or scored at once
+BLOCK_BITS = 13  # texts whose sums are added up at once, as a power of two
 
 
 @dataclass(frozen=True)
 class TreeRules:
-    """``smoothing``: weight of the suffix's distribution, in tokens."""
+    """``smoothing``: weight of the suffix's distribution, in tokens.
+
+    ``discount``: how much of each next word seen once goes to that distribution too. Contexts
+    with many such words will meet more new ones.
+    """
 
     least_count: int = 2
-    hot_share: float = 2e-6
+    hot_share: float = 5e-5
     word_share: float = 4e-7
     smoothing: float = 4.0
+    discount: float = 0.75
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -66,311 +72,369 @@ def _find(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return np.where(table[place] == keys, place, -1)
 
 
-def _word_places(words: np.ndarray, codes: np.ndarray) -> np.ndarray:
-    distinct, inverse = np.unique(codes, return_inverse=True)
-    return _find(words, distinct)[inverse]
+def _before(values: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """For each token the value of the one before it in its text, or 0."""
+    out = np.zeros_like(values)
+    out[1:] = np.where(rows[1:] == rows[:-1], values[:-1], 0)
+    return out
 
 
-def _before(values: np.ndarray, rows: np.ndarray, missing: int = -1) -> np.ndarray:
-    """For each token the value of the one before it in its text."""
-    out = np.full(len(values), missing, values.dtype)
-    out[1:] = np.where(rows[1:] == rows[:-1], values[:-1], missing)
+def _hash(*values: np.ndarray) -> np.ndarray:
+    out = values[0].astype(np.int64).view(np.uint64)
+    for value in values[1:]:
+        out = mix(out, value.astype(np.int64).view(np.uint64))
     return out
 
 
-def _followed(context: np.ndarray, places: np.ndarray, n_words: int) -> np.ndarray:
-    """Keys of contexts with their next word, -1 unless both are frequent."""
-    return np.where((context >= 0) & (places >= 0), context * n_words + places, -1)
+class Top:
+    """What all tasks know: frequent words, and pairs and triples of them, with their counts.
 
+    Frequent words are numbered from 1, the most frequent first; rare ones have negative
+    numbers made of their codes, and 0 is no word.
+    """
 
-def _count(docs: DataFrame, keys_of) -> DataFrame:
-    """(key, n) over all texts, summed within each batch first."""
+    def __init__(self, words: np.ndarray, counts: np.ndarray, total: int, distinct: int, least: int, rules: TreeRules):
+        order = np.argsort(-counts, kind="stable")
+        self.words, self.number = words, np.empty(len(words), np.int64)
+        self.number[order] = np.arange(1, len(words) + 1)
+        self.counts, self.often = np.append(0, counts[order]), int((counts >= least).sum())
+        self.scale, self.rules = total + 1 + distinct, rules
+        rare = max(1, distinct - len(words))
+        self.rare_chance = ((total - int(counts.sum())) / rare + 1) / self.scale  # of one rare word, on average
+        self.root = (self.counts + 1) / self.scale
+        self.kept, self.once, self.rare_next = np.zeros(self.often + 1, bool), np.zeros(self.often + 1), np.zeros(self.often + 1)
+        # The last item stands for all other pairs.
+        self.pairs, self.pair_counts, self.pair_kept = np.empty(0, np.int64), np.zeros(1, np.int64), np.zeros(1, bool)
+        self.pair_once = np.zeros(1)
+        self.triples, self.triple_counts = np.empty(0, np.int64), np.zeros(1, np.int64)
 
-    def run(batches):
-        for batch in slices(batches, "text", COUNT_BYTES):
-            keys, n = np.unique(keys_of(*_tokens(batch.column("text"))), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(keys.astype(np.uint64).view(np.int64)), pa.array(n)], ["key", "n"])
+    def numbers(self, codes: np.ndarray) -> np.ndarray:
+        distinct, inverse = np.unique(codes, return_inverse=True)
+        places, rare = _find(self.words, distinct), (distinct | np.uint64(1 << 63)).view(np.int64)
+        return (np.where(places >= 0, self.number[places], rare) if len(self.words) else rare)[inverse]
 
-    return docs.select("text").mapInArrow(run, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+    def history(self, rows: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The last word before each token and the one before that, as 32-bit numbers."""
+        last = _before(np.where(words < 0, words >> 32, words).astype(np.int32), rows)
+        return last, _before(last, rows)
 
+    def followed(self, contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
+        """Keys of contexts with their next word, -1 unless both are frequent."""
+        return np.where((contexts >= 0) & (words > 0), contexts * np.int64(len(self.counts)) + words, -1)
 
-def _collect(counted: DataFrame, least: int) -> tuple[np.ndarray, np.ndarray]:
-    """Keys with at least ``least`` occurrences, ascending; their number is bounded by the share of all tokens that ``least`` is."""
-    rows = counted.filter(F.col("n") >= least).toArrow()
-    keys, n = rows["key"].to_numpy().view(np.uint64), rows["n"].to_numpy()
-    order = np.argsort(keys)
-    return keys[order], n[order]
+    def frequent(self, last: np.ndarray) -> np.ndarray:
+        """Words that are contexts known to all, 0 for others."""
+        return np.where((last > 0) & (last <= self.often), last, 0).astype(np.int64)
 
+    def find_pairs(self, last: np.ndarray, words: np.ndarray) -> np.ndarray:
+        return _find(self.pairs, self.followed(self.frequent(last), words))
 
-def _diverging(context: np.ndarray, seen: np.ndarray, base: np.ndarray, totals: np.ndarray) -> np.ndarray:
-    """Per context, whether its next words pay for being described apart from the suffix's.
+    def after_last(self, last: np.ndarray, seen: np.ndarray, above: np.ndarray) -> np.ndarray:
+        """Chances of words seen ``seen`` times after frequent words."""
+        known = self.frequent(last)
+        return _smoothed(self.kept[known], seen, self.once[known], self.counts[known], above, self.rules)
 
-    Next words ``seen`` so often have the chance ``base`` in the suffix's state; the
-    rest of a context's ``totals`` is compared as if it were one word.
-    """
-    size = len(totals)
-    other = np.maximum(totals - np.bincount(context, seen, size), 0)
-    left = 1 - np.minimum(np.bincount(context, base, size), 1 - 1e-12)
-    own = np.maximum(totals, 1)
-    gain = np.bincount(context, seen * np.log(seen / own[context] / base), size)
-    gain = gain + np.where(other > 0, other * np.log(np.maximum(other, 1) / own / left), 0)
-    return gain > 0.5 * np.bincount(context, minlength=size) * np.log(np.maximum(totals, 2))
+    def after_pair(self, state: np.ndarray, seen: np.ndarray, above: np.ndarray) -> np.ndarray:
+        return _smoothed(self.pair_kept[state], seen, self.pair_once[state], self.pair_counts[state], above, self.rules)
 
 
-class Top:
-    """The frequent part of the tree: words, pairs and triples by ascending key, with their counts."""
+def _smoothed(kept, seen, once, totals, above, rules: TreeRules) -> np.ndarray:
+    """Chances in kept contexts with ``totals`` tokens, ``once`` of them the only ones of their word; ``above`` in others."""
+    own = seen - rules.discount * (seen == 1) + (rules.smoothing + rules.discount * once) * above
+    return np.where(kept, own / (totals + rules.smoothing), above)
 
-    def __init__(self, words, pairs, triples, total: int, distinct: int, rules: TreeRules):
-        (self.words, self.counts), (self.pairs, self.pair_counts) = words, pairs
-        self.triples, self.triple_counts = triples
-        self.scale, self.rules = total + 1 + distinct, rules
-        rare = max(1, distinct - len(self.words))
-        self.rare_chance = ((total - int(self.counts.sum())) / rare + 1) / self.scale  # of one rare word, on average
-        self.root = (self.counts + 1) / self.scale
-        self.by_rank = np.append(-1, np.argsort(-self.counts, kind="stable"))  # places, most frequent first; 0: rare
-        self.rank = np.empty(len(self.by_rank), np.int64)
-        self.rank[self.by_rank] = np.arange(len(self.by_rank))  # the last one, for place -1, is 0
-        first, second = np.divmod(self.pairs, max(1, len(self.words)))
-        kept = _diverging(first, self.pair_counts, self.root[second], self.counts)
-        share = np.where(kept[first], self.pair_counts / (self.counts[first] + rules.smoothing), 0.0)
-        self.rest, self.gain = 1 - np.bincount(first, share, len(self.words)), share
-        pair, third = np.divmod(self.triples, max(1, len(self.words)))
-        below = _find(self.pairs, second[pair] * len(self.words) + third)
-        base = self.rest[second[pair]] * self.root[third] + self.gain[below]
-        self.kept = _diverging(pair, self.triple_counts, base, self.pair_counts)
-
-    def score(self, rows: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Per token: place of its word, chance by its last word, chance, group, known total, and longer context.
-
-        Chances of rare words are to be multiplied by the root's. The chance is NaN
-        where the task that owns the group has to find it.
-        """
-        n, weight = len(self.words), self.rules.smoothing
-        places = _word_places(self.words, codes)
-        rare, last = places < 0, _before(places, rows)
-        chance = np.ones(len(rows))
-        chance[~rare] = self.root[places[~rare]]
-        chance[last >= 0] *= self.rest[last[last >= 0]]
-        pairs = _find(self.pairs, _followed(last, places, n))
-        chance[pairs >= 0] += self.gain[pairs[pairs >= 0]]
-
-        state = _before(pairs, rows)
-        triples = _find(self.triples, _followed(state, places, n))
-        inner = _before(np.ones(len(rows), np.int64), rows, 0)
-        depth = inner + _before(inner, rows, 0)  # of the history: 0, 1 or 2 words
-        one, two = np.roll(codes, 1), np.roll(codes, 2)
-        group, total = mix(codes, ~codes), np.full(len(rows), NO_CONTEXT, np.int64)
-        alone = (depth > 0) & (last < 0)
-        both = (depth > 1) & (last >= 0) & (state < 0)
-        total[alone | both] = COUNTED
-        group[alone] = one[alone]
-        longer = np.where(alone & (depth > 1), two | np.uint64(1), np.uint64(0))
-        group[both] = mix(two[both], one[both])
-        known = np.flatnonzero(state >= 0)
-        known = known[self.kept[state[known]]]
-        total[known] = self.pair_counts[state[known]]
-        group[known] = mix(mix(two[known], one[known]), codes[known])
-
-        final = chance.copy()
-        full = known[triples[known] >= 0]
-        final[full] = (self.triple_counts[triples[full]] + weight * chance[full]) / (total[full] + weight)
-        open_ = rare | (total != NO_CONTEXT)
-        open_[full] = False
-        final[open_] = np.nan
-        return places, chance, final, group, total, longer
-
-
-def train_top(docs: DataFrame, rules: TreeRules = TreeRules()) -> tuple[Top, DataFrame, int]:
-    """The top of the tree of all texts (column ``text``), the stored counts (key, n) of their tokens, and their sum."""
-    counted = stored(_count(docs, lambda rows, codes: codes), "word-counts")
-    sums = counted.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n")).first()
-    total, distinct = int(sums[0]), int(sums[1])
-    least = max(2, math.ceil(rules.hot_share * total))
-    words, counts = _collect(counted, max(2, math.ceil(rules.word_share * total)))
-    often = np.append(counts >= least, False)  # no other words are part of frequent pairs
 
-    def pair_keys(rows, codes):
-        places = _word_places(words, codes)
-        places = np.where(often[places], places, -1)
-        keys = _followed(_before(places, rows), places, len(words))
-        return keys[keys >= 0]
+def _count_words(docs: DataFrame) -> DataFrame:
+    """(key, n) over all tokens, summed within each batch first."""
 
-    pairs, pair_counts = _collect(_count(docs, pair_keys), least)
-    pairs = pairs.astype(np.int64)
-
-    def triple_keys(rows, codes):
-        places = _word_places(words, codes)
-        ends = _find(pairs, _followed(_before(places, rows), places, len(words)))
-        keys = _followed(_before(ends, rows), places, len(words))
-        return keys[(keys >= 0) & (ends >= 0)]  # a frequent triple also ends with a frequent pair
+    def run(batches):
+        for batch in slices(batches, "text", COUNT_BYTES):
+            keys, n = np.unique(_tokens(batch.column("text"))[1], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n)], ["key", "n"])
 
-    triples, triple_counts = _collect(_count(docs, triple_keys), least)
-    found = (words, counts), (pairs, pair_counts), (triples.astype(np.int64), triple_counts)
-    return Top(*found, total, distinct, rules), counted, total
+    return docs.select("text").mapInArrow(run, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
 
 
-def _pack(values: np.ndarray) -> bytes:
-    """Compresses an array with the first bytes of all numbers first, then the second ones, and so on."""
-    planes = np.ascontiguousarray(values).view(np.uint8).reshape(len(values), values.itemsize).T
-    return zstandard.ZstdCompressor(level=1).compress(planes.tobytes())
+def _pays(gain: np.ndarray, described: np.ndarray, totals: np.ndarray) -> np.ndarray:
+    """Whether contexts gain more than it costs to describe so many next words."""
+    return gain > 0.5 * described * np.log(np.maximum(totals, 2))
 
 
-def _rounded(values: np.ndarray) -> np.ndarray:
-    """To 16 binary digits (within 0.001 %), so that the last byte of each number compresses away."""
-    return ((values.astype(np.float32).view(np.uint32) + np.uint32(0x80)) & np.uint32(0xFFFFFF00)).view(np.float32)
+def _test_frequent(docs: DataFrame, top: Top, contexts_of, chance_of, size: int, least: int):
+    """Tests contexts that are known to all, by all their next words.
 
+    A context is kept if it pays to describe each next word, or only the frequent ones and the rest as if
+    it were one word. ``contexts_of`` gives each token's context (-1: none), ``chance_of`` the chance of a
+    word in the state of a context's suffix.
+    Returns which of the ``size`` contexts are kept, how many of their next words were seen once, the mean
+    count of the rare ones, and the keys and counts of those seen ``least`` times.
+    """
 
-def _unpack(parts: pa.ChunkedArray, kind) -> np.ndarray:
-    size, unpack = np.dtype(kind).itemsize, zstandard.ZstdDecompressor().decompress
-    planes = (np.frombuffer(unpack(part), np.uint8) for part in parts.to_pylist())
-    return np.concatenate([np.ascontiguousarray(x.reshape(size, len(x) // size).T).view(kind).ravel() for x in planes])
+    def run(batches):
+        for batch in slices(batches, "text", COUNT_BYTES):
+            rows, codes = _tokens(batch.column("text"))
+            words = top.numbers(codes)
+            contexts = contexts_of(rows, words)
+            inside = np.flatnonzero(contexts >= 0)
+            if not len(inside):
+                continue
+            contexts, words = contexts[inside], words[inside]
+            _, first, n = np.unique(_hash(contexts, words), return_index=True, return_counts=True)
+            yield pa.RecordBatch.from_arrays([*map(pa.array, (contexts[first], words[first], n)), pa.nulls(len(n), pa.float64())], names)
+            found, at = np.unique(contexts, return_inverse=True)
+            costs = np.bincount(at, np.log(chance_of(contexts, words)), len(found))
+            yield pa.RecordBatch.from_arrays([pa.array(found), *[pa.nulls(len(found), pa.int64())] * 2, pa.array(costs)], names)
+
+    names = ["context", "word", "n", "above"]
+    counted = docs.select("text").mapInArrow(run, "context long, word long, n long, above double").groupBy("context", "word")
+    counted = counted.agg(F.sum("n").alias("n"), F.sum("above").alias("above"))
+    own = F.when((F.col("n") >= least) & (F.col("word") > 0), F.col("word"))
+    sums = [F.count("word"), F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.sum(F.col("n") * F.log("n")), F.lit(0.0)), F.coalesce(F.sum("above"), F.lit(0.0))]
+    sums.append(F.count_if(F.col("n") == 1))
+    rows = counted.groupBy("context", own.alias("own")).agg(*(x.alias(f"x{i}") for i, x in enumerate(sums))).toArrow()
+    context, word = rows["context"].to_numpy(), pc.fill_null(rows["own"], 0).to_numpy()
+    parts = [rows[f"x{i}"].to_numpy() for i in range(5)]
+    distinct, totals, own_cost, above, once = (np.bincount(context, x, size) for x in parts)
+    gain = own_cost - totals * np.log(np.maximum(totals, 1)) - above
+    rare = word == 0
+    own, n = context[~rare], parts[1][~rare]
+    chance = chance_of(own, word[~rare])
+    left = 1 - np.minimum(np.bincount(own, chance, size), 1 - 1e-12)
+    other = totals - np.bincount(own, n, size)
+    joint = np.bincount(own, n * np.log(n / totals[own] / chance), size)
+    joint = joint + other * np.log(np.maximum(other, 1) / np.maximum(totals, 1) / left)
+    kept = _pays(gain, distinct, totals) | _pays(joint, np.bincount(own, minlength=size), totals)
+    rare_next = np.bincount(context[rare], parts[1][rare], size) / np.maximum(np.bincount(context[rare], parts[0][rare], size), 1)
+    keys = top.followed(context, word)
+    order = np.argsort(keys)[int(rare.sum()) :]
+    return kept, once, rare_next, keys[order], np.append(parts[1][order], 0)
+
+
+def train_top(docs: DataFrame, rules: TreeRules = TreeRules()) -> tuple[Top, int, int]:
+    """What all tasks know of the texts (column ``text``), the number of buckets for the rest, and that of all tokens."""
+    counted = _count_words(docs).persist()
+    sums = counted.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n")).first()
+    total, distinct = int(sums[0]), int(sums[1])
+    least = max(2, math.ceil(rules.hot_share * total))
+    frequent = counted.filter(F.col("n") >= max(2, math.ceil(rules.word_share * total))).toArrow()
+    counted.unpersist()
+    words = frequent["key"].to_numpy().view(np.uint64)
+    order = np.argsort(words)
+    top = Top(words[order], frequent["n"].to_numpy()[order], total, distinct, least, rules)
+
+    def chances(words):
+        return np.where(words > 0, top.root[np.maximum(words, 0)], top.rare_chance)
+
+    def after_words(rows, words):
+        known = top.frequent(top.history(rows, words)[0])
+        return np.where(known > 0, known, -1)
+
+    found = _test_frequent(docs, top, after_words, lambda _, words: chances(words), top.often + 1, least)
+    top.kept, top.once, top.rare_next, top.pairs, top.pair_counts = found
+    top.pair_kept, top.pair_once = np.zeros(len(top.pair_counts), bool), np.zeros(len(top.pair_counts))
+
+    def after_pairs(rows, words):
+        last, before = top.history(rows, words)
+        return top.find_pairs(before, last)
+
+    def chance_after_last(pairs, words):
+        last = top.pairs[pairs] % len(top.counts)
+        below = top.find_pairs(last, words)
+        seen = np.where(below >= 0, top.pair_counts[below], top.rare_next[top.frequent(last)])
+        return top.after_last(last, seen, chances(words))
+
+    if len(top.pairs):
+        found = _test_frequent(docs, top, after_pairs, chance_after_last, len(top.pairs), least)
+        top.pair_kept, top.pair_once = np.append(found[0], False), np.append(found[1], 0)
+        top.triples, top.triple_counts = found[3:]
+    return top, 1 + total // BUCKET_TOKENS, total
+
+
+#: Data of tokens on their way to be counted and to be scored, and sums of texts. Each begins with the
+#: number of the text; that of a token is doubled, plus one if the tree learns from the text.
+TO_COUNT = {"text": np.int64, "word": np.int64, "last": np.int32, "before": np.int32}
+TO_SCORE = {
+    "text": np.int64, "last": np.int32, "before": np.int32, "seen": np.int32, "seen_longer": np.int32,
+    "chance": np.float32, "tested": np.float32,
+}
+SUMS = {
+    "text": np.int64, "base": np.float64, "score": np.float32, "unknown": np.int32, "n_tokens": np.int32,
+    "id": np.int64, "has_id": np.uint8,
+}
+PACKED = "bucket long, data binary"  # buckets of sums are negative
 
 
-#: What a batch of texts sends to a bucket: its texts there with their numbers of tokens, then per token its data.
-SENT = {
-    "text_rows": np.int64, "text_sizes": np.int32, "trains": np.uint8,
-    "groups": np.uint32, "ranks": np.int32, "ratios": np.float32, "totals": np.int64,
-    "longer": np.uint32, "rare_codes": np.uint64,
-}
-TEXTS = "row long, id long, n_tokens long, base double, score double"  # of a text, passed on as it is
-SCORED = f"{TEXTS}, key long, share float, rest float"
+def _rounded(values: np.ndarray) -> np.ndarray:
+    """To 16 binary digits (within 0.001 %), so that the last byte of each number compresses away."""
+    return ((values.astype(np.float32).view(np.uint32) + np.uint32(0x80)) & np.uint32(0xFFFFFF00)).view(np.float32)
 
 
-def _in_context(groups, words, trains, totals, share, rest, root, rules: TreeRules) -> tuple[np.ndarray, np.ndarray]:
-    """One level deeper: tokens' chances (``share`` + ``rest`` times the root's) within the context of their group.
+def _packed(buckets: np.ndarray, kinds: dict, **columns: np.ndarray) -> pa.RecordBatch:
+    """One compressed row for each bucket; columns that are not given are 0.
 
-    ``totals`` are the known ones of contexts, or ``COUNTED`` or ``NO_CONTEXT``.
+    The first bytes of all numbers come first, then the second ones, and so on.
     """
-    keys = groups.astype(np.uint64) << np.uint64(32) | words
-    order = np.argsort(keys)
-    first = np.flatnonzero(np.diff(keys[order], prepend=~keys[order[:1]]))
-    run = np.empty(len(keys), np.int64)
-    run[order] = np.repeat(np.arange(len(first)), np.diff(first, append=len(keys)))
-    n = np.bincount(run, trains, len(first))
-    group = np.unique(keys[order[first]] >> np.uint64(32), return_inverse=True)[1]
-    counted = np.bincount(group, n)
-    seen = np.flatnonzero(n > 0)
-    token = order[first[seen]]
-    kept = _diverging(group[seen], n[seen], share[token] + rest[token] * root[token], counted) & (counted >= rules.least_count)
-    known = totals > 0
-    total = np.where(known, totals, counted[group[run]]) + rules.smoothing
-    inside = known | ((totals == COUNTED) & kept[group[run]])
-    own, above = np.where(inside, n[run] / total, 0.0), np.where(inside, rules.smoothing / total, 1.0)
-    return own + above * share, above * rest
-
-
-def _score_bucket(sent: pa.Table, top: Top) -> pa.Table:
-    """Counts the contexts of a bucket and scores its tokens.
-
-    Returns the summed log10 chance (``score``) of each text's frequent words, and each token of a
-    rare word by ``key``: its chance is ``share`` plus ``rest`` times the root's.
+    order = np.argsort(buckets, kind="stable")
+    buckets = buckets[order]
+    starts = np.flatnonzero(np.diff(buckets, prepend=buckets[:1] - 1))
+    values = [columns[name].astype(kind)[order] if name in columns else None for name, kind in kinds.items()]
+    compress, data = zstandard.ZstdCompressor(level=1).compress, []
+    for start, end in zip(starts, [*starts[1:], len(order)]):
+        planes = [np.diff(values[0][start:end], prepend=0).view(np.uint8).reshape(-1, 8).T.tobytes()]
+        for value, kind in zip(values[1:], [*kinds.values()][1:]):
+            size = np.dtype(kind).itemsize
+            planes.append(bytes(size * (end - start)) if value is None else value[start:end].view(np.uint8).reshape(-1, size).T.tobytes())
+        data.append(compress(b"".join(planes)))
+    return pa.RecordBatch.from_arrays([pa.array(buckets[starts].astype(np.int64)), pa.array(data, pa.binary())], ["bucket", "data"])
+
+
+def _unpacked(data: pa.ChunkedArray, kinds: dict) -> Iterator[dict[str, np.ndarray]]:
+    width = sum(np.dtype(kind).itemsize for kind in kinds.values())
+    unpack = zstandard.ZstdDecompressor().decompress
+    for row in data:
+        planes = np.frombuffer(unpack(row.as_py()), np.uint8).reshape(width, -1)
+        out, at = {}, 0
+        for name, kind in kinds.items():
+            size = np.dtype(kind).itemsize
+            out[name] = np.ascontiguousarray(planes[at : at + size].T).view(kind).ravel()
+            at += size
+        out["text"] = np.cumsum(out["text"])
+        yield out
+
+
+def _all(data: pa.ChunkedArray, kinds: dict) -> list[np.ndarray]:
+    parts = [list(part.values()) for part in _unpacked(data, kinds)]
+    return [np.concatenate(column) for column in zip(*parts)]
+
+
+def _sums(texts: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
+    """Adds up tokens' values for each text."""
+    found, at = np.unique(texts, return_inverse=True)
+    return _packed(-1 - (found >> BLOCK_BITS), SUMS, text=found, **{name: np.bincount(at, x, len(found)) for name, x in columns.items()})
+
+
+def _times(keys: np.ndarray, trains: np.ndarray) -> np.ndarray:
+    """How often each token's key occurs in the texts that the tree learns from."""
+    at = np.unique(keys, return_inverse=True)[1]
+    return np.bincount(at, trains)[at]
+
+
+def _count_bucket(data: pa.ChunkedArray, top: Top, buckets: int) -> list[pa.RecordBatch]:
+    """Counts the words, pairs and triples that end in a bucket's tokens, and sends the tokens to their contexts.
+
+    Tokens whose contexts are known to all are scored here.
     """
-    names = [x.split()[0] for x in SCORED.split(", ")]
-    kinds = {"long": pa.int64(), "double": pa.float64(), "float": pa.float32()}
-    types = [kinds[x.split()[1]] for x in SCORED.split(", ")]
-    is_text = pc.is_null(sent["groups"])
-    texts, sent = sent.filter(is_text), sent.filter(pc.invert(is_text))
-    passed = pa.table([texts[x] if x in texts.column_names else pa.nulls(len(texts), t) for x, t in zip(names, types)], names)
-    if not len(sent):
-        return passed
-    x = {name: _unpack(sent[name], kind) for name, kind in SENT.items()}
-    text = np.repeat(np.arange(len(x["text_rows"])), x["text_sizes"])
-    places = top.by_rank[x["ranks"]]
-    rare, trains = places < 0, x["trains"][text]
-    word = places.astype(np.uint64)
-    word[rare] = x["rare_codes"] >> np.uint64(33) | np.uint64(1 << 31)
-    root = np.where(rare, top.rare_chance, 1.0)
-    above = x["ratios"] * np.append(top.root, 1.0)[places]
-    share, rest = _in_context(x["groups"], word, trains, x["totals"], np.zeros(len(word)), above, root, top.rules)
-    deep = np.flatnonzero(x["longer"])
-    if len(deep):
-        groups = (mix(x["groups"][deep].astype(np.uint64), x["longer"][deep].astype(np.uint64)) >> np.uint64(32)).astype(np.uint32)
-        counting = np.full(len(deep), COUNTED)
-        share[deep], rest[deep] = _in_context(groups, word[deep], trains[deep], counting, share[deep], rest[deep], root[deep], top.rules)
-
-    scores = np.bincount(text, np.where(rare, 0.0, np.log10(share + rest)), len(x["text_rows"]))
-    n_texts, n_words = len(scores), int(rare.sum())
-    by_text = {"row": x["text_rows"], "score": scores}
-    by_word = {"row": x["text_rows"][text[rare]], "key": x["rare_codes"].view(np.int64), "share": _rounded(share[rare]), "rest": _rounded(rest[rare])}
-    tables = [passed]
-    for found, n in ((by_text, n_texts), (by_word, n_words)):
-        columns = [pa.array(found[c].astype(t.to_pandas_dtype())) if c in found else pa.nulls(n, t) for c, t in zip(names, types)]
-        tables.append(pa.table(columns, names))
-    return pa.concat_tables(tables)
-
-
-def score_texts(docs: DataFrame, top: Top, counted: DataFrame, total: int) -> DataFrame:
+    text, word, last, before = _all(data, TO_COUNT)
+    trains, rare = text & 1, word < 0
+    root = top.root[np.maximum(word, 0)]
+    root[rare] = (_times(word[rare], trains[rare]) + 1) / top.scale if rare.any() else 0
+    keys = _hash(word, last)
+    pairs, state = top.find_pairs(last, word), top.find_pairs(before, last)
+    seen = np.where(pairs >= 0, top.pair_counts[pairs], _times(keys, trains))
+    seen_longer = _times(_hash(keys, before), trains)
+    chance, tested = (top.after_last(last, seen, x) for x in (root, np.where(rare, top.rare_chance, root)))
+
+    alone = (last != 0) & (top.frequent(last) == 0)
+    open_ = alone | ((before != 0) & (state < 0))
+    final = np.log10(top.after_pair(state, seen_longer, chance))
+    unknown = rare & (root * top.scale < 1.5)
+    sums = _sums(text >> 1, base=np.where(rare, np.log10(root), 0), score=np.where(open_, 0, final), unknown=unknown)
+    context = np.where(alone, _hash(last, last), _hash(last, before))[open_]
+    sent = {
+        "text": text, "last": last, "before": before, "seen": np.where(alone, seen, 0), "seen_longer": np.where(before != 0, seen_longer, 0),
+        "chance": _rounded(chance), "tested": _rounded(tested / chance),
+    }
+    tokens = _packed((context >> np.uint64(32)) % np.uint64(buckets), TO_SCORE, **{k: v[open_] for k, v in sent.items()})
+    return [sums, tokens]
+
+
+def _in_context(contexts, seen, trains, chance, tested, rules: TreeRules) -> tuple[np.ndarray, np.ndarray]:
+    """One level deeper: tokens' chances, and those for tests, within their contexts, each of which is tested."""
+    at = np.unique(contexts, return_inverse=True)[1]
+    totals = np.bincount(at, trains)
+    own, learnt = totals[at], np.flatnonzero(trains)
+    # Each token's part of what its context gains, less its part of the cost of describing the next word.
+    gain = np.log(seen[learnt] / own[learnt] / tested[learnt]) - 0.5 * np.log(np.maximum(own[learnt], 2)) / seen[learnt]
+    kept = ((np.bincount(at[learnt], gain, len(totals)) > 0) & (totals >= rules.least_count))[at]
+    once = np.bincount(at, trains * (seen == 1))[at]
+    return _smoothed(kept, seen, once, own, chance, rules), _smoothed(kept, seen, once, own, tested, rules)
+
+
+def _score_bucket(data: pa.ChunkedArray, top: Top) -> pa.RecordBatch:
+    """Tests the contexts of a bucket and scores its tokens."""
+    text, last, before, seen, seen_longer, chance, tested = _all(data, TO_SCORE)
+    chance, trains = chance.astype(float), text & 1
+    tested = tested * chance
+    for at, context, n in ((top.frequent(last) == 0, last, seen), (before != 0, _hash(last, before), seen_longer)):
+        if at.any():
+            chance[at], tested[at] = _in_context(context[at], n[at], trains[at], chance[at], tested[at], top.rules)
+    return _sums(text >> 1, score=np.log10(chance))
+
+
+def score_texts(docs: DataFrame, top: Top, buckets: int, total: int) -> DataFrame:
     """Scores each row of (id, text, trains): id, n_tokens, n_known, train_tokens, base_score and score.
 
     ``base_score`` uses word frequencies alone, ``score`` the states of the tree; both are log10
     probabilities of the whole text with its end. ``trains`` tells the texts that the tree learns from.
     """
     shared = docs.sparkSession.sparkContext.broadcast(top)
-    buckets = 1 + total // BUCKET_TOKENS
-    scale = top.scale
 
     def send(batches):
-        tree = shared.value
+        top = shared.value
         for batch in slices(batches, "text", SCORE_BYTES):
-            n = batch.num_rows
             numbers = batch.column("row").to_numpy()
-            trains = batch.column("trains").to_numpy(zero_copy_only=False).astype(np.uint8)
+            trains = batch.column("trains").to_numpy(zero_copy_only=False)
             rows, codes = _tokens(batch.column("text"))
-            places, chance, final, group, totals, longer = tree.score(rows, codes)
-            common, done = places >= 0, ~np.isnan(final)
-            root = np.append(tree.root, 1.0)[places]
-            ratio = _rounded(chance / root)
-            whole = [
-                np.bincount(rows, minlength=n),
-                np.bincount(rows, np.where(common, np.log10(root), 0.0), n),
-                np.bincount(rows, np.where(done, np.log10(final), 0.0), n),
-            ]
-            facts = [pa.array(numbers % buckets), batch.column("row"), batch.column("id"), *map(pa.array, whole)]
-            yield pa.RecordBatch.from_arrays([*facts, *[pa.nulls(n, pa.binary())] * len(SENT)], names)
-
-            sent = np.flatnonzero(~done)
-            group = mix(group[sent], group[sent])
-            bucket = (group >> np.uint64(32)) % np.uint64(buckets)
-            order = np.argsort(bucket, kind="stable")
-            sent, group, bucket = sent[order], group[order], bucket[order].astype(np.int64)
-            starts = np.flatnonzero(np.diff(bucket, prepend=-1))
-            made = {name: [] for name in SENT}
-            for start, end in zip(starts, [*starts[1:], len(sent)]):
-                at = sent[start:end]
-                texts, sizes = np.unique(rows[at], return_counts=True)
-                rare = codes[at[places[at] < 0]]
-                values = numbers[texts], sizes, trains[texts], group[start:end], tree.rank[places[at]], ratio[at], totals[at], longer[at], rare
-                for (name, kind), value in zip(SENT.items(), values):
-                    made[name].append(_pack(value.astype(kind)))
-            packed = [pa.array(parts, pa.binary()) for parts in made.values()]
-            none = [pa.nulls(len(starts), t) for t in (pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.float64())]
-            yield pa.RecordBatch.from_arrays([pa.array(bucket[starts]), *none, *packed], names)
-
-    def score(sent: pa.Table) -> pa.Table:
-        return _score_bucket(sent, shared.value)
-
-    names = ["bucket", *(x.split()[0] for x in TEXTS.split(", ")), *SENT]
-    schema = f"bucket long, {TEXTS}, " + ", ".join(f"{name} binary" for name in SENT)
+            word = top.numbers(codes)
+            last, before = top.history(rows, word)
+            pairs = top.find_pairs(last, word)
+            state = top.find_pairs(before, last)
+            triples = _find(top.triples, top.followed(state, word))
+            root = top.root[np.maximum(word, 0)]
+            done = (word > 0) & ((last == 0) | (pairs >= 0)) & ((before == 0) | (triples >= 0))
+            chance = top.after_pair(state, top.triple_counts[triples], top.after_last(last, top.pair_counts[pairs], root))
+            ids = batch.column("id")
+            yield _packed(
+                -1 - (numbers >> BLOCK_BITS), SUMS, text=numbers, id=pc.fill_null(ids, 0).to_numpy(),
+                has_id=pc.is_valid(ids).to_numpy(zero_copy_only=False), n_tokens=np.bincount(rows, minlength=len(numbers)),
+                base=np.bincount(rows, np.where(word > 0, np.log10(root), 0), len(numbers)),
+                score=np.bincount(rows, np.where(done, np.log10(np.where(done, chance, 1)), 0), len(numbers)),
+            )
+
+            word, last, before, text, pairs = (x[~done] for x in (word, last, before, (numbers * 2 + trains)[rows], pairs))
+            pair = _hash(word, last)
+            ending = np.where(word < 0, _hash(word, word), np.where(pairs < 0, pair, _hash(pair, before)))
+            yield _packed((ending >> np.uint64(20)) % np.uint64(buckets), TO_COUNT, text=text, word=word, last=last, before=before)
+
+    def count(rows: pa.Table) -> pa.Table:
+        if rows["bucket"][0].as_py() < 0:
+            return rows
+        return pa.Table.from_batches(_count_bucket(rows["data"], shared.value, buckets))
+
+    def score(rows: pa.Table) -> pa.Table:
+        if rows["bucket"][0].as_py() < 0:
+            return rows
+        return pa.Table.from_batches([_score_bucket(rows["data"], shared.value)])
+
+    def add_up(rows: pa.Table) -> pa.Table:
+        size = 1 << BLOCK_BITS
+        sums = {name: np.zeros(size, np.float64 if name in ("base", "score") else np.int64) for name in SUMS}
+        for part in _unpacked(rows["data"], SUMS):
+            at = part.pop("text") & (size - 1)  # each text once
+            for name, values in part.items():
+                sums[name][at] += values
+        found = sums["n_tokens"] > 0
+        x = {name: values[found] for name, values in sums.items()}
+        ids = pa.array(x["id"], mask=x["has_id"] == 0)
+        known, totals = x["n_tokens"] - x["unknown"], np.full(len(ids), total)
+        columns = [ids, *map(pa.array, (x["n_tokens"], known, totals, x["base"], x["score"]))]
+        return pa.table(columns, ["id", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
+
     numbered = docs.select(F.monotonically_increasing_id().alias("row"), "id", "text", "trains")
-    parts = numbered.mapInArrow(send, schema).groupBy("bucket").applyInArrow(score, SCORED)
-
-    is_word = F.col("rest").isNotNull()
-    # Rows of texts have no key; their number spreads them over the join, whose match they ignore.
-    keyed = parts.withColumn("key", F.coalesce("key", "row"))
-    seen = F.when(is_word, F.coalesce("n", F.lit(0)))
-    root = (seen + 1) / F.lit(float(scale))
-    return (
-        keyed.join(counted, "key", "left")
-        .groupBy("row")
-        .agg(
-            F.max("id").alias("id"),
-            F.max("n_tokens").alias("n_tokens"),
-            (F.max("n_tokens") - F.count_if(seen == 0)).alias("n_known"),
-            F.lit(total).cast("long").alias("train_tokens"),
-            F.sum(F.when(is_word, F.log10(root)).otherwise(F.coalesce("base", F.lit(0.0)))).alias("base_score"),
-            F.sum(F.when(is_word, F.log10(F.col("share") + F.col("rest") * root)).otherwise(F.col("score"))).alias("score"),
-        )
-        .drop("row")
+    counted = numbered.mapInArrow(send, PACKED).groupBy("bucket").applyInArrow(count, PACKED)
+    scored = counted.groupBy("bucket").applyInArrow(score, PACKED)
+    return scored.groupBy("bucket").applyInArrow(
+        add_up, "id long, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     )
 
 

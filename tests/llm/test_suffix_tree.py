@@ -108,3 +108,11 @@ def test_more_data_removes_no_context(spark):
     for train in (phrase + filler[:3], phrase + filler):
         jumps, sits = scored(spark, train, ["red fox jumps", "red fox a"], TreeRules(hot_share=0.01, word_share=0.01))
         assert jumps > sits + 0.5
+
+
+def test_rare_next_words_of_a_frequent_word_count(spark):
+    """A word that follows a frequent one a few times only is still likelier there than elsewhere."""
+    train = [f"the n{i}" for i in range(60)] * 3 + [f"n{i}" for i in range(60)] * 2
+    texts = ["the n1", "the n59", "n3 the", "the", "the zz"]
+    got = scored(spark, train, texts, TreeRules(hot_share=0.05, word_share=0.001))
+    assert got == pytest.approx(plain_scores(train, texts, False), rel=1e-5)

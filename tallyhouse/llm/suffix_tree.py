@@ -6,10 +6,12 @@ is smoothed by its suffix's, down to add-one word frequencies at the root, and e
 token is scored in the longest state that its history reaches.
 
 The tree grows with the corpus: every context counts from ``least_count`` occurrences
-on, with all its next words. Tokens are shuffled twice. First they go by their rarest
-ending (the word, else with one or two words before it), so that one task counts all
-occurrences of that word, pair and triple. Then they go by their shortest rare context,
-so that one task tests it with the longer contexts below it and scores their tokens.
+on, with all its next words. Tokens after a rare word go by that word, so that one task
+counts what follows it, tests its contexts and scores their tokens. Tokens after a frequent
+word are shuffled twice: first by their rarest ending (the word, else with one or two words before
+it), so that one task counts all occurrences of that word, pair and triple, then by the pair of
+words before them, which is tested there. Rare words after rare words need their frequency besides,
+and are shuffled again to where it is sent.
 
 Only what is too frequent for one task is known to all: words from ``word_share`` of all
 training tokens on, and pairs and triples from ``hot_share`` on, at most
@@ -24,13 +26,14 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.words import mix, slices, split_words, word_codes
@@ -126,6 +129,10 @@ class Top:
         """Words that are contexts known to all, 0 for others."""
         return np.where((last > 0) & (last <= self.often), last, 0).astype(np.int64)
 
+    def after_rare(self, last: np.ndarray) -> np.ndarray:
+        """Whether the last word is one that only its own task knows as a context."""
+        return (last != 0) & (self.frequent(last) == 0)
+
     def find_pairs(self, last: np.ndarray, words: np.ndarray) -> np.ndarray:
         return _find(self.pairs, self.followed(self.frequent(last), words))
 
@@ -210,8 +217,25 @@ def _test_frequent(docs: DataFrame, top: Top, contexts_of, chance_of, size: int,
     return kept, once, rare_next, keys[order], np.append(parts[1][order], 0)
 
 
+@contextmanager
+def _shuffles_removed(spark: SparkSession) -> Iterator[None]:
+    """Lets Spark delete the shuffle files of each query as soon as it ends."""
+    key = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(key, "false")
+    spark.conf.set(key, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def train_top(docs: DataFrame, rules: TreeRules = TreeRules()) -> tuple[Top, int, int]:
     """What all tasks know of the texts (column ``text``), the number of buckets for the rest, and that of all tokens."""
+    with _shuffles_removed(docs.sparkSession):
+        return _train_top(docs, rules)
+
+
+def _train_top(docs: DataFrame, rules: TreeRules) -> tuple[Top, int, int]:
     counted = _count_words(docs).persist()
     sums = counted.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n")).first()
     total, distinct = int(sums[0]), int(sums[1])
@@ -250,18 +274,17 @@ def train_top(docs: DataFrame, rules: TreeRules = TreeRules()) -> tuple[Top, int
     return top, 1 + total // BUCKET_TOKENS, total
 
 
-#: Data of tokens on their way to be counted and to be scored, and sums of texts. Each begins with the
-#: number of the text; that of a token is doubled, plus one if the tree learns from the text.
+#: Data of tokens on their way to be counted, to be scored in their context, and to get the frequency of their
+#: word, and sums of texts. Each begins with the number of the text; that of a token is doubled, plus one if
+#: the tree learns from the text. Negative numbers ask for the frequency of a word, or tell it.
 TO_COUNT = {"text": np.int64, "word": np.int64, "last": np.int32, "before": np.int32}
-TO_SCORE = {
-    "text": np.int64, "last": np.int32, "before": np.int32, "seen": np.int32, "seen_longer": np.int32,
-    "chance": np.float32, "tested": np.float32,
-}
+TO_SCORE = {"text": np.int64, "last": np.int32, "before": np.int32, "seen": np.int32, "chance": np.float32, "tested": np.float32}
+TO_WEIGH = {"text": np.int64, "word": np.int64, "own": np.float32, "share": np.float32}
 SUMS = {
     "text": np.int64, "base": np.float64, "score": np.float32, "unknown": np.int32, "n_tokens": np.int32,
     "id": np.int64, "has_id": np.uint8,
 }
-PACKED = "bucket long, data binary"  # buckets of sums are negative
+PACKED = "bucket long, data binary"  # buckets of sums are negative, those of words follow those of contexts
 
 
 def _rounded(values: np.ndarray) -> np.ndarray:
@@ -272,9 +295,11 @@ def _rounded(values: np.ndarray) -> np.ndarray:
 def _packed(buckets: np.ndarray, kinds: dict, **columns: np.ndarray) -> pa.RecordBatch:
     """One compressed row for each bucket; columns that are not given are 0.
 
-    The first bytes of all numbers come first, then the second ones, and so on.
+    The first bytes of all numbers come first, then the second ones, and so on. Tokens with rare words in
+    the same places are side by side, which takes less, since hashes do not compress.
     """
-    order = np.argsort(buckets, kind="stable")
+    rare = sum((columns[name] < 0).astype(np.int64) << i for i, name in enumerate(("before", "last", "word")) if name in columns)
+    order = np.argsort(buckets * 8 + rare, kind="stable")
     buckets = buckets[order]
     starts = np.flatnonzero(np.diff(buckets, prepend=buckets[:1] - 1))
     values = [columns[name].astype(kind)[order] if name in columns else None for name, kind in kinds.items()]
@@ -313,39 +338,66 @@ def _sums(texts: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
     return _packed(-1 - (found >> BLOCK_BITS), SUMS, text=found, **{name: np.bincount(at, x, len(found)) for name, x in columns.items()})
 
 
+def _added(data: pa.ChunkedArray) -> dict[str, np.ndarray]:
+    """The sums of each text of a block, from all parts that hold any."""
+    size = 1 << BLOCK_BITS
+    sums = {name: np.zeros(size, np.float64 if name in ("base", "score") else np.int64) for name in SUMS}
+    for part in _unpacked(data, SUMS):
+        text = part.pop("text")
+        at = text & (size - 1)  # each text once
+        sums["text"][at] = text
+        for name, values in part.items():
+            sums[name][at] += values
+    found = sums["n_tokens"] > 0
+    return {name: values[found] for name, values in sums.items()}
+
+
 def _times(keys: np.ndarray, trains: np.ndarray) -> np.ndarray:
     """How often each token's key occurs in the texts that the tree learns from."""
     at = np.unique(keys, return_inverse=True)[1]
     return np.bincount(at, trains)[at]
 
 
-def _count_bucket(data: pa.ChunkedArray, top: Top, buckets: int) -> list[pa.RecordBatch]:
-    """Counts the words, pairs and triples that end in a bucket's tokens, and sends the tokens to their contexts.
+def _bucket(keys: np.ndarray, buckets: int, bits: int) -> np.ndarray:
+    return ((keys >> np.uint64(bits)) % np.uint64(buckets)).astype(np.int64)
+
+
+def _count_bucket(data: pa.ChunkedArray, top: Top, buckets: int) -> Iterator[pa.RecordBatch]:
+    """Counts the words, pairs and triples that end in a bucket's tokens, and sends on those that it cannot score.
 
-    Tokens whose contexts are known to all are scored here.
+    These are tokens after pairs of words that are not known to all, and rare words after rare words.
     """
     text, word, last, before = _all(data, TO_COUNT)
-    trains, rare = text & 1, word < 0
+    trains, rare, alone = text & 1, word < 0, top.after_rare(last)
     root = top.root[np.maximum(word, 0)]
-    root[rare] = (_times(word[rare], trains[rare]) + 1) / top.scale if rare.any() else 0
+    counted = rare & ~alone  # all occurrences of these words are here
+    times = _times(word[counted], trains[counted])
+    root[counted] = (times + 1) / top.scale
+    asked = text < 0
+    told, first = np.unique(word[asked], return_index=True)
+    told = {"text": np.full(len(told), -1), "word": told, "own": times[asked[counted]][first]}
+    text, word, last, before, trains, rare, alone, root = (x[~asked] for x in (text, word, last, before, trains, rare, alone, root))
+
     keys = _hash(word, last)
     pairs, state = top.find_pairs(last, word), top.find_pairs(before, last)
     seen = np.where(pairs >= 0, top.pair_counts[pairs], _times(keys, trains))
     seen_longer = _times(_hash(keys, before), trains)
-    chance, tested = (top.after_last(last, seen, x) for x in (root, np.where(rare, top.rare_chance, root)))
-
-    alone = (last != 0) & (top.frequent(last) == 0)
-    open_ = alone | ((before != 0) & (state < 0))
-    final = np.log10(top.after_pair(state, seen_longer, chance))
-    unknown = rare & (root * top.scale < 1.5)
-    sums = _sums(text >> 1, base=np.where(rare, np.log10(root), 0), score=np.where(open_, 0, final), unknown=unknown)
-    context = np.where(alone, _hash(last, last), _hash(last, before))[open_]
-    sent = {
-        "text": text, "last": last, "before": before, "seen": np.where(alone, seen, 0), "seen_longer": np.where(before != 0, seen_longer, 0),
-        "chance": _rounded(chance), "tested": _rounded(tested / chance),
-    }
-    tokens = _packed((context >> np.uint64(32)) % np.uint64(buckets), TO_SCORE, **{k: v[open_] for k, v in sent.items()})
-    return [sums, tokens]
+    average = np.where(rare, top.rare_chance, root)
+    chance, tested = (top.after_last(last, seen, x) for x in (root, average))
+    open_ = ~alone & (before != 0) & (state < 0)
+    final = top.after_pair(state, seen_longer, chance)
+    own, share = _after_rare(*(x[alone] for x in (last, before, seen, seen_longer, trains, average)), top.rules)
+    final[alone] = own + share * root[alone]
+
+    waits = alone & rare
+    unknown = rare & ~alone & (root * top.scale < 1.5)
+    score = np.where(open_ | waits, 0, np.log10(np.where(waits, 1, final)))
+    yield _sums(text >> 1, base=np.where(rare & ~alone, np.log10(root), 0), score=score, unknown=unknown)
+    sent = {"text": text, "last": last, "before": before, "seen": seen_longer, "chance": _rounded(chance), "tested": _rounded(tested / chance)}
+    yield _packed(_bucket(_hash(last, before)[open_], buckets, 32), TO_SCORE, **{k: v[open_] for k, v in sent.items()})
+    sent = {"text": text[waits] >> 1, "word": word[waits], "own": _rounded(own[rare[alone]]), "share": _rounded(share[rare[alone]])}
+    for rows in (sent, told):  # few tokens, so fewer buckets
+        yield _packed(buckets + _bucket(_hash(rows["word"]), 1 + buckets // 8, 32), TO_WEIGH, **rows)
 
 
 def _in_context(contexts, seen, trains, chance, tested, rules: TreeRules) -> tuple[np.ndarray, np.ndarray]:
@@ -360,17 +412,34 @@ def _in_context(contexts, seen, trains, chance, tested, rules: TreeRules) -> tup
     return _smoothed(kept, seen, once, own, chance, rules), _smoothed(kept, seen, once, own, tested, rules)
 
 
-def _score_bucket(data: pa.ChunkedArray, top: Top) -> pa.RecordBatch:
-    """Tests the contexts of a bucket and scores its tokens."""
-    text, last, before, seen, seen_longer, chance, tested = _all(data, TO_SCORE)
-    chance, trains = chance.astype(float), text & 1
-    tested = tested * chance
-    for at, context, n in ((top.frequent(last) == 0, last, seen), (before != 0, _hash(last, before), seen_longer)):
+def _after_rare(last, before, seen, seen_longer, trains, tested, rules: TreeRules) -> np.ndarray:
+    """Two parts of tokens' chances in the contexts of a rare word: ``own``, and ``share`` of the word's frequency."""
+    chance = np.repeat([[0.0], [1.0]], len(last), axis=1)  # if the word's frequency were 0, and 1
+    for at, contexts, n in ((last != 0, last, seen), (before != 0, _hash(last, before), seen_longer)):
         if at.any():
-            chance[at], tested[at] = _in_context(context[at], n[at], trains[at], chance[at], tested[at], top.rules)
+            chance[:, at], tested[at] = _in_context(contexts[at], n[at], trains[at], chance[:, at], tested[at], rules)
+    return np.stack([chance[0], chance[1] - chance[0]])
+
+
+def _score_bucket(data: pa.ChunkedArray, top: Top) -> pa.RecordBatch:
+    """Tests the pairs of words that are a bucket's contexts and scores its tokens."""
+    text, last, before, seen, chance, tested = _all(data, TO_SCORE)
+    chance = chance.astype(float)
+    chance, _ = _in_context(_hash(last, before), seen, text & 1, chance, tested * chance, top.rules)
     return _sums(text >> 1, score=np.log10(chance))
 
 
+def _weigh_bucket(data: pa.ChunkedArray, top: Top) -> pa.RecordBatch:
+    """Scores rare words after rare words, of which all others were counted before."""
+    text, word, own, share = _all(data, TO_WEIGH)
+    told = text < 0
+    order = np.argsort(word[told])
+    elsewhere = own[told][order][_find(word[told][order], word[~told])]
+    text, word, own, share = (x[~told] for x in (text, word, own, share))
+    root = (elsewhere.astype(float) + 1) / top.scale
+    return _sums(text, base=np.log10(root), score=np.log10(own + share * root), unknown=root * top.scale < 1.5)
+
+
 def score_texts(docs: DataFrame, top: Top, buckets: int, total: int) -> DataFrame:
     """Scores each row of (id, text, trains): id, n_tokens, n_known, train_tokens, base_score and score.
 
@@ -402,9 +471,12 @@ def score_texts(docs: DataFrame, top: Top, buckets: int, total: int) -> DataFram
             )
 
             word, last, before, text, pairs = (x[~done] for x in (word, last, before, (numbers * 2 + trains)[rows], pairs))
-            pair = _hash(word, last)
+            pair, alone = _hash(word, last), top.after_rare(last)
             ending = np.where(word < 0, _hash(word, word), np.where(pairs < 0, pair, _hash(pair, before)))
-            yield _packed((ending >> np.uint64(20)) % np.uint64(buckets), TO_COUNT, text=text, word=word, last=last, before=before)
+            sent = {"text": text, "word": word, "last": last, "before": before}
+            yield _packed(_bucket(np.where(alone, _hash(last, last), ending), buckets, 20), TO_COUNT, **sent)
+            asked = alone & (word < 0)
+            yield _packed(_bucket(ending[asked], buckets, 20), TO_COUNT, text=(text[asked] & 1) - 2, word=word[asked])
 
     def count(rows: pa.Table) -> pa.Table:
         if rows["bucket"][0].as_py() < 0:
@@ -412,19 +484,15 @@ def score_texts(docs: DataFrame, top: Top, buckets: int, total: int) -> DataFram
         return pa.Table.from_batches(_count_bucket(rows["data"], shared.value, buckets))
 
     def score(rows: pa.Table) -> pa.Table:
-        if rows["bucket"][0].as_py() < 0:
-            return rows
-        return pa.Table.from_batches([_score_bucket(rows["data"], shared.value)])
+        bucket = rows["bucket"][0].as_py()
+        if bucket < 0:  # added up, so that they are not all shuffled again
+            sums = _added(rows["data"])
+            return pa.Table.from_batches([_packed(np.full(len(sums["text"]), bucket), SUMS, **sums)])
+        work = _score_bucket if bucket < buckets else _weigh_bucket
+        return pa.Table.from_batches([work(rows["data"], shared.value)])
 
     def add_up(rows: pa.Table) -> pa.Table:
-        size = 1 << BLOCK_BITS
-        sums = {name: np.zeros(size, np.float64 if name in ("base", "score") else np.int64) for name in SUMS}
-        for part in _unpacked(rows["data"], SUMS):
-            at = part.pop("text") & (size - 1)  # each text once
-            for name, values in part.items():
-                sums[name][at] += values
-        found = sums["n_tokens"] > 0
-        x = {name: values[found] for name, values in sums.items()}
+        x = _added(rows["data"])
         ids = pa.array(x["id"], mask=x["has_id"] == 0)
         known, totals = x["n_tokens"] - x["unknown"], np.full(len(ids), total)
         columns = [ids, *map(pa.array, (x["n_tokens"], known, totals, x["base"], x["score"]))]

@@ -7,8 +7,11 @@ from collections import Counter
 from math import isclose, log, log10
 from zlib import crc32
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
+from tallyhouse.llm import suffix_tree
 from tallyhouse.llm.suffix_tree import TreeRules, score_documents, score_texts, train_top
 
 
@@ -116,3 +119,16 @@ def test_rare_next_words_of_a_frequent_word_count(spark):
     texts = ["the n1", "the n59", "n3 the", "the", "the zz"]
     got = scored(spark, train, texts, TreeRules(hot_share=0.05, word_share=0.001))
     assert got == pytest.approx(plain_scores(train, texts, False), rel=1e-5)
+
+
+def test_frequent_words_after_rare_ones_are_shuffled_once(spark):
+    """They are scored where they are counted, since all that follows a rare word is there."""
+    train = ["x a"] * 50 + [f"n{i} a" for i in range(20)] * 2
+    top, buckets, _ = train_top(spark.createDataFrame([(t,) for t in train], "text string"), TreeRules(hot_share=0.1, word_share=0.1))
+    frequent, rare = top.numbers(suffix_tree.word_codes(pa.array(["a", "n1"])))
+    assert frequent > 0 > rare
+    last = np.full(3, rare >> 32)
+    tokens = {"text": np.array([1, 3, 4]), "word": np.full(3, frequent), "last": last, "before": np.zeros(3, int)}
+    packed = suffix_tree._packed(np.zeros(3, int), suffix_tree.TO_COUNT, **tokens)
+    sent = [b for batch in suffix_tree._count_bucket(packed["data"], top, buckets) for b in batch["bucket"].to_pylist()]
+    assert sent and max(sent) < 0  # sums of texts only
